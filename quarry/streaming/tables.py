@@ -16,9 +16,13 @@ def run_to_table(stream: DataFrame, output: str, checkpoint: str, available_now:
                  processing_time: str | None = None):
     """Start ``stream`` (an aggregation) in update mode, writing changed rows per batch.
 
+    An empty first version is written so the table can be read before any input arrives.
     With ``available_now`` the query processes everything available and stops; otherwise it
     runs continuously with the given processing-time trigger. Returns the StreamingQuery.
     """
+    spark = stream.sparkSession
+    empty = spark.createDataFrame([], stream.schema)
+    empty.write.mode("ignore").parquet(f"{output.rstrip('/')}/batch_id=-1")
     writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_batch_writer(output)))
     if available_now:
