@@ -28,3 +28,26 @@ def clean_for_stats(word: Column) -> Column:
 def clean_for_index(word: Column) -> Column:
     """Delete the index punctuation from a verse token."""
     return F.translate(word, INDEX_DELETED, "")
+
+
+def term_counts(words: Column) -> Column:
+    """``array<struct<word, tf>>``: each distinct element of ``words`` with its count.
+
+    The array is sorted once and counted by run lengths, so a document's term
+    frequencies are computed inside its own row, with no shuffle.
+    """
+    from quarry.functions.arrays import let
+
+    def runs(sorted_words: Column) -> Column:
+        n = F.size(sorted_words)
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+                          lambda i: (i == 1) | (F.try_element_at(sorted_words, i)
+                                                != F.try_element_at(sorted_words, i - 1)))
+        starts = F.when(n > 0, starts).otherwise(F.array().cast("array<int>"))
+
+        def cells(st: Column) -> Column:
+            return F.transform(st, lambda s, j: F.struct(
+                F.try_element_at(sorted_words, s).alias("word"),
+                (F.coalesce(F.try_element_at(st, j + 2), n + 1) - s).cast("long").alias("tf")))
+        return let(starts, cells)
+    return let(F.array_sort(words), runs)

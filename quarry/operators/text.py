@@ -1,29 +1,21 @@
 """Text statistics over a corpus where every row (line) is one document.
 
-Inputs are DataFrames with a ``line`` column. Equal lines are separate documents; where a
-per-document grouping is needed a ``doc_id`` is attached with
-``monotonically_increasing_id``, which is stable for a given input split.
+Inputs are DataFrames with a ``line`` column. Equal lines are separate documents.
+Per-document counts are computed inside each row; only per-word aggregates shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import mean_of, variance_of
-from quarry.functions.text import clean_for_stats, tokens
+from quarry.functions.text import clean_for_stats, term_counts, tokens
 from quarry.operators.ranking import byte_prefix, with_global_position, with_running_totals
 
 PROFILES = ("raw", "lower", "stats")
 
 
-def with_doc_id(docs: DataFrame) -> DataFrame:
-    """Attach a unique ``doc_id`` per row unless one is present."""
-    if "doc_id" in docs.columns:
-        return docs
-    return docs.withColumn("doc_id", F.monotonically_increasing_id())
-
-
 def tokenize(docs: DataFrame, profile: str = "raw", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per token occurrence: ``word`` plus the ``keep`` columns.
 
@@ -60,16 +52,25 @@ def word_count_sorted(docs: DataFrame) -> DataFrame:
         .select("word", "count", "position")
 
 
+def profile_words(line: Column, profile: str) -> Column:
+    """The array of a line's words under a tokenising profile."""
+    if profile not in PROFILES:
+        raise ValueError(f"unknown profile {profile!r}; expected one of {PROFILES}")
+    words = tokens(line)
+    if profile == "lower":
+        words = F.transform(words, F.lower)
+    elif profile == "stats":
+        words = F.filter(F.transform(words, lambda w: clean_for_stats(F.lower(w))), lambda w: w != "")
+    return words
+
+
 def term_frequencies(docs: DataFrame, profile: str = "lower") -> DataFrame:
     """Count each word within each document: ``line, word, tf``.
 
-    The per-document partial aggregate runs before the shuffle, so only distinct
-    (document, word) pairs cross the network.
+    Counting happens inside each row (sorted token array, run lengths), so no shuffle is
+    needed and equal lines stay separate documents.
     """
-    docs = with_doc_id(docs)
-    return (tokenize(docs, profile, keep=("doc_id", "line"))
-            .groupBy("doc_id", "word").agg(F.first("line").alias("line"), F.count(F.lit(1)).alias("tf"))
-            .select("line", "word", "tf", "doc_id"))
+    return docs.select("line", F.inline(term_counts(profile_words(F.col("line"), profile))))
 
 
 def _word_moments(tf: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def line_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 def term_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """Per line, the count of each lower-cased word."""
-    return text.term_frequencies(_lines(spark, tables), "lower").select("line", "word", "tf")
+    return text.term_frequencies(_lines(spark, tables), "lower")
 
 
 def word_line_stats(spark: SparkSession, tables: str) -> DataFrame:
