@@ -62,14 +62,15 @@ def passive_shower_flags(short: DataFrame) -> DataFrame:
                     (F.col("_shown") & ~F.col("_engaged")).alias("passive")))
 
 
-def _passive_of_array(events: Column) -> Column:
+def passive_of_events(events: Column) -> Column:
+    """Passive flag of a city session's ``events`` array."""
     shown = F.exists(events, lambda e: F.coalesce(_shown(e["event_type"]), F.lit(False)))
     engaged = F.exists(events, lambda e: F.coalesce(_engaged(e["event_type"], e["event_subtype"]),
                                                      F.lit(False)))
     return shown & ~engaged
 
 
-def _keep_city_session(passive: Column, seed: int, rate: float) -> Column:
+def keep_city_session(passive: Column, seed: int, rate: float) -> Column:
     return ~passive | (uniform_draw(seed, F.col("user_id"), F.col("city")) < rate)
 
 
@@ -81,7 +82,7 @@ def city_sessions_bucketed(short: DataFrame, seed: int = DEFAULT_SEED, rate: flo
     agree; the bucket is the city's 32-bit string hash modulo ``n_buckets``.
     """
     sessions = city_sessions(short)
-    return (sessions.filter(_keep_city_session(_passive_of_array(F.col("events")), seed, rate))
+    return (sessions.filter(keep_city_session(passive_of_events(F.col("events")), seed, rate))
                     .withColumn("bucket", city_bucket(F.col("city"), n_buckets)))
 
 
@@ -89,7 +90,7 @@ def city_session_counters(short: DataFrame, seed: int = DEFAULT_SEED,
                           rate: float = PASSIVE_KEEP_RATE) -> DataFrame:
     """Audit of the city-session sampler, from flat events with the same keep decision."""
     flags = passive_shower_flags(short).withColumn(
-        "_kept", _keep_city_session(F.col("passive"), seed, rate))
+        "_kept", keep_city_session(F.col("passive"), seed, rate))
     return flags.agg(
         F.count(F.lit(1)).alias("sessions"),
         F.coalesce(F.sum("n_events"), F.lit(0)).cast("long").alias("events_before"),

@@ -43,16 +43,14 @@ def read_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
 def read_event_log(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Read the headerless tab-separated click log with its fixed 16-column schema.
 
-    There is no quoting; fields are taken by position, so cities with spaces stay whole.
-    Short lines give nulls for their missing trailing fields. ``source_file`` is the path of
-    the file that delivered the line.
+    There is no quoting; each line is split on tabs and fields are taken by position, so
+    cities with spaces stay whole and empty fields stay empty text. Short lines give nulls
+    for their missing trailing fields. ``source_file`` is the path of the delivering file.
     """
-    raw = (spark.read.schema(EVENT_LOG_SCHEMA)
-           .option("sep", "\t").option("quote", "").option("header", "false")
-           .option("nullValue", None).option("emptyValue", "")
-           .option("mode", "PERMISSIVE")
-           .csv(split_paths(paths)))
-    return raw.withColumn("source_file", F.col("_metadata.file_path"))
+    lines = spark.read.text(split_paths(paths)).select(
+        F.split(F.col("value"), "\t", -1).alias("_f"), F.col("_metadata.file_path").alias("source_file"))
+    return lines.select(*[F.get("_f", i).alias(name) for i, name in enumerate(EVENT_LOG_SCHEMA.fieldNames())],
+                        "source_file")
 
 
 def read_impressions(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
@@ -69,7 +67,7 @@ def read_impressions(spark: SparkSession, paths: str | Iterable[str]) -> DataFra
 
 def read_listings(spark: SparkSession, paths: str | Iterable[str], view: str | None = None) -> DataFrame:
     """Read the listing CSV export (with a header) as text columns; optionally register a view."""
-    df = (spark.read.option("header", "true").option("inferSchema", "false")
+    df = (spark.read.option("header", "true").option("inferSchema", "false").option("nullValue", "null")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .csv(split_paths(paths)))
     df = df.select(*[F.col(c).cast("string") for c in LISTING_FIELDS if c in df.columns])

@@ -103,3 +103,13 @@ def test_single_csv_report(spark):
     parts = glob.glob(f"{folder}/r/part-*")
     assert len(parts) == 1
     assert open(parts[0]).read().splitlines() == ["a,x,3", "a,y,2", "b,x,1"]
+
+
+def test_event_log_keeps_empty_text_and_short_lines(spark):
+    folder = scratch()
+    # made-up log lines: one with empty fields, one short line without trailing fields
+    with open(f"{folder}/log.tsv", "w") as f:
+        f.write("u1\tvisit badges\t\tWake Forest\t\tUsed\t2012\tM\tX\t\tSedan\t\t5\t6\tt\t\nu2\tclick\n")
+    rows = readers.read_event_log(spark, f"{folder}/log.tsv").collect()
+    assert (rows[0].event_time, rows[0].city, rows[0].vin, rows[0].features) == ("", "Wake Forest", "", "")
+    assert (rows[1].event, rows[1].event_time, rows[1].features) == ("click", None, None)
