@@ -12,22 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
+from quarry.session import materialize
 
-def _reliable(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+MAX_ROUNDS = 200
 
 
 def vin_user_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Per vin: ``component`` (smallest vin of its component, byte order) and the distinct
     vins and users in that component. ``edges`` has ``user_id`` and ``vin``."""
-    edges = _reliable(edges.select("user_id", "vin").filter(F.col("vin").isNotNull()).distinct())
-    vin_label = _reliable(edges.select("vin").distinct().withColumn("label", F.col("vin")))
+    edges = materialize(edges.select("user_id", "vin").filter(F.col("vin").isNotNull()).distinct())
+    vin_label = materialize(edges.select("vin").distinct().withColumn("label", F.col("vin")))
     for _ in range(max_rounds):
         user_label = (edges.join(vin_label, "vin")
                            .groupBy("user_id").agg(F.min("label").alias("label")))
-        new_vin_label = _reliable(edges.join(user_label, "user_id")
+        new_vin_label = materialize(edges.join(user_label, "user_id")
                                        .groupBy("vin").agg(F.min("label").alias("label")))
         changed = (new_vin_label.join(vin_label.withColumnRenamed("label", "_old"), "vin")
                                 .filter(F.col("label") != F.col("_old")).limit(1).count())

@@ -86,15 +86,15 @@ def email_correspondent_pairs(addresses: DataFrame) -> DataFrame:
     """Distinct messages per (sender, recipient): every From address of a message id paired
     with every To, Cc and Bcc address of the same id.
 
-    Both sides are reduced to distinct (id, address) pairs first, so repeated lines and
-    recipients listed twice add nothing; the join is keyed by message id.
+    Addresses are gathered once per message id (a message's own header lines), paired inside
+    that row, and counted per pair; repeated lines and recipients listed twice add nothing.
     """
-    senders = (addresses.filter(F.col("role") == "From")
-                        .select("message_id", F.col("address").alias("sender")).distinct())
-    recipients = (addresses.filter(F.col("role").isin("To", "Cc", "Bcc"))
-                           .select("message_id", F.col("address").alias("recipient")).distinct())
-    return (senders.join(recipients, "message_id")
-                   .groupBy("sender", "recipient").agg(F.count(F.lit(1)).alias("messages")))
+    per_message = addresses.groupBy("message_id").agg(
+        F.collect_set(F.when(F.col("role") == "From", F.col("address"))).alias("senders"),
+        F.collect_set(F.when(F.col("role").isin("To", "Cc", "Bcc"), F.col("address"))).alias("recipients"))
+    pairs = per_message.select(F.explode("senders").alias("sender"), "recipients") \
+                       .select("sender", F.explode("recipients").alias("recipient"))
+    return pairs.groupBy("sender", "recipient").agg(F.count(F.lit(1)).alias("messages"))
 
 
 # ---------------------------------------------------------------- verses
@@ -130,8 +130,8 @@ def verse_index(words: DataFrame) -> DataFrame:
 
 def verse_index_by_word(words: DataFrame) -> DataFrame:
     """The verse index with ``position``, the word's rank in byte order."""
-    return with_global_position(verse_index(words), [F.col("word")], [byte_prefix(F.col("word"))],
-                                bounded=True).select("word", "refs", "position")
+    ranked = with_global_position(verse_index(words), [F.col("word")], [byte_prefix(F.col("word"))])
+    return ranked.select("word", "refs", "position")
 
 
 def verse_index_by_frequency(words: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -129,10 +128,17 @@ def train_lead_model(features: DataFrame) -> PipelineModel:
 
 
 def score_leads(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """``user_id, submitted, propensity``: the modelled probability of a submission."""
-    scored = model.transform(features)
-    return scored.select("user_id", F.col("submitted").cast("boolean").alias("submitted"),
-                         vector_to_array("probability")[1].alias("propensity"))
+    """``user_id, submitted, propensity``: the modelled probability of a submission.
+
+    The logistic score is written as a built-in expression over the fitted coefficients,
+    so scoring stays in generated code with no model object shipped to the tasks.
+    """
+    assembler, lr = model.stages[0], model.stages[-1]
+    margin = F.lit(float(lr.intercept))
+    for name, weight in zip(assembler.getInputCols(), lr.coefficients.toArray()):
+        margin = margin + F.lit(float(weight)) * F.col(name)
+    return features.select("user_id", F.col("submitted").cast("boolean").alias("submitted"),
+                           (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("propensity"))
 
 
 def lead_propensity(records: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 # The first two UTF-8 bytes give at most 65,536 non-empty buckets (plus the empty word),
-# which bounds the offset table that is broadcast.
+# which bounds the offset table.
 PREFIX_BYTES = 2
 PREFIX_BUCKET_BOUND = 65_537
 
@@ -28,18 +30,20 @@ def _bucket_frame(df: DataFrame, buckets: list[Column]) -> DataFrame:
 
 
 def with_global_position(df: DataFrame, order: list[Column], buckets: list[Column],
-                         name: str = "position", bounded: bool = False) -> DataFrame:
+                         name: str = "position") -> DataFrame:
     """Add a 1-based, gap-free ``name`` column ranking all rows by ``order``.
 
-    ``buckets`` ascend with ``order``. With ``bounded=True`` the per-bucket offset table
-    is known to be small (at most ``PREFIX_BUCKET_BOUND`` rows) and is broadcast; otherwise
-    adaptive execution picks the join from its measured size.
+    ``buckets`` ascend with ``order``. The per-bucket offset table has one row per bucket
+    (at most ``PREFIX_BUCKET_BOUND`` rows for byte-prefix buckets); adaptive execution
+    broadcasts it after measuring its size and falls back to a sort-merge join beyond the
+    broadcast threshold. No hint is given, so the shuffle feeding both the ranked rows and
+    the bucket counts is computed once: ``df`` (typically an aggregate, far smaller than
+    the input) is materialised with a reliable checkpoint and read by both branches.
     """
-    b = _bucket_frame(df, buckets)
+    b = materialize(_bucket_frame(df, buckets))
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    offsets = F.broadcast(offsets) if bounded else offsets
     within = Window.partitionBy("_bucket").orderBy(*order)
     return (b.join(offsets, "_bucket")
              .withColumn(name, (F.row_number().over(within) + F.col("_offset")).cast("int"))
@@ -47,7 +51,7 @@ def with_global_position(df: DataFrame, order: list[Column], buckets: list[Colum
 
 
 def with_running_totals(df: DataFrame, order: list[Column], buckets: list[Column],
-                        sums: list[str], maxes: list[str], bounded: bool = False) -> DataFrame:
+                        sums: list[str], maxes: list[str]) -> DataFrame:
     """Replace each column of ``sums`` (``maxes``) by its running sum (max) in ``order``.
 
     Running values include the current row. The same bucketing rules as
@@ -62,7 +66,6 @@ def with_running_totals(df: DataFrame, order: list[Column], buckets: list[Column
         *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums],
         *[F.max(f"_t_{c}").over(before).alias(f"_o_{c}") for c in maxes],
     )
-    offsets = F.broadcast(offsets) if bounded else offsets
     within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = b.join(offsets, "_bucket")
     for c in sums:

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 # Relative standard error of HyperLogLog++ distinct-user estimates.
 DISTINCT_RSD = 0.01
 # Bottom-k sketch size: relative standard error about 1/sqrt(k - 2), 0.78% here.
@@ -84,11 +86,11 @@ def heavy_hitters(words: DataFrame, support: float = 0.001, k: int = HEAVY_HITTE
     words qualify, which bounds the final ranking window.
     """
     summaries = words.select("word").mapInPandas(_misra_gries_partition(k), "word string, count long")
-    summed = summaries.groupBy("word").agg(F.sum("count").alias("count_estimate"))
+    summed = materialize(summaries.groupBy("word").agg(F.sum("count").alias("count_estimate")))
     total = summed.filter(F.col("word").isNull()).select(F.col("count_estimate").alias("_n"), F.lit(1).alias("_j"))
     margin = 1.0 / (k + 1)
     reported = (summed.filter(F.col("word").isNotNull()).withColumn("_j", F.lit(1))
-                      .join(F.broadcast(total), "_j")
+                      .join(total, "_j")
                       .filter(F.col("count_estimate") >= (F.lit(support - margin) * F.col("_n"))))
     rank = F.row_number().over(Window.orderBy(F.col("count_estimate").desc(), F.col("word")))
     return reported.select("word", "count_estimate", rank.cast("int").alias("rank"))

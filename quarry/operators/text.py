@@ -48,7 +48,7 @@ def word_count(docs: DataFrame) -> DataFrame:
 def word_count_sorted(docs: DataFrame) -> DataFrame:
     """Word count with ``position``, the 1-based rank of the word in UTF-8 byte order."""
     counts = word_count(docs)
-    return with_global_position(counts, [F.col("word")], [byte_prefix(F.col("word"))], bounded=True) \
+    return with_global_position(counts, [F.col("word")], [byte_prefix(F.col("word"))]) \
         .select("word", "count", "position")
 
 
@@ -110,7 +110,7 @@ def word_stats_running(docs: DataFrame) -> DataFrame:
     full = word_stats_full(docs).select("word", "total_count", "sum_of_squares", "document_count", "max")
     running = with_running_totals(full, [F.col("word")], [byte_prefix(F.col("word"))],
                                   sums=["total_count", "sum_of_squares", "document_count"],
-                                  maxes=["max"], bounded=True)
+                                  maxes=["max"])
     return running.select(
         "word", "total_count", "sum_of_squares", "document_count",
         F.lit(1).cast("long").alias("min"), "max",

@@ -66,3 +66,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new sub-folder path of the checkpoint folder, for written intermediate tables."""
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where one intermediate feeds two branches of a plan: the branches then read the
+    written result instead of recomputing it, and the lineage is cut, so a lost executor
+    costs a re-read rather than a recomputation from the raw input.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

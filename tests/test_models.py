@@ -32,5 +32,6 @@ def test_lead_model_ranks_better_than_chance(spark, tables):
     recs = spark.read.parquet(f"{tables}/session_records.parquet")
     feats = models.lead_features(recs)
     train, test = feats.randomSplit([0.7, 0.3], seed=3)
-    scored = models.train_lead_model(train).transform(test)
-    assert BinaryClassificationEvaluator(labelCol="submitted").evaluate(scored) > 0.6
+    scored = models.score_leads(models.train_lead_model(train), test) \
+        .select(F.col("submitted").cast("double").alias("submitted"), F.col("propensity").alias("score"))
+    assert BinaryClassificationEvaluator(labelCol="submitted", rawPredictionCol="score").evaluate(scored) > 0.6
