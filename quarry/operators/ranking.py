@@ -73,3 +73,26 @@ def with_running_totals(df: DataFrame, order: list[Column], buckets: list[Column
     for c in maxes:
         out = out.withColumn(c, F.greatest(F.max(c).over(within), F.col(f"_o_{c}")))
     return out.drop("_bucket", *[f"_o_{c}" for c in sums + maxes])
+
+
+def with_positions_within(df: DataFrame, keys: list[str], order: list[Column], sub_bucket: Column,
+                          name: str = "position") -> DataFrame:
+    """Add a 0-based ``name`` ranking rows by ``order`` within each group of ``keys``.
+
+    ``sub_bucket`` must coarsen ``order`` inside a group (every row of an earlier
+    sub-bucket sorts first). Rows are ranked per (group, sub-bucket) in separate tasks and
+    shifted by the sizes of the group's earlier sub-buckets, so one very large group is
+    spread over many tasks; only its small table of sub-bucket sizes meets in one task.
+    Null keys form their own groups.
+    """
+    b = materialize(df.withColumn("_sub", sub_bucket))
+    sizes = b.groupBy(*keys, "_sub").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(F.col("_sub").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_sub").alias("_k_sub"),
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    cond = [b[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys] + [b["_sub"].eqNullSafe(offsets["_k_sub"])]
+    within = Window.partitionBy(*keys, "_sub").orderBy(*order)
+    return (b.join(offsets, cond)
+             .withColumn(name, (F.row_number().over(within) - 1 + F.col("_offset")).cast("int"))
+             .drop("_sub", "_offset", "_k_sub", *[f"_k_{k}" for k in keys]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import city_bucket, uniform_draw
 from quarry.functions.stats import mean_of, variance_of
+from quarry.operators.ranking import with_positions_within
 from quarry.schemas import EVENT_FIELDS, EVENT_SUBTYPES
 
 OVERSIZED_EVENTS = 100
@@ -51,6 +52,21 @@ def city_sessions(short: DataFrame) -> DataFrame:
                           .alias("events")))
 
 
+def city_session_events(short: DataFrame) -> DataFrame:
+    """City sessions in flat form: one row per event with its 0-based ``position`` in the
+    session's time order (same order as :func:`city_sessions`).
+
+    Unlike the array form, no session is gathered into one row: positions are computed per
+    (user, city, minute) and offset by earlier minutes, so a crawler's session is spread
+    over many tasks.
+    """
+    order = [F.col("event_time").asc_nulls_first(), F.col("event_type").asc_nulls_first(),
+             F.col("event_subtype").asc_nulls_first(), F.col("vin").asc_nulls_first()]
+    minute = F.substring(F.col("event_time"), 1, 16)
+    return with_positions_within(short, ["user_id", "city"], order, minute) \
+        .select("user_id", "city", "position", *SHORT_EVENT)
+
+
 def passive_shower_flags(short: DataFrame) -> DataFrame:
     """Per city session: its event count and whether it was only shown something."""
     return (short.groupBy("user_id", "city").agg(

@@ -75,6 +75,11 @@ def city_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return ss.city_sessions(_short(spark, tables))
 
 
+def city_session_events(spark: SparkSession, tables: str) -> DataFrame:
+    """City sessions as one row per event with its position in the session."""
+    return ss.city_session_events(_short(spark, tables))
+
+
 def passive_shower_flags(spark: SparkSession, tables: str) -> DataFrame:
     """City sessions that were only shown something and never engaged."""
     return ss.passive_shower_flags(_short(spark, tables))

@@ -139,3 +139,15 @@ def test_log_session_types_count_distinct_events(spark):
     summaries = ss.log_session_summaries(parse_event_log(raw))
     got = {r.session_type: (r.sessions, r.events) for r in ss.session_type_counts(summaries).collect()}
     assert got == {"clicker": (1, 1), "visitor": (1, 1)}
+
+
+def test_flat_city_session_events_match_arrays(spark, odd_tables):
+    from quarry.operators.events import short_events
+    short = short_events(spark.read.parquet(f"{odd_tables}/event_log.parquet"))
+    arrays = ss.city_sessions(short).select("user_id", "city", F.posexplode("events").alias("position", "e")) \
+        .select("user_id", "city", F.col("position").cast("int"), "e.*")
+    flat = ss.city_session_events(short)
+    key = ["user_id", "city", "position"]
+    assert sorted(map(tuple, flat.collect()), key=repr) == sorted(map(tuple, arrays.select(*flat.columns).collect()),
+                                                                  key=repr)
+    assert flat.count() == flat.select(*key).distinct().count()
