@@ -44,3 +44,16 @@ def verse_index_by_word(spark: SparkSession, tables: str) -> DataFrame:
 def verse_index_by_frequency(spark: SparkSession, tables: str) -> DataFrame:
     """Word to sorted distinct references, ranked by reference count."""
     return ix.verse_index_by_frequency(_verse_words(spark, tables))
+
+
+def _java_lower(expr: str) -> str:
+    from quarry.plans.text_jobs import java_lower
+    return java_lower(expr)
+
+
+VERSE_WORDS_SQL = r"""
+SELECT ref, word FROM (
+  SELECT toks[1] AS ref, translate(unnest(toks[2:]), ',.][?!@$%^*&:;()', '') AS word
+  FROM (SELECT regexp_extract_all({lowered}, '[^ \t\n\r\f]+') AS toks FROM verse_lines))
+WHERE word <> ''
+""".replace("{lowered}", _java_lower("line"))

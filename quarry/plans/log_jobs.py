@@ -223,3 +223,79 @@ SELECT user_id, city,
                      vin ASC NULLS FIRST) AS events
 FROM ({SHORT_EVENTS_SQL}) GROUP BY user_id, city
 """
+
+_SUBTYPE_LIST = ("'ALTERNATIVE','BADGES','BADGE_DETAIL','CONTACT_BANNER','CONTACT_BUTTON','CONTACT_FORM',"
+                 "'DEALER_PHONE','FEATURES','GET_DIRECTIONS','MARKET_REPORT','PHOTO_MODAL','VEHICLE_HISTORY'")
+
+
+def _canonical(expr: str, symbols: list[str]) -> str:
+    whens = " ".join(f"WHEN '{s.lower()}' THEN '{s}'" for s in symbols)
+    return f"CASE {expr} {whens} END"
+
+
+PARSE_EVENT_LOG_SQL = f"""
+SELECT user_id, upper(split_part(event, ' ', 1)) AS event_type,
+       CASE WHEN strpos(event, ' ') > 0
+             AND replace(upper(substr(event, strpos(event, ' ') + 1)), ' ', '_') IN ({_SUBTYPE_LIST})
+            THEN replace(upper(substr(event, strpos(event, ' ') + 1)), ' ', '_') END AS event_subtype,
+       CAST(event_time AS TIMESTAMP) AS event_time,
+       CASE WHEN coalesce(city, '') IN ('', 'null') THEN NULL ELSE city END AS city,
+       CASE WHEN coalesce(vin, '') IN ('', 'null') THEN NULL ELSE vin END AS vin,
+       coalesce({_canonical("lower(trim(condition))", ["New", "Used", "CPO"])}, 'Used') AS condition,
+       CAST(nullif(year, '') AS INTEGER) AS year,
+       CASE WHEN coalesce(make, '') IN ('', 'null') THEN NULL ELSE make END AS make,
+       CASE WHEN coalesce(model, '') IN ('', 'null') THEN NULL ELSE model END AS model,
+       CASE WHEN coalesce(trim, '') IN ('', 'null') THEN NULL ELSE trim END AS trim,
+       {_canonical("lower(trim(body_style))", ["Chassis", "Convertible", "Coupe", "Hatchback", "Minivan",
+                                               "Pickup", "SUV", "Sedan", "Van", "Wagon"])} AS body_style,
+       {_canonical("lower(split_part(trim(cab_style), ' ', 1))", ["Regular", "Extended", "Crew"])} AS cab_style,
+       CAST(nullif(price, '') AS DOUBLE) AS price,
+       CAST(nullif(mileage, '') AS INTEGER) AS mileage,
+       coalesce(free_carfax_report = 't', false) AS free_carfax_report,
+       list_filter(string_split(coalesce(features, ''), ':'), lambda x: x <> '') AS features
+FROM ({_VALID_LOG})
+"""
+
+_PROFILE_PARTS = [
+    "SELECT 'user_id' AS field, user_id AS value FROM event_log",
+    "SELECT 'event_type', split_part(event, ' ', 1) FROM event_log",
+    "SELECT 'event_subtype', CASE WHEN len(string_split(event, ' ')) IN (2, 3) "
+    "THEN substr(event, strpos(event, ' ') + 1) END FROM event_log",
+    *[f"SELECT '{c}', {c} FROM event_log" for c in ["event_time", "city", "vin", "condition"]],
+    "SELECT 'year', CASE WHEN regexp_matches(year, '^[+-]?\\d+$') THEN CAST(CAST(year AS BIGINT) AS VARCHAR) END "
+    "FROM event_log",
+    *[f"SELECT '{c}', {c} FROM event_log" for c in ["make", "model", "trim", "body_style", "cab_style"]],
+    "SELECT 'price', CASE WHEN regexp_matches(price, '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$') "
+    "THEN CAST(CAST(price AS DOUBLE) AS VARCHAR) END FROM event_log",
+    "SELECT 'mileage', CASE WHEN regexp_matches(mileage, '^[+-]?\\d+$') "
+    "THEN CAST(CAST(mileage AS BIGINT) AS VARCHAR) END FROM event_log",
+    "SELECT 'free_carfax_report', CASE free_carfax_report WHEN 't' THEN 'true' WHEN 'f' THEN 'false' END "
+    "FROM event_log",
+    "SELECT 'features', unnest(string_split(coalesce(features, ''), ':')) FROM event_log",
+]
+
+FIELD_VALUE_PROFILE_SQL = f"""
+SELECT field, value, count(*) AS count FROM ({" UNION ALL ".join(_PROFILE_PARTS)})
+WHERE value IS NOT NULL AND value <> '' GROUP BY field, value
+"""
+
+_QUALITY_COLUMNS = ["user_id", "event", "event_time", "city", "vin", "condition", "year", "make", "model", "trim",
+                    "body_style", "cab_style", "price", "mileage", "free_carfax_report", "features", "source_file"]
+
+EVENT_LOG_QUALITY_REPORT_SQL = """
+SELECT column_name, CAST(position AS INTEGER) AS position, count(*) AS rows,
+       count(*) FILTER (WHERE value IS NULL) AS nulls, count(*) FILTER (WHERE value = '') AS empties,
+       count(DISTINCT value) AS distinct_values
+FROM ({parts}) GROUP BY column_name, position
+""".format(parts=" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, {c} AS value FROM event_log"
+    for i, c in enumerate(_QUALITY_COLUMNS)))
+
+CITY_SESSION_EVENTS_SQL = f"""
+SELECT user_id, city,
+       CAST(row_number() OVER (PARTITION BY user_id, city
+            ORDER BY event_time ASC NULLS FIRST, event_type ASC NULLS FIRST, event_subtype ASC NULLS FIRST,
+                     vin ASC NULLS FIRST) - 1 AS INTEGER) AS position,
+       event_type, event_subtype, event_time, vin
+FROM ({SHORT_EVENTS_SQL})
+"""

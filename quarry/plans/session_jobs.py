@@ -135,3 +135,22 @@ SELECT key AS user_id, value.events[1].vin AS vin,
                 false) AS edited
 FROM session_records WHERE len(coalesce(value.events, [])) > 0 AND value.events[1].vin IS NOT NULL
 """
+
+VIN_ACTIVITY_SQL = f"""
+WITH f AS ({SESSION_VIN_FEATURES_SQL}),
+a AS (SELECT vin, count(*) AS unique_users, count(*) FILTER (WHERE edited) AS edit_contact_form FROM f GROUP BY vin),
+c AS (SELECT vin, s, count(*) AS n FROM (SELECT vin, unnest(clicked) AS s FROM f) GROUP BY vin, s),
+m AS (SELECT vin, map_from_entries(list(struct_pack(k := s, v := n))) AS clicks FROM c GROUP BY vin)
+SELECT a.vin, a.unique_users, coalesce(m.clicks, MAP {{}}) AS clicks, a.edit_contact_form
+FROM a LEFT JOIN m ON a.vin = m.vin
+"""
+
+VIN_REPORT_SQL = f"""
+WITH act AS ({VIN_ACTIVITY_SQL}),
+imp AS (SELECT vin, sum(CASE WHEN impression_type = 'SRP' THEN CAST(n AS BIGINT) ELSE 0 END) AS srps,
+               sum(CASE WHEN impression_type = 'VDP' THEN CAST(n AS BIGINT) ELSE 0 END) AS vdps
+        FROM impressions WHERE regexp_matches(coalesce(n, ''), '^[+-]?\\d+$') GROUP BY vin)
+SELECT act.vin, unique_users, clicks, edit_contact_form, CAST(coalesce(srps, 0) AS BIGINT) AS marketplace_srps,
+       CAST(coalesce(vdps, 0) AS BIGINT) AS marketplace_vdps
+FROM act LEFT JOIN imp ON act.vin = imp.vin
+"""
