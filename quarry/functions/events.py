@@ -60,3 +60,29 @@ def split_list(s: Column, sep: str = ":") -> Column:
     """Split a separated list, dropping empty items; null or empty input gives an empty array."""
     parts = F.split(F.coalesce(s, F.lit("")), sep)
     return F.filter(parts, lambda x: x != "")
+
+
+def to_enum(c: Column, symbols: list[str]) -> Column:
+    """Canonical spelling of ``c`` among ``symbols``, ignoring case and surrounding blanks;
+    null when nothing matches."""
+    lowered = F.lower(F.trim(c))
+    expr = F.lit(None).cast("string")
+    for sym in reversed(symbols):
+        expr = F.when(lowered == sym.lower(), F.lit(sym)).otherwise(expr)
+    return expr
+
+
+def to_number(c: Column, kind: str = "double") -> Column:
+    """Parse text as ``int``, ``long`` or ``double``; null for empty or malformed text."""
+    check = is_number(c) if kind == "double" else is_whole_number(c)
+    return F.when(check, c.try_cast(kind))
+
+
+def to_flag(c: Column) -> Column:
+    """``t`` is true; anything else, null included, is false."""
+    return F.coalesce(c == "t", F.lit(False))
+
+
+def or_default(c: Column, default) -> Column:
+    """An empty or null field takes the schema default."""
+    return F.coalesce(null_if_blank(c), F.lit(default))

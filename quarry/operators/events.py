@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.events import (event_rest_words, event_subtype_enum, event_type_enum,
                                      event_type_word, is_event_time, is_number, is_whole_number,
-                                     null_if_blank, split_list)
+                                     null_if_blank, split_list, to_enum, to_flag)
 from quarry.schemas import (BODY_STYLES, CAB_STYLES, CONDITIONS, DEFAULT_CONDITION,
                             EVENT_LOG_FIELDS)
 
@@ -47,15 +47,6 @@ def event_log_quarantine(raw: DataFrame) -> DataFrame:
     return with_rejection_reason(raw).filter(F.col("reason").isNotNull())
 
 
-def _enum_of(c: Column, symbols: list[str]) -> Column:
-    """Canonical spelling of ``c`` among ``symbols``, ignoring case; null if none matches."""
-    lowered = F.lower(F.trim(c))
-    expr = F.lit(None).cast("string")
-    for sym in reversed(symbols):
-        expr = F.when(lowered == sym.lower(), F.lit(sym)).otherwise(expr)
-    return expr
-
-
 def _text_or_null(c: Column) -> Column:
     """Null for null, empty text or the text ``null``."""
     return F.when(F.coalesce(c, F.lit("")).isin("", "null"), F.lit(None).cast("string")).otherwise(c)
@@ -71,16 +62,16 @@ def typed_events(valid: DataFrame) -> DataFrame:
         F.to_timestamp_ntz(F.col("event_time")).alias("event_time"),
         _text_or_null(F.col("city")).alias("city"),
         _text_or_null(F.col("vin")).alias("vin"),
-        F.coalesce(_enum_of(F.col("condition"), CONDITIONS), F.lit(DEFAULT_CONDITION)).alias("condition"),
+        F.coalesce(to_enum(F.col("condition"), CONDITIONS), F.lit(DEFAULT_CONDITION)).alias("condition"),
         null_if_blank(F.col("year")).try_cast("int").alias("year"),
         _text_or_null(F.col("make")).alias("make"),
         _text_or_null(F.col("model")).alias("model"),
         _text_or_null(F.col("trim")).alias("trim"),
-        _enum_of(F.col("body_style"), BODY_STYLES).alias("body_style"),
-        _enum_of(cab_word, CAB_STYLES).alias("cab_style"),
+        to_enum(F.col("body_style"), BODY_STYLES).alias("body_style"),
+        to_enum(cab_word, CAB_STYLES).alias("cab_style"),
         null_if_blank(F.col("price")).try_cast("double").alias("price"),
         null_if_blank(F.col("mileage")).try_cast("int").alias("mileage"),
-        F.coalesce(F.col("free_carfax_report") == "t", F.lit(False)).alias("free_carfax_report"),
+        to_flag(F.col("free_carfax_report")).alias("free_carfax_report"),
         split_list(F.col("features"), ":").alias("features"),
     )
 

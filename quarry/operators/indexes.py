@@ -121,11 +121,15 @@ def _ref_sort_key(ref: Column) -> Column:
                     ref.alias("ref"))
 
 
+def sort_refs(refs: Column) -> Column:
+    """Sort an array of references by book, numeric chapter, numeric verse, then text."""
+    return F.transform(F.array_sort(F.transform(refs, _ref_sort_key)), lambda k: k["ref"])
+
+
 def verse_index(words: DataFrame) -> DataFrame:
     """Per word: the distinct references containing it, in book, chapter, verse order."""
-    refs = (words.groupBy("word").agg(F.collect_set("ref").alias("_refs")))
-    keyed = F.transform("_refs", _ref_sort_key)
-    return refs.select("word", F.transform(F.array_sort(keyed), lambda k: k["ref"]).alias("refs"))
+    refs = words.groupBy("word").agg(F.collect_set("ref").alias("_refs"))
+    return refs.select("word", sort_refs(F.col("_refs")).alias("refs"))
 
 
 def verse_index_by_word(words: DataFrame) -> DataFrame:

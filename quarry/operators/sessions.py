@@ -39,13 +39,15 @@ def _shown(event_type: Column) -> Column:
     return event_type.isin("show", "display")
 
 
-def city_sessions(short: DataFrame) -> DataFrame:
+def city_sessions(short: DataFrame, distinct: bool = False) -> DataFrame:
     """One session per (user, city) as written, its short events in time order.
 
-    Repeats are kept; ties in time are broken by type, subtype, then vin (nulls first).
+    Repeats are kept unless ``distinct``; ties in time are broken by type, subtype, then vin
+    (nulls first).
     """
     ordered = F.struct("event_time", "event_type", "event_subtype", "vin")
-    return (short.groupBy("user_id", "city").agg(F.collect_list(ordered).alias("_events"))
+    gather = F.collect_set(ordered) if distinct else F.collect_list(ordered)
+    return (short.groupBy("user_id", "city").agg(gather.alias("_events"))
                  .select("user_id", "city",
                          F.transform(F.array_sort("_events"),
                                      lambda e: F.struct(*[e[c].alias(c) for c in SHORT_EVENT]))
@@ -135,6 +137,11 @@ def city_session_line(sessions: DataFrame) -> Column:
                            F.array_join(F.transform("events", format_short_event), ", "))
 
 
+def sort_sessions(sessions: DataFrame) -> DataFrame:
+    """Total order of sessions by user id as text, then city."""
+    return sessions.orderBy(F.col("user_id").asc_nulls_first(), F.col("city").asc_nulls_first())
+
+
 # ---------------------------------------------------------------- session typing
 
 def session_type_of(n_events: Column, submitted: Column, clicked: Column, shown: Column,
@@ -330,7 +337,32 @@ def oversized_sessions(records: DataFrame) -> DataFrame:
 
 
 def _category_keep(seed: int, rates: dict[str, float]) -> Column:
-    draw = uniform_draw(seed, F.col("user_id"))
+    return _category_keep_on("user_id", seed, rates)
+
+
+def flag_oversized(sessions: DataFrame, limit: int = OVERSIZED_EVENTS) -> DataFrame:
+    """Add ``oversized``: the session (``events`` array) has ``limit`` or more events."""
+    return sessions.withColumn("oversized", F.size(F.coalesce("events", F.array())) >= limit)
+
+
+def classify_sessions(sessions: DataFrame) -> DataFrame:
+    """Add ``session_type`` to sessions with an ``events`` array (first matching rule wins)."""
+    return sessions.withColumn("session_type", session_type_column(F.col("events")))
+
+
+def sample_by_category(sessions: DataFrame, rates: dict[str, float] | None = None,
+                       seed: int = DEFAULT_SEED, key: str = "user_id") -> DataFrame:
+    """Keep a reproducible ``rates[type]`` share of each listed session type, all of others.
+
+    The draw depends only on ``seed`` and the session key, so retried tasks and reruns
+    keep the same sessions.
+    """
+    rates = CATEGORY_KEEP_RATES if rates is None else rates
+    return sessions.withColumn("_u", F.col(key)).filter(_category_keep_on("_u", seed, rates)).drop("_u")
+
+
+def _category_keep_on(key: str, seed: int, rates: dict[str, float]) -> Column:
+    draw = uniform_draw(seed, F.col(key))
     keep = F.lit(True)
     for category, rate in rates.items():
         keep = F.when(F.col("session_type") == category, draw < rate).otherwise(keep)

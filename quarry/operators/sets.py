@@ -1,0 +1,18 @@
+"""Set operations over inputs with the same columns."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def union_logs(*dfs: DataFrame) -> DataFrame:
+    """Concatenate inputs by column name, keeping duplicates."""
+    return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+def distinct_within(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Remove rows repeating the same ``columns`` within a key; the shuffle is keyed by all
+    of them, so a large key spreads over many tasks."""
+    return df.dropDuplicates(keys + columns)

@@ -10,28 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import mean_of, variance_of
-from quarry.functions.text import clean_for_stats, term_counts, tokens
+from quarry.functions.text import clean_for_index, clean_for_stats, term_counts, tokens
 from quarry.operators.ranking import byte_prefix, with_global_position, with_running_totals
 
-PROFILES = ("raw", "lower", "stats")
+PROFILES = ("raw", "lower", "stats", "verse")
 
 
 def tokenize(docs: DataFrame, profile: str = "raw", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per token occurrence: ``word`` plus the ``keep`` columns.
 
     Profiles: ``raw`` keeps tokens as written; ``lower`` lower-cases them; ``stats``
-    lower-cases and deletes the statistics punctuation and digits 1-5, dropping tokens that
-    become empty.
+    lower-cases and deletes the statistics punctuation and digits 1-5; ``verse``
+    lower-cases and deletes the index punctuation. Tokens that become empty are dropped.
     """
-    if profile not in PROFILES:
-        raise ValueError(f"unknown profile {profile!r}; expected one of {PROFILES}")
-    words = F.explode(tokens(F.col("line"))).alias("word")
-    out = docs.select(*keep, words)
-    if profile == "lower":
-        out = out.withColumn("word", F.lower("word"))
-    elif profile == "stats":
-        out = out.withColumn("word", clean_for_stats(F.lower("word"))).filter(F.col("word") != "")
-    return out
+    return docs.select(*keep, F.explode(profile_words(F.col("line"), profile)).alias("word"))
 
 
 def line_tokens(docs: DataFrame) -> DataFrame:
@@ -61,6 +53,8 @@ def profile_words(line: Column, profile: str) -> Column:
         words = F.transform(words, F.lower)
     elif profile == "stats":
         words = F.filter(F.transform(words, lambda w: clean_for_stats(F.lower(w))), lambda w: w != "")
+    elif profile == "verse":
+        words = F.filter(F.transform(words, lambda w: clean_for_index(F.lower(w))), lambda w: w != "")
     return words
 
 

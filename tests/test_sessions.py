@@ -151,3 +151,20 @@ def test_flat_city_session_events_match_arrays(spark, odd_tables):
     assert sorted(map(tuple, flat.collect()), key=repr) == sorted(map(tuple, arrays.select(*flat.columns).collect()),
                                                                   key=repr)
     assert flat.count() == flat.select(*key).distinct().count()
+
+
+def test_classify_flag_sample_sort_helpers(spark):
+    recs = records(spark, {k: [ev(x) for x in v[0]] for k, v in CASES.items()})
+    sessions = ss.flag_oversized(ss.classify_sessions(ss.record_sessions(recs)))
+    got = {r.user_id: (r.session_type, r.oversized) for r in sessions.collect()}
+    assert got["j"] == ("other", True) and got["i"] == ("clicker", False)
+    kept = ss.sample_by_category(sessions, {"clicker": 0.0}).collect()
+    assert {r.user_id for r in kept} == set(CASES) - {"c", "i"}
+
+
+def test_distinct_city_sessions(spark):
+    rows = [("u", "c", "visit", "b", "2017-09-26 10:00:00.000000", "V1")] * 3
+    short = spark.createDataFrame(rows, "user_id string, city string, event_type string, event_subtype string, "
+                                        "event_time string, vin string")
+    assert len(ss.city_sessions(short).first().events) == 3
+    assert len(ss.city_sessions(short, distinct=True).first().events) == 1
