@@ -236,6 +236,17 @@ def user_sessions(events: DataFrame, order: str = "time") -> DataFrame:
                  .select("user_id", F.transform(F.array_sort("_x"), lambda x: x["e"]).alias("events")))
 
 
+def user_session_events(events: DataFrame) -> DataFrame:
+    """User sessions in flat form: each distinct typed event with its 0-based ``position`` in
+    the session's time order (ties broken by the remaining fields), as in
+    :func:`user_sessions`, without gathering a session into one row."""
+    dedup = distinct_events(events)
+    order = [F.col("event_time").asc_nulls_first(),
+             *[F.col(c).asc_nulls_first() for c in EVENT_FIELDS if c != "event_time"]]
+    minute = F.date_trunc("minute", F.col("event_time"))
+    return with_positions_within(dedup, ["user_id"], order, minute).select("user_id", "position", *EVENT_FIELDS)
+
+
 def log_session_summaries(events: DataFrame) -> DataFrame:
     """Per user session of typed events (repeats removed): event count, type flags, the 12
     subtype counts and ``session_type``. Computed with map-side combining aggregates."""

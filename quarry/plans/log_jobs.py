@@ -107,6 +107,11 @@ def user_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return ss.user_sessions(parsed_log(spark, tables))
 
 
+def user_session_events(spark: SparkSession, tables: str) -> DataFrame:
+    """User sessions as one row per distinct valid event with its position."""
+    return ss.user_session_events(parsed_log(spark, tables))
+
+
 def session_type_counts_from_log(spark: SparkSession, tables: str) -> DataFrame:
     """Sessions, events and oversized sessions per session type of the log's user sessions."""
     return ss.session_type_counts(ss.log_session_summaries(parsed_log(spark, tables)))

@@ -168,3 +168,12 @@ def test_distinct_city_sessions(spark):
                                         "event_time string, vin string")
     assert len(ss.city_sessions(short).first().events) == 3
     assert len(ss.city_sessions(short, distinct=True).first().events) == 1
+
+
+def test_flat_user_session_events_match_arrays(spark, odd_tables):
+    from quarry.operators.events import parse_event_log
+    events = parse_event_log(spark.read.parquet(f"{odd_tables}/event_log.parquet"))
+    arrays = ss.user_sessions(events).select("user_id", F.posexplode("events").alias("position", "e")) \
+        .select("user_id", F.col("position").cast("int"), "e.vin", "e.event_type", "e.event_subtype")
+    flat = ss.user_session_events(events).select("user_id", "position", "vin", "event_type", "event_subtype")
+    assert sorted(map(tuple, flat.collect()), key=repr) == sorted(map(tuple, arrays.collect()), key=repr)
