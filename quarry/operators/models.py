@@ -1,6 +1,6 @@
 """Learned models: a listing price estimate and a lead (contact-form submission) propensity.
 
-Both are Spark ML pipelines: feature extraction is DataFrame code, training is distributed
+Both are Spark ML estimators: feature extraction is DataFrame code, training is distributed
 (tree-aggregated gradients), and scoring is a per-row projection with no shuffle.
 """
 
@@ -42,7 +42,7 @@ def listing_features(listings: DataFrame) -> DataFrame:
     )
 
 
-def price_pipeline(reg_param: float = 0.01) -> Pipeline:
+def price_estimator(reg_param: float = 0.01) -> Pipeline:
     """Linear model of log price on one-hot make, model and trim, year and mileage."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in PRICE_CATEGORIES]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in PRICE_CATEGORIES],
@@ -59,7 +59,7 @@ def train_price_model(listings: DataFrame) -> PipelineModel:
     """Fit the price model on listings with a usable positive price."""
     train = listing_features(listings).filter(F.col("price_value").isNotNull()) \
         .withColumn("log_price", F.log("price_value"))
-    return price_pipeline().fit(train)
+    return price_estimator().fit(train)
 
 
 def score_prices(model: PipelineModel, listings: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def _subtype_is(sub: str):
     return lambda e: F.coalesce(e["event_subtype"] == sub, F.lit(False))
 
 
-def lead_pipeline(feature_cols: list[str]) -> Pipeline:
+def lead_estimator(feature_cols: list[str]) -> Pipeline:
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="submitted", regParam=0.01, maxIter=100)
     return Pipeline(stages=[assembler, lr])
@@ -124,7 +124,7 @@ def lead_pipeline(feature_cols: list[str]) -> Pipeline:
 
 def train_lead_model(features: DataFrame) -> PipelineModel:
     cols = [c for c in features.columns if c.startswith("f_")]
-    return lead_pipeline(cols).fit(features)
+    return lead_estimator(cols).fit(features)
 
 
 def score_leads(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ def test_paths_as_list_or_comma_text(spark):
 
 def test_impressions_and_listings_csv(spark):
     folder = scratch()
+    # made-up impression and listing rows, including a blank count and a padded price
     with open(f"{folder}/imp.csv", "w") as f:
         f.write("V1,SRP,4\nV1, VDP,\nV2,srp,7.5\n")
     imp = readers.read_impressions(spark, f"{folder}/imp.csv").collect()

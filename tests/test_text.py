@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text
 
+# A made-up three-line corpus: mixed case, punctuation stuck to words, digits, a blank line.
 LINES = ["The dog, the DOG.", "the dog 16", ""]
 
 
