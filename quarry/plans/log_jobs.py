@@ -11,63 +11,63 @@ from quarry.operators import vehicles as vh
 from quarry.sources.readers import read_table
 
 
-def raw_log(spark: SparkSession, tables: str) -> DataFrame:
+def _raw_log(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "event_log")
 
 
-def parsed_log(spark: SparkSession, tables: str) -> DataFrame:
-    return ev.parse_event_log(raw_log(spark, tables), on_error="drop")
+def _parsed_log(spark: SparkSession, tables: str) -> DataFrame:
+    return ev.parse_event_log(_raw_log(spark, tables), on_error="drop")
 
 
 def parse_event_log(spark: SparkSession, tables: str) -> DataFrame:
     """Typed events of every valid log line."""
-    return parsed_log(spark, tables)
+    return _parsed_log(spark, tables)
 
 
 def event_log_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Log lines that fail validation, with the first reason."""
-    return ev.event_log_quarantine(raw_log(spark, tables))
+    return ev.event_log_quarantine(_raw_log(spark, tables))
 
 
 def short_events(spark: SparkSession, tables: str) -> DataFrame:
     """First five fields of each line with a user, type and subtype as lower-case text."""
-    return ev.short_events(raw_log(spark, tables))
+    return ev.short_events(_raw_log(spark, tables))
 
 
 def field_value_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Frequency of every value of every log field."""
-    return ev.field_value_profile(raw_log(spark, tables))
+    return ev.field_value_profile(_raw_log(spark, tables))
 
 
 def event_log_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Rows, nulls, empties and distinct values per raw log column."""
-    return ev.event_log_quality_report(raw_log(spark, tables))
+    return ev.event_log_quality_report(_raw_log(spark, tables))
 
 
 def late_arrivals_by_file(spark: SparkSession, tables: str) -> DataFrame:
     """Per delivered file: lines, late lines, lines without a usable time, largest delay."""
-    return ev.late_arrivals_by_file(raw_log(spark, tables))
+    return ev.late_arrivals_by_file(_raw_log(spark, tables))
 
 
 def event_type_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Daily valid events and distinct users per event type and subtype."""
-    return ev.event_type_daily_counts(parsed_log(spark, tables))
+    return ev.event_type_daily_counts(_parsed_log(spark, tables))
 
 
 def duplicate_log_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Per user id: delivered, distinct and repeated lines, and delivering files."""
-    return ev.duplicate_log_lines(raw_log(spark, tables))
+    return ev.duplicate_log_lines(_raw_log(spark, tables))
 
 
 def user_activity_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per user: valid events, distinct vehicles and cities, first and last time."""
-    return ev.user_activity_summary(parsed_log(spark, tables))
+    return ev.user_activity_summary(_parsed_log(spark, tables))
 
 
 # ---------------------------------------------------------------- city sessions
 
 def _short(spark: SparkSession, tables: str) -> DataFrame:
-    return ev.short_events(raw_log(spark, tables))
+    return ev.short_events(_raw_log(spark, tables))
 
 
 def city_sessions(spark: SparkSession, tables: str) -> DataFrame:
@@ -104,27 +104,27 @@ def city_bucket_assignment(spark: SparkSession, tables: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """One time-ordered session per user of valid lines, repeats removed."""
-    return ss.user_sessions(parsed_log(spark, tables))
+    return ss.user_sessions(_parsed_log(spark, tables))
 
 
 def user_session_events(spark: SparkSession, tables: str) -> DataFrame:
     """User sessions as one row per distinct valid event with its position."""
-    return ss.user_session_events(parsed_log(spark, tables))
+    return ss.user_session_events(_parsed_log(spark, tables))
 
 
 def session_type_counts_from_log(spark: SparkSession, tables: str) -> DataFrame:
     """Sessions, events and oversized sessions per session type of the log's user sessions."""
-    return ss.session_type_counts(ss.log_session_summaries(parsed_log(spark, tables)))
+    return ss.session_type_counts(ss.log_session_summaries(_parsed_log(spark, tables)))
 
 
 def subtype_stats_from_log(spark: SparkSession, tables: str) -> DataFrame:
     """Per session type and subtype (with ``any`` totals): moments of per-session counts."""
-    return ss.subtype_stats_rollup(ss.log_session_summaries(parsed_log(spark, tables)))
+    return ss.subtype_stats_rollup(ss.log_session_summaries(_parsed_log(spark, tables)))
 
 
 def vin_report_from_log(spark: SparkSession, tables: str) -> DataFrame:
     """Per credited vehicle: sessions, clicks by kind, contact-form sessions, impressions."""
-    activity = vh.vin_activity(vh.log_vin_features(parsed_log(spark, tables)))
+    activity = vh.vin_activity(vh.log_vin_features(_parsed_log(spark, tables)))
     totals = vh.impression_totals(read_table(spark, tables, "impressions"))
     return vh.vin_report(activity, totals)
 
