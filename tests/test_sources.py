@@ -114,3 +114,20 @@ def test_event_log_keeps_empty_text_and_short_lines(spark):
     rows = readers.read_event_log(spark, f"{folder}/log.tsv").collect()
     assert (rows[0].event_time, rows[0].city, rows[0].vin, rows[0].features) == ("", "Wake Forest", "", "")
     assert (rows[1].event, rows[1].event_time, rows[1].features) == ("click", None, None)
+
+
+def test_tuple_text_in_order(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 1)], "word string, count long")
+    folder = scratch()
+    line = F.format_string("(%s,%d)", F.col("word"), F.col("count"))
+    writers.write_tuple_text(df, line, [F.col("word")], f"{folder}/t", single_file=True)
+    parts = glob.glob(f"{folder}/t/part-*")
+    assert len(parts) == 1 and open(parts[0]).read().splitlines() == ["(a,1)", "(b,2)"]
+
+
+def test_json_text_with_record_key(spark):
+    df = spark.createDataFrame([("visitor", "any", 2, None)], "session_type string, event_subtype string, n long, m double")
+    folder = scratch()
+    writers.write_json_text(df.coalesce(1), ["session_type", "event_subtype"], ["n", "m"], f"{folder}/j")
+    text = "".join(open(p).read() for p in glob.glob(f"{folder}/j/part-*"))
+    assert text == '{"session_type":"visitor","event_subtype":"any"}\t{"n":2,"m":null}\n'
