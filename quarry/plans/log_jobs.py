@@ -304,3 +304,16 @@ SELECT user_id, city,
        event_type, event_subtype, event_time, vin
 FROM ({SHORT_EVENTS_SQL})
 """
+
+# The 32-bit city hash restated over the city's characters (all cities in the basic plane).
+CITY_BUCKET_ASSIGNMENT_SQL = f"""
+SELECT city, CAST(CASE WHEN city IS NULL OR city = '' THEN 0
+                       ELSE abs((CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END) % 6) END AS INTEGER) AS bucket,
+       sessions, events
+FROM (
+  SELECT city, count(DISTINCT user_id) AS sessions, count(*) AS events,
+         list_reduce(list_prepend(0::BIGINT, list_transform(string_split(coalesce(city, ''), ''),
+                                                            lambda c: unicode(c)::BIGINT)),
+                     lambda h, x: (h * 31 + x) % 4294967296) AS h
+  FROM ({SHORT_EVENTS_SQL}) GROUP BY city)
+"""
