@@ -59,13 +59,13 @@ def city_session_events(short: DataFrame) -> DataFrame:
     session's time order (same order as :func:`city_sessions`).
 
     Unlike the array form, no session is gathered into one row: positions are computed per
-    (user, city, minute) and offset by earlier minutes, so a crawler's session is spread
-    over many tasks.
+    (user, city, second) and offset by the sizes of earlier seconds, so a crawler's session
+    is spread over many tasks.
     """
     order = [F.col("event_time").asc_nulls_first(), F.col("event_type").asc_nulls_first(),
              F.col("event_subtype").asc_nulls_first(), F.col("vin").asc_nulls_first()]
-    minute = F.substring(F.col("event_time"), 1, 16)
-    return with_positions_within(short, ["user_id", "city"], order, minute) \
+    second = F.substring(F.col("event_time"), 1, 19)
+    return with_positions_within(short, ["user_id", "city"], order, second) \
         .select("user_id", "city", "position", *SHORT_EVENT)
 
 
@@ -243,8 +243,8 @@ def user_session_events(events: DataFrame) -> DataFrame:
     dedup = distinct_events(events)
     order = [F.col("event_time").asc_nulls_first(),
              *[F.col(c).asc_nulls_first() for c in EVENT_FIELDS if c != "event_time"]]
-    minute = F.date_trunc("minute", F.col("event_time"))
-    return with_positions_within(dedup, ["user_id"], order, minute).select("user_id", "position", *EVENT_FIELDS)
+    second = F.date_trunc("second", F.col("event_time"))
+    return with_positions_within(dedup, ["user_id"], order, second).select("user_id", "position", *EVENT_FIELDS)
 
 
 def log_session_summaries(events: DataFrame) -> DataFrame:

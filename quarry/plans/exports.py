@@ -91,9 +91,10 @@ def run_field_value_profile(spark: SparkSession, inputs: Paths, output: str) ->
 
 
 def run_city_sessions(spark: SparkSession, inputs: Paths, output: str, seed: int = ss.DEFAULT_SEED,
-                      rate: float = ss.PASSIVE_KEEP_RATE, n_buckets: int = 6) -> dict:
+                      rate: float = ss.PASSIVE_KEEP_RATE, n_buckets: int = 6, files: int | None = None) -> dict:
     """Build city sessions from one or more logs, keep a share of passive showers and write
-    ``n_buckets`` city-hashed outputs sorted by user and city. Returns the run's counters."""
+    ``n_buckets`` city-hashed outputs sorted by user and city (``files`` spreads the writing
+    over that many range-partitioned tasks). Returns the run's counters."""
     short = ev.short_events(readers.read_event_log(spark, inputs))
     sessions = ss.city_sessions(short).withColumn("_n", F.size("events")) \
         .withColumn("_passive", ss.passive_of_events(F.col("events"))) \
@@ -104,7 +105,7 @@ def run_city_sessions(spark: SparkSession, inputs: Paths, output: str, seed: int
         F.count_if("_passive").alias("showers"), F.count_if(F.col("_passive") & ~F.col("_kept")).alias("showers_dropped"),
         F.sum(F.when(F.col("_kept"), F.col("_n")).otherwise(0)).alias("events_after"))
     kept = sessions.filter("_kept").withColumn("bucket", city_bucket(F.col("city"), n_buckets))
-    writers.write_city_buckets(kept, output, ss.city_session_line(kept), n_buckets)
+    writers.write_city_buckets(kept, output, ss.city_session_line(kept), n_buckets, files)
     return _counts(obs)
 
 

@@ -55,18 +55,25 @@ def write_tuple_text(df: DataFrame, line: Column, order: list[str | Column] | No
     out.select("value").write.mode(mode).text(path)
 
 
-def write_city_buckets(df: DataFrame, path: str, line: Column, n: int = 6,
+def write_city_buckets(df: DataFrame, path: str, line: Column, n: int = 6, files: int | None = None,
                        mode: str = "overwrite") -> None:
-    """Write sessions into ``n`` city-hashed outputs, ``bucket=k`` folders, one file each.
+    """Write sessions into ``n`` city-hashed outputs, the folders ``bucket=k``.
 
-    All sessions of a city share a bucket; each output is sorted by user id as text, then
-    city. ``df`` must carry a ``bucket`` column in ``[0, n)``.
+    All sessions of a city share a bucket, and each output is sorted by user id as text,
+    then city. With ``files=None`` each bucket is one file written by one task. With a
+    number, rows are range-partitioned on (bucket, user, city) into that many tasks, so a
+    bucket holding a hot city is written by several tasks; its part files, taken in name
+    order, are still one sorted sequence. ``df`` must carry ``bucket`` in ``[0, n)``.
     """
-    (df.select("bucket", "user_id", "city", line.alias("value"))
-       .repartition(n, "bucket")
-       .sortWithinPartitions("bucket", "user_id", "city")
-       .select("bucket", "value")
-       .write.mode(mode).partitionBy("bucket").text(path))
+    rows = df.select("bucket", "user_id", "city", line.alias("value"))
+    if files is None:
+        rows = rows.repartition(n, "bucket")
+    else:
+        rows = rows.repartitionByRange(files, F.col("bucket"), F.col("user_id").asc_nulls_first(),
+                                       F.col("city").asc_nulls_first())
+    (rows.sortWithinPartitions("bucket", F.col("user_id").asc_nulls_first(), F.col("city").asc_nulls_first())
+         .select("bucket", "value")
+         .write.mode(mode).partitionBy("bucket").text(path))
 
 
 def write_single_csv(df: DataFrame, order: list[str], path: str, mode: str = "overwrite") -> None:

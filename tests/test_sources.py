@@ -131,3 +131,20 @@ def test_json_text_with_record_key(spark):
     writers.write_json_text(df.coalesce(1), ["session_type", "event_subtype"], ["n", "m"], f"{folder}/j")
     text = "".join(open(p).read() for p in glob.glob(f"{folder}/j/part-*"))
     assert text == '{"session_type":"visitor","event_subtype":"any"}\t{"n":2,"m":null}\n'
+
+
+def test_city_buckets_range_partitioned_stay_sorted(spark, small_tables):
+    from quarry.operators.events import short_events
+    short = short_events(spark.read.parquet(f"{small_tables}/event_log.parquet"))
+    sessions = ss.city_sessions_bucketed(short)
+    folder = scratch()
+    writers.write_city_buckets(sessions, f"{folder}/b", ss.city_session_line(sessions), files=20)
+    total = 0
+    for d in glob.glob(f"{folder}/b/bucket=*"):
+        keys = []
+        for p in sorted(glob.glob(f"{d}/part-*")):
+            rows = [r for r in open(p, encoding="utf-8").read().splitlines()]
+            keys.extend(tuple(r[2:].split("),[", 1)[0].split(",", 1)) for r in rows)
+        total += len(keys)
+        assert keys == sorted(keys, key=lambda k: (k[0].encode(), k[1].encode()))
+    assert total == sessions.count()
