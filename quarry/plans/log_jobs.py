@@ -316,3 +316,77 @@ FROM (
                      lambda h, x: (h * 31 + x) % 4294967296) AS h
   FROM ({SHORT_EVENTS_SQL}) GROUP BY city)
 """
+
+# User sessions in SQL: distinct typed events per user, then the session type by the first
+# matching rule.
+_SESSION_TYPE_SQL = f"""
+  WITH e AS (SELECT DISTINCT * FROM ({PARSE_EVENT_LOG_SQL})),
+  s AS (
+    SELECT user_id, count(*) AS n,
+           coalesce(bool_or(event_type IN ('EDIT', 'CHANGE', 'SUBMIT') AND event_subtype = 'CONTACT_FORM'), false) AS sub,
+           coalesce(bool_or(event_type = 'CLICK'), false) AS clk,
+           coalesce(bool_or(event_type IN ('SHOW', 'DISPLAY')), false) AS shw,
+           coalesce(bool_or(event_type = 'VISIT'), false) AS vis,
+           {", ".join(f"count(*) FILTER (WHERE event_subtype = '{x}') AS c_{x.lower()}" for x in
+                      _SUBTYPE_LIST.replace("'", "").split(","))}
+    FROM e GROUP BY user_id)
+  SELECT *, CASE WHEN n >= 100 THEN 'other' WHEN sub THEN 'submitter' WHEN clk THEN 'clicker'
+                 WHEN shw THEN 'shower' WHEN vis THEN 'visitor' ELSE 'other' END AS session_type
+  FROM s
+"""
+
+SESSION_TYPE_COUNTS_FROM_LOG_SQL = f"""
+SELECT session_type, count(*) AS sessions, CAST(sum(n) AS BIGINT) AS events,
+       count(*) FILTER (WHERE n >= 100) AS oversized
+FROM ({_SESSION_TYPE_SQL}) GROUP BY session_type
+"""
+
+SUBTYPE_STATS_FROM_LOG_SQL = """
+WITH t AS ({typed}),
+cells AS (
+  {cells}
+  UNION ALL SELECT session_type, 'any', 1 FROM t WHERE session_type <> 'other')
+SELECT coalesce(session_type, 'any') AS session_type, event_subtype, count(*) AS session_count,
+       CAST(sum(c) AS BIGINT) AS total_count, CAST(sum(c * c) AS BIGINT) AS sum_of_squares,
+       sum(c) / count(*) AS mean, sum(c * c) / count(*) - (sum(c) / count(*)) ^ 2 AS variance
+FROM cells GROUP BY GROUPING SETS ((session_type, event_subtype), (event_subtype))
+""".format(typed=_SESSION_TYPE_SQL, cells=" UNION ALL ".join(
+    f"SELECT session_type, '{x}' AS event_subtype, CAST(c_{x.lower()} AS BIGINT) AS c FROM t "
+    f"WHERE session_type <> 'other'" for x in _SUBTYPE_LIST.replace("'", "").split(",")))
+
+USER_SESSION_EVENTS_SQL = f"""
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY event_time NULLS FIRST,
+         event_type NULLS FIRST, event_subtype NULLS FIRST, city NULLS FIRST, vin NULLS FIRST, condition NULLS FIRST,
+         year NULLS FIRST, make NULLS FIRST, model NULLS FIRST, trim NULLS FIRST, body_style NULLS FIRST,
+         cab_style NULLS FIRST, price NULLS FIRST, mileage NULLS FIRST, free_carfax_report NULLS FIRST,
+         features NULLS FIRST) - 1 AS INTEGER) AS position,
+       event_type, event_subtype, event_time, city, vin, condition, year, make, model, trim, body_style,
+       cab_style, CAST(price AS FLOAT) AS price, mileage, free_carfax_report, features
+FROM (SELECT DISTINCT * FROM ({PARSE_EVENT_LOG_SQL}))
+"""
+
+VIN_REPORT_FROM_LOG_SQL = f"""
+WITH e AS ({PARSE_EVENT_LOG_SQL}),
+first AS (
+  SELECT user_id, vin FROM (
+    SELECT user_id, vin, row_number() OVER (PARTITION BY user_id ORDER BY event_time NULLS FIRST,
+           event_type NULLS FIRST, event_subtype NULLS FIRST, city NULLS FIRST, vin NULLS FIRST) AS r FROM e)
+  WHERE r = 1 AND vin IS NOT NULL),
+flags AS (
+  SELECT user_id, coalesce(bool_or(event_type = 'EDIT' OR event_subtype = 'CONTACT_FORM'), false) AS edited
+  FROM e GROUP BY user_id),
+clicks AS (SELECT DISTINCT user_id, event_subtype AS s FROM e WHERE event_type = 'CLICK' AND event_subtype IS NOT NULL),
+act AS (
+  SELECT f.vin, count(*) AS unique_users, count(*) FILTER (WHERE g.edited) AS edit_contact_form
+  FROM first f JOIN flags g USING (user_id) GROUP BY f.vin),
+km AS (
+  SELECT vin, map_from_entries(list(struct_pack(k := s, v := n))) AS clicks FROM (
+    SELECT f.vin, c.s, count(*) AS n FROM first f JOIN clicks c USING (user_id) GROUP BY f.vin, c.s)
+  GROUP BY vin),
+imp AS (SELECT vin, sum(CASE WHEN impression_type = 'SRP' THEN CAST(n AS BIGINT) ELSE 0 END) AS srps,
+               sum(CASE WHEN impression_type = 'VDP' THEN CAST(n AS BIGINT) ELSE 0 END) AS vdps
+        FROM impressions WHERE regexp_matches(coalesce(n, ''), '^[+-]?\\d+$') GROUP BY vin)
+SELECT act.vin, unique_users, coalesce(km.clicks, MAP {{}}) AS clicks, edit_contact_form,
+       CAST(coalesce(srps, 0) AS BIGINT) AS marketplace_srps, CAST(coalesce(vdps, 0) AS BIGINT) AS marketplace_vdps
+FROM act LEFT JOIN km ON act.vin = km.vin LEFT JOIN imp ON act.vin = imp.vin
+"""
