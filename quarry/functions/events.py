@@ -24,9 +24,10 @@ def event_type_word(event: Column) -> Column:
 
 
 def event_rest_words(event: Column) -> Column:
-    """The part of an event after its first space, or empty text when there is none."""
+    """The part of an event after its first space, empty text when there is none, null for
+    a null event."""
     pos = F.instr(event, " ")
-    return F.when(pos > 0, event.substr(pos + 1, F.length(event))).otherwise(F.lit(""))
+    return F.when(pos > 0, event.substr(pos + 1, F.length(event))).when(event.isNotNull(), F.lit(""))
 
 
 def event_type_enum(event: Column) -> Column:
