@@ -75,24 +75,42 @@ def with_running_totals(df: DataFrame, order: list[Column], buckets: list[Column
     return out.drop("_bucket", *[f"_o_{c}" for c in sums + maxes])
 
 
+# Largest number of identical copies expanded by one task when positions are assigned.
+COPIES_PER_TASK = 1_000_000
+
+
 def with_positions_within(df: DataFrame, keys: list[str], order: list[Column], sub_bucket: Column,
-                          name: str = "position") -> DataFrame:
+                          name: str = "position", copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Add a 0-based ``name`` ranking rows by ``order`` within each group of ``keys``.
 
     ``sub_bucket`` must coarsen ``order`` inside a group (every row of an earlier
-    sub-bucket sorts first). Rows are ranked per (group, sub-bucket) in separate tasks and
-    shifted by the sizes of the group's earlier sub-buckets, so one very large group is
-    spread over many tasks; only its small table of sub-bucket sizes meets in one task.
-    Null keys form their own groups.
+    sub-bucket sorts first). Exact copies are first combined map-side into one row with a
+    multiplicity; distinct rows are ranked per (group, sub-bucket) in separate tasks and
+    shifted by the sizes of the group's earlier sub-buckets; copies then get consecutive
+    positions, expanded in chunks of at most ``copies_per_task`` that are spread over
+    tasks. So neither one very large group nor one huge set of identical rows meets in one
+    task; only a group's small table of sub-bucket sizes does. Null keys form their own
+    groups.
     """
-    b = materialize(df.withColumn("_sub", sub_bucket))
-    sizes = b.groupBy(*keys, "_sub").agg(F.count(F.lit(1)).alias("_n"))
+    columns = df.columns
+    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    b = materialize(distinct.withColumn("_sub", sub_bucket))
+    sizes = b.groupBy(*keys, "_sub").agg(F.sum("_copies").alias("_n"))
     before = Window.partitionBy(*keys).orderBy(F.col("_sub").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_sub").alias("_k_sub"),
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     cond = [b[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys] + [b["_sub"].eqNullSafe(offsets["_k_sub"])]
-    within = Window.partitionBy(*keys, "_sub").orderBy(*order)
-    return (b.join(offsets, cond)
-             .withColumn(name, (F.row_number().over(within) - 1 + F.col("_offset")).cast("int"))
-             .drop("_sub", "_offset", "_k_sub", *[f"_k_{k}" for k in keys]))
+    earlier = Window.partitionBy(*keys, "_sub").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (b.join(offsets, cond)
+               .withColumn("_start", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)) + F.col("_offset")))
+    n_chunks = F.ceil(F.col("_copies") / F.lit(copies_per_task)).cast("int")
+    chunks = (starts.select(*columns, "_start", "_copies",
+                            F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"))
+                    .withColumn("_first", F.col("_start") + F.col("_chunk") * copies_per_task)
+                    .withColumn("_len", F.least(F.lit(copies_per_task),
+                                                F.col("_copies") - F.col("_chunk") * copies_per_task)))
+    spread = chunks.repartition(*[F.col(k) for k in keys], F.col("_first"))
+    return (spread.select(*columns, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_len") - 1))
+                          .alias(name))
+                  .withColumn(name, F.col(name).cast("int")))
