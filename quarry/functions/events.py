@@ -36,10 +36,15 @@ def event_type_enum(event: Column) -> Column:
     return F.when(word.isin(EVENT_TYPES), word)
 
 
+# Subtype text (lower case, words separated by one space) to its enum symbol.
+_SUBTYPE_BY_TEXT = {s.lower().replace("_", " "): s for s in EVENT_SUBTYPES}
+
+
 def event_subtype_enum(event: Column) -> Column:
-    """The rest of an event as an enum symbol (upper case, spaces as underscores), else null."""
-    symbol = F.regexp_replace(F.upper(event_rest_words(event)), " ", "_")
-    return F.when(symbol.isin(EVENT_SUBTYPES), symbol)
+    """The rest of an event as an enum symbol (``badge detail`` gives BADGE_DETAIL, any
+    case), or null when it names no subtype. A literal-map lookup, no string rewriting."""
+    symbols = F.create_map(*[x for text, sym in _SUBTYPE_BY_TEXT.items() for x in (F.lit(text), F.lit(sym))])
+    return F.try_element_at(symbols, F.lower(event_rest_words(event)))
 
 
 def is_event_time(t: Column) -> Column:
