@@ -102,7 +102,8 @@ def parse_event_log(raw: DataFrame, on_error: str = "drop") -> DataFrame:
 def short_events(raw: DataFrame) -> DataFrame:
     """First five log fields of lines with a user, type and subtype as raw lower-case text."""
     event = F.col("event")
-    return raw.filter(~_blank(F.col("user_id"))).select(
+    has_user = F.col("user_id").isNotNull() & (F.col("user_id") != "")
+    return raw.filter(has_user).select(
         "user_id", "city",
         F.lower(event_type_word(event)).alias("event_type"),
         F.when(event.isNotNull(), F.lower(event_rest_words(event))).alias("event_subtype"),

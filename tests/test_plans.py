@@ -33,3 +33,8 @@ def test_scan_reads_only_needed_columns(spark, small_tables):
     df = vehicle_jobs.price_by_model(spark, small_tables)
     p = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<make:string,model:string,price:string>" in p
+
+
+def test_user_filter_reaches_the_scan(spark, small_tables):
+    p = plan(log_jobs.short_events(spark, small_tables))
+    assert "PushedFilters: [IsNotNull(user_id), Not(EqualTo(user_id,))]" in p
