@@ -80,7 +80,8 @@ COPIES_PER_TASK = 1_000_000
 
 
 def with_positions_within(df: DataFrame, keys: list[str], order: list[Column], sub_bucket: Column,
-                          name: str = "position", copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+                          name: str = "position", copies_per_task: int = COPIES_PER_TASK,
+                          distinct_rows: bool = False) -> DataFrame:
     """Add a 0-based ``name`` ranking rows by ``order`` within each group of ``keys``.
 
     ``sub_bucket`` must coarsen ``order`` inside a group (every row of an earlier
@@ -90,10 +91,14 @@ def with_positions_within(df: DataFrame, keys: list[str], order: list[Column], s
     positions, expanded in chunks of at most ``copies_per_task`` that are spread over
     tasks. So neither one very large group nor one huge set of identical rows meets in one
     task; only a group's small table of sub-bucket sizes does. Null keys form their own
-    groups.
+    groups. With ``distinct_rows=True`` the caller promises there are no copies, and the
+    combining and expanding steps are skipped.
     """
     columns = df.columns
-    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if distinct_rows:
+        distinct = df.withColumn("_copies", F.lit(1).cast("long"))
+    else:
+        distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     b = materialize(distinct.withColumn("_sub", sub_bucket))
     sizes = b.groupBy(*keys, "_sub").agg(F.sum("_copies").alias("_n"))
     before = Window.partitionBy(*keys).orderBy(F.col("_sub").asc_nulls_first()) \
@@ -104,6 +109,8 @@ def with_positions_within(df: DataFrame, keys: list[str], order: list[Column], s
     earlier = Window.partitionBy(*keys, "_sub").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     starts = (b.join(offsets, cond)
                .withColumn("_start", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)) + F.col("_offset")))
+    if distinct_rows:
+        return starts.select(*columns, F.col("_start").cast("int").alias(name))
     n_chunks = F.ceil(F.col("_copies") / F.lit(copies_per_task)).cast("int")
     chunks = (starts.select(*columns, "_start", "_copies",
                             F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"))

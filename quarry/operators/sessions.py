@@ -244,7 +244,8 @@ def user_session_events(events: DataFrame) -> DataFrame:
     order = [F.col("event_time").asc_nulls_first(),
              *[F.col(c).asc_nulls_first() for c in EVENT_FIELDS if c != "event_time"]]
     second = F.date_trunc("second", F.col("event_time"))
-    return with_positions_within(dedup, ["user_id"], order, second).select("user_id", "position", *EVENT_FIELDS)
+    return with_positions_within(dedup, ["user_id"], order, second, distinct_rows=True) \
+        .select("user_id", "position", *EVENT_FIELDS)
 
 
 def log_session_summaries(events: DataFrame) -> DataFrame:

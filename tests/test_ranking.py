@@ -36,3 +36,12 @@ def test_positions_within_groups_with_many_copies(spark):
         assert [p for p, _, _ in items] == list(range(len(items)))
         want = sorted(((t, v) for k, t, v in rows if k == key), key=lambda x: ((x[0] is not None, x[0] or ""), x[1]))
         assert [(t, v) for _, t, v in items] == want
+
+
+def test_positions_within_distinct_rows(spark):
+    rows = [("k", f"t{i % 7}", f"v{i}") for i in range(50)] + [(None, "t1", "a")]
+    df = spark.createDataFrame(rows, "k string, t string, v string")
+    out = with_positions_within(df, ["k"], [F.col("t"), F.col("v")], F.col("t"), distinct_rows=True).collect()
+    got = sorted((r.position, r.t, r.v) for r in out if r.k == "k")
+    assert [(t, v) for _, t, v in got] == sorted((t, v) for k, t, v in rows if k == "k")
+    assert [p for p, _, _ in got] == list(range(50))
