@@ -248,6 +248,13 @@ def user_session_events(events: DataFrame) -> DataFrame:
         .select("user_id", "position", *EVENT_FIELDS)
 
 
+def as_session_records(sessions: DataFrame) -> DataFrame:
+    """Key/value session records (``key`` = user id, ``value`` = the session) from user
+    sessions, ready for :func:`quarry.sources.writers.write_session_records`."""
+    return sessions.select(F.col("user_id").alias("key"),
+                           F.struct(F.col("user_id"), F.col("events")).alias("value"))
+
+
 def log_session_summaries(events: DataFrame) -> DataFrame:
     """Per user session of typed events (repeats removed): event count, type flags, the 12
     subtype counts and ``session_type``. Computed with map-side combining aggregates."""

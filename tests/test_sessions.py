@@ -177,3 +177,26 @@ def test_flat_user_session_events_match_arrays(spark, odd_tables):
         .select("user_id", F.col("position").cast("int"), "e.vin", "e.event_type", "e.event_subtype")
     flat = ss.user_session_events(events).select("user_id", "position", "vin", "event_type", "event_subtype")
     assert sorted(map(tuple, flat.collect()), key=repr) == sorted(map(tuple, arrays.collect()), key=repr)
+
+
+def test_user_sessions_orders_and_record_chain(spark, small_tables):
+    import tempfile
+    from quarry.operators.events import parse_event_log
+    from quarry.sources import readers, writers
+    from tests_support import log_rows
+    raw = log_rows(spark, [("u1", "visit badges", "V1", "2017-09-26 10:00:00.000000"),
+                           ("u1", "click features", "V2", "2017-09-26 11:00:00.000000"),
+                           ("u1", "click features", "V2", "2017-09-26 11:00:00.000000")])
+    events = parse_event_log(raw)
+    by_time = ss.user_sessions(events).first().events
+    assert [(e.event_type, e.vin) for e in by_time] == [("VISIT", "V1"), ("CLICK", "V2")]
+    by_record = ss.user_sessions(events, order="record").first().events
+    assert [e.event_type for e in by_record] == ["CLICK", "VISIT"]
+    assert by_time[0].event_time == "2017-09-26 10:00:00.000000"
+    full = parse_event_log(spark.read.parquet(f"{small_tables}/event_log.parquet"))
+    folder = tempfile.mkdtemp(prefix="quarry-chain-test-")
+    writers.write_session_records(ss.as_session_records(ss.user_sessions(full)), f"{folder}/sessions")
+    back = readers.read_session_records(spark, f"{folder}/sessions")
+    typed = {r.user_id: r.session_type for r in ss.session_types(back).collect()}
+    flat = {r.user_id: r.session_type for r in ss.log_session_summaries(full).collect()}
+    assert typed == flat
