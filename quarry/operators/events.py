@@ -39,6 +39,7 @@ def rejection_reason(raw: DataFrame) -> Column:
 
 
 def with_rejection_reason(raw: DataFrame) -> DataFrame:
+    """The raw log with a ``reason`` column, null for valid lines."""
     return raw.withColumn("reason", rejection_reason(raw))
 
 

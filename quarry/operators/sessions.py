@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import city_bucket, uniform_draw
 from quarry.functions.stats import mean_of, variance_of
 from quarry.operators.ranking import with_positions_within
-from quarry.schemas import EVENT_FIELDS, EVENT_SUBTYPES
+from quarry.schemas import EVENT_FIELDS, EVENT_SUBTYPES, EVENT_TYPES
 
 OVERSIZED_EVENTS = 100
 DEFAULT_SEED = 42
@@ -220,14 +220,13 @@ def user_sessions(events: DataFrame, order: str = "time") -> DataFrame:
     ``order='time'`` sorts by time, ties broken by the remaining fields; ``order='record'``
     sorts by the record's natural order (type, subtype, then time), enums by position.
     """
-    from quarry.schemas import EVENT_SUBTYPES as SUBS, EVENT_TYPES as TYPES
     dedup = distinct_events(events).withColumn("event_time", F.date_format(
         "event_time", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
     if order == "time":
         key = F.struct(F.col("event_time"), *[F.col(c) for c in EVENT_FIELDS if c != "event_time"])
     elif order == "record":
-        key = F.struct(F.array_position(F.array(*[F.lit(t) for t in TYPES]), F.col("event_type")).alias("_t"),
-                       F.array_position(F.array(*[F.lit(s) for s in SUBS]), F.col("event_subtype")).alias("_s"),
+        key = F.struct(F.array_position(F.array(*[F.lit(t) for t in EVENT_TYPES]), F.col("event_type")).alias("_t"),
+                       F.array_position(F.array(*[F.lit(s) for s in EVENT_SUBTYPES]), F.col("event_subtype")).alias("_s"),
                        *[F.col(c) for c in EVENT_FIELDS])
     else:
         raise ValueError("order must be 'time' or 'record'")
