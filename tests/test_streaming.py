@@ -72,3 +72,24 @@ def test_vin_activity_stream_equals_batch(spark, small_tables):
     got = sj.run_vin_activity(spark, run)
     want = vh.vin_activity(vh.log_vin_features(ev.parse_event_log(raw)))
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_field_profile_stopped_mid_stream_resumes_exactly(spark, small_tables):
+    from quarry import streaming as st
+    raw = spark.read.parquet(f"{small_tables}/event_log.parquet")
+    root = tempfile.mkdtemp(prefix="quarry-stream-test-")
+    raw.repartition(4).write.parquet(f"{root}/staged")
+    names = _parquet_names(f"{root}/staged")
+    run = sj.StreamRun(source=f"{root}/landing", checkpoint=f"{root}/ckpt", output=f"{root}/out",
+                       max_files_per_batch=1)
+    _copy_files(f"{root}/staged", run.source, names[:3])
+    stream = st.field_profile_stream(sj._file_stream(spark, run, sj.LOG_SCHEMA))
+    query = st.run_to_table(stream, run.output, run.checkpoint, available_now=False, processing_time="1 second")
+    for _ in range(120):
+        if any(p["numInputRows"] > 0 for p in query.recentProgress):
+            break
+        query.awaitTermination(1)
+    query.stop()
+    _copy_files(f"{root}/staged", run.source, names[3:])
+    final = sj.run_field_profile(spark, run)
+    assert normalise(final.collect()) == normalise(ev.field_value_profile(raw).collect())
