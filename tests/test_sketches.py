@@ -80,3 +80,23 @@ def test_price_quantiles(spark, tables):
         assert r.listings == len(prices[(r.make, r.model)])
         for q, v in [(0.25, r.p25), (0.5, r.p50), (0.75, r.p75)]:
             assert _rank_ok(prices[(r.make, r.model)], q, v)
+
+
+def test_distinct_words_on_corpus(spark, tables):
+    from quarry.plans import analytics_jobs, text_jobs
+    est = analytics_jobs.approx_distinct_words(spark, tables).first()[0]
+    exact = text_jobs.text_counters(spark, tables).first().distinct_words
+    assert abs(est - exact) <= 0.05 * exact
+    if exact < sketches.BOTTOM_K:
+        assert est == exact
+
+
+def test_top_words_on_corpus(spark, tables):
+    from quarry.plans import analytics_jobs
+    lines = spark.read.parquet(f"{tables}/text_lines.parquet")
+    words = lines.select(F.lower(F.explode(tokens(F.col("line")))).alias("word"))
+    exact = {r.word: r["count"] for r in words.groupBy("word").count().collect()}
+    n = sum(exact.values())
+    got = {r.word: r.count_estimate for r in analytics_jobs.approx_top_words(spark, tables).collect()}
+    assert {w for w, c in exact.items() if c >= 0.001 * n} <= set(got)
+    assert all(exact[w] >= 0.0005 * n and abs(exact[w] - c) <= 0.0005 * n for w, c in got.items())
