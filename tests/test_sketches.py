@@ -94,7 +94,7 @@ def test_distinct_words_on_corpus(spark, tables):
 def test_top_words_on_corpus(spark, tables):
     from quarry.plans import analytics_jobs
     lines = spark.read.parquet(f"{tables}/text_lines.parquet")
-    words = lines.select(F.lower(F.explode(tokens(F.col("line")))).alias("word"))
+    words = lines.select(F.explode(tokens(F.col("line"))).alias("w")).select(F.lower("w").alias("word"))
     exact = {r.word: r["count"] for r in words.groupBy("word").count().collect()}
     n = sum(exact.values())
     got = {r.word: r.count_estimate for r in analytics_jobs.approx_top_words(spark, tables).collect()}
