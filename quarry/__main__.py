@@ -27,7 +27,8 @@ def main(argv: list[str] | None = None) -> int:
     catalog = jobs()
     if args.command == "list":
         for name, fn in catalog.items():
-            print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
+            summary = " ".join((fn.__doc__ or "").strip().split("\n\n")[0].split())
+            print(f"{name}: {summary}")
         return 0
     if args.job not in catalog:
         parser.error(f"unknown job {args.job!r}; see 'python -m quarry list'")
