@@ -26,9 +26,27 @@ def split_paths(paths: str | Iterable[str]) -> list[str]:
     return out
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster's default parallelism.
+
+    A table stored as one large file or row group is read by a single task, which would then
+    do all per-row parsing alone. Large inputs already split into many partitions and are
+    returned unchanged, so this never adds a shuffle at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read the Parquet table ``name`` stored as ``{folder}/{name}.parquet``.
+
+    With ``spread`` a table that scans as fewer partitions than the cluster's parallelism is
+    spread over all cores (see :func:`spread_small_input`).
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if spread else df
 
 
 def read_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:

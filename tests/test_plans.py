@@ -17,7 +17,9 @@ def plan(df) -> str:
                                  log_jobs.short_events, log_jobs.parse_event_log, text_jobs.line_tokens])
 def test_no_shuffle_in_per_row_work(spark, small_tables, job):
     p = plan(job(spark, small_tables))
-    assert "Exchange" not in p
+    exchanges = [line for line in p.splitlines() if "Exchange" in line]
+    # a single-file table is only spread round-robin over the cores; the work adds no shuffle
+    assert all("RoundRobinPartitioning" in line for line in exchanges)
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
