@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.arrays import let
 from quarry.functions.text import clean_for_index, tokens
-from quarry.operators.ranking import byte_prefix, with_global_position
+from quarry.operators.ranking import with_global_position
 
 # Header tokens that set the current role, and the tokens that end the scanned part.
 ROLE_HEADERS = ["From:", "To:", "Cc:", "Bcc:"]
@@ -134,13 +134,12 @@ def verse_index(words: DataFrame) -> DataFrame:
 
 def verse_index_by_word(words: DataFrame) -> DataFrame:
     """The verse index with ``position``, the word's rank in byte order."""
-    ranked = with_global_position(verse_index(words), [F.col("word")], [byte_prefix(F.col("word"))])
+    ranked = with_global_position(verse_index(words), [F.col("word")])
     return ranked.select("word", "refs", "position")
 
 
 def verse_index_by_frequency(words: DataFrame) -> DataFrame:
     """The verse index ranked by distinct references, most first, ties by word."""
     idx = verse_index(words).withColumn("n_refs", F.size("refs").cast("long"))
-    ranked = with_global_position(idx, [F.col("n_refs").desc(), F.col("word")],
-                                  [-F.col("n_refs"), byte_prefix(F.col("word"))])
+    ranked = with_global_position(idx, [F.col("n_refs").desc(), F.col("word")])
     return ranked.select("word", "n_refs", "refs", "position")

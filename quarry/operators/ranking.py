@@ -1,10 +1,9 @@
 """Global positions and running totals without a single-task window.
 
-A window with no partition moves every row into one task. Instead, rows are split into
-ordered buckets (for words, the first two UTF-8 bytes), each bucket is ranked or summed
-in its own task, and a small per-bucket table of offsets -- one row per bucket -- is
-prefix-summed and joined back. The bucket key must be a coarsening of the sort order:
-every row of an earlier bucket sorts before every row of a later one.
+A window with no partition moves every row into one task. Instead, rows are sorted over all
+tasks by Spark's range partitioning and checkpointed with the number of their partition and
+their place in it. One offset per partition, summed over the earlier partitions, then turns
+a place into a global position and a partition's running sum into a global one.
 """
 
 from __future__ import annotations
@@ -14,65 +13,56 @@ from pyspark.sql import functions as F
 
 from quarry.session import materialize
 
-# The first two UTF-8 bytes give at most 65,536 non-empty buckets (plus the empty word),
-# which bounds the offset table.
-PREFIX_BYTES = 2
-PREFIX_BUCKET_BOUND = 65_537
+# monotonically_increasing_id() holds the partition number above this many bits of row index.
+ROW_INDEX_BITS = 33
 
 
-def byte_prefix(word: Column, n: int = PREFIX_BYTES) -> Column:
-    """Hex of the first ``n`` UTF-8 bytes; ordering these strings follows byte order."""
-    return F.hex(F.substring(F.encode(word, "UTF-8"), 1, n))
+def _sorted_parts(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted by ``order`` and checkpointed, with ``_part`` and ``_index`` (from 0)."""
+    rows = materialize(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
+    return (rows.withColumn("_part", F.shiftright("_row", ROW_INDEX_BITS))
+                .withColumn("_index", F.col("_row") - F.shiftleft("_part", ROW_INDEX_BITS))
+                .drop("_row"))
 
 
-def _bucket_frame(df: DataFrame, buckets: list[Column]) -> DataFrame:
-    return df.withColumn("_bucket", F.struct(*[b.alias(f"b{i}") for i, b in enumerate(buckets)]))
+def _before_each_part(parts: DataFrame, totals: list[Column], carry: list[Column]) -> DataFrame:
+    """One row per sorted partition with ``carry`` computed over the earlier partitions.
 
+    The table has as many rows as the sort had partitions, so it is broadcast."""
+    return F.broadcast(parts.groupBy("_part").agg(*totals).select("_part", *carry))
 
-def with_global_position(df: DataFrame, order: list[Column], buckets: list[Column],
-                         name: str = "position") -> DataFrame:
-    """Add a 1-based, gap-free ``name`` column ranking all rows by ``order``.
 
-    ``buckets`` ascend with ``order``. The per-bucket offset table has one row per bucket
-    (at most ``PREFIX_BUCKET_BOUND`` rows for byte-prefix buckets); adaptive execution
-    broadcasts it after measuring its size and falls back to a sort-merge join beyond the
-    broadcast threshold. No hint is given, so the shuffle feeding both the ranked rows and
-    the bucket counts is computed once: ``df`` (typically an aggregate, far smaller than
-    the input) is materialised with a reliable checkpoint and read by both branches.
-    """
-    b = materialize(_bucket_frame(df, buckets))
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    return (b.join(offsets, "_bucket")
-             .withColumn(name, (F.row_number().over(within) + F.col("_offset")).cast("int"))
-             .drop("_bucket", "_offset"))
-
-
-def with_running_totals(df: DataFrame, order: list[Column], buckets: list[Column],
-                        sums: list[str], maxes: list[str]) -> DataFrame:
+def _earlier_parts():
+    return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add a 1-based, gap-free ``name`` column (int) ranking all rows by ``order``."""
+    parts = _sorted_parts(df, order)
+    offsets = _before_each_part(parts, [F.count(F.lit(1)).alias("_n")],
+                                [F.coalesce(F.sum("_n").over(_earlier_parts()), F.lit(0)).alias("_offset")])
+    return (parts.join(offsets, "_part")
+                 .withColumn(name, (F.col("_offset") + F.col("_index") + 1).cast("int"))
+                 .drop("_part", "_index", "_offset"))
+
+
+def with_running_totals(df: DataFrame, order: list[Column], sums: list[str], maxes: list[str]) -> DataFrame:
     """Replace each column of ``sums`` (``maxes``) by its running sum (max) in ``order``.
 
-    Running values include the current row. The same bucketing rules as
-    :func:`with_global_position` apply.
+    Running values include the current row.
     """
-    b = _bucket_frame(df, buckets)
-    totals = b.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums],
-                                      *[F.max(c).alias(f"_t_{c}") for c in maxes])
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket",
-        *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums],
-        *[F.max(f"_t_{c}").over(before).alias(f"_o_{c}") for c in maxes],
-    )
-    within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = b.join(offsets, "_bucket")
-    for c in sums:
-        out = out.withColumn(c, F.sum(c).over(within) + F.col(f"_o_{c}"))
-    for c in maxes:
-        out = out.withColumn(c, F.greatest(F.max(c).over(within), F.col(f"_o_{c}")))
-    return out.drop("_bucket", *[f"_o_{c}" for c in sums + maxes])
+    parts = _sorted_parts(df, order)
+    earlier = _earlier_parts()
+    offsets = _before_each_part(
+        parts,
+        [F.sum(c).alias(f"_t_{c}") for c in sums] + [F.max(c).alias(f"_t_{c}") for c in maxes],
+        [F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}") for c in sums]
+        + [F.max(f"_t_{c}").over(earlier).alias(f"_o_{c}") for c in maxes])
+    within = Window.partitionBy("_part").orderBy("_index").rowsBetween(Window.unboundedPreceding, 0)
+    running = {c: F.sum(c).over(within) + F.col(f"_o_{c}") for c in sums}
+    running |= {c: F.greatest(F.max(c).over(within), F.col(f"_o_{c}")) for c in maxes}
+    return (parts.join(offsets, "_part").withColumns(running)
+                 .drop("_part", "_index", *[f"_o_{c}" for c in sums + maxes]))
 
 
 # Largest number of identical copies expanded by one task when positions are assigned.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.stats import mean_of, variance_of
 from quarry.functions.text import clean_for_index, clean_for_stats, term_counts, tokens
-from quarry.operators.ranking import byte_prefix, with_global_position, with_running_totals
+from quarry.operators.ranking import with_global_position, with_running_totals
 
 PROFILES = ("raw", "lower", "stats", "verse")
 
@@ -40,7 +40,7 @@ def word_count(docs: DataFrame) -> DataFrame:
 def word_count_sorted(docs: DataFrame) -> DataFrame:
     """Word count with ``position``, the 1-based rank of the word in UTF-8 byte order."""
     counts = word_count(docs)
-    return with_global_position(counts, [F.col("word")], [byte_prefix(F.col("word"))]) \
+    return with_global_position(counts, [F.col("word")]) \
         .select("word", "count", "position")
 
 
@@ -102,7 +102,7 @@ def word_stats_running(docs: DataFrame) -> DataFrame:
     that never resets its sums would emit them: sums and max carried from word to word,
     min fixed at 1, mean and variance from the running sums."""
     full = word_stats_full(docs).select("word", "total_count", "sum_of_squares", "document_count", "max")
-    running = with_running_totals(full, [F.col("word")], [byte_prefix(F.col("word"))],
+    running = with_running_totals(full, [F.col("word")],
                                   sums=["total_count", "sum_of_squares", "document_count"],
                                   maxes=["max"])
     return running.select(

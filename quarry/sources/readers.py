@@ -26,38 +26,9 @@ def split_paths(paths: str | Iterable[str]) -> list[str]:
     return out
 
 
-# Stored bytes per scan partition above which a scan with too few partitions is spread.
-SPREAD_MIN_BYTES_PER_PARTITION = 2 * 1024 * 1024
-
-
-def spread_small_input(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES_PER_PARTITION) -> DataFrame:
-    """Round-robin a scan whose few partitions each carry a lot of work.
-
-    A table stored as one large file or row group is read by a single task, which would then
-    do all per-row parsing alone. When the scan has fewer partitions than the cluster's
-    default parallelism and each holds more than ``min_bytes`` (the optimizer's size
-    estimate, computed without running a job), it is spread over all cores. Large inputs
-    already split into many partitions, and small tables are cheap to process in place; both
-    are returned unchanged, so this never adds a shuffle at scale.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    partitions = df.rdd.getNumPartitions()
-    if partitions >= parallelism:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size / max(partitions, 1) > min_bytes:
-        return df.repartition(parallelism)
-    return df
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``{folder}/{name}.parquet``.
-
-    With ``spread`` a table that scans as fewer partitions than the cluster's parallelism is
-    spread over all cores (see :func:`spread_small_input`).
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread_small_input(df) if spread else df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the Parquet table ``name`` stored as ``{folder}/{name}.parquet`` (a file or a folder)."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import byte_prefix, with_global_position, with_positions_within, with_running_totals
+from quarry.operators.ranking import with_global_position, with_positions_within, with_running_totals
 
 
 def test_global_position_and_running_totals(spark):
     words = ["b", "a", "ab", "B", "é", "ba", "", "zz"]
     df = spark.createDataFrame([(w, i + 1) for i, w in enumerate(words)], "word string, n long")
-    ranked = with_global_position(df, [F.col("word")], [byte_prefix(F.col("word"))]).collect()
+    ranked = with_global_position(df, [F.col("word")]).collect()
     order = sorted(words, key=lambda w: w.encode())
     assert {r.word: r.position for r in ranked} == {w: i + 1 for i, w in enumerate(order)}
-    running = with_running_totals(df, [F.col("word")], [byte_prefix(F.col("word"))], sums=["n"], maxes=[]).collect()
+    running = with_running_totals(df, [F.col("word")], sums=["n"], maxes=[]).collect()
     n_of = dict(zip(words, range(1, len(words) + 1)))
     acc, want = 0, {}
     for w in order:
@@ -22,6 +22,18 @@ def test_global_position_and_running_totals(spark):
     assert {r.word: r.n for r in running} == want
 
 
+def test_words_with_one_prefix_spread_over_tasks(spark):
+    df = spark.range(100_000).select(F.format_string("http%06d", F.pmod(F.col("id") * 7919, F.lit(100_000))).alias("word"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        ranked = with_global_position(df, [F.col("word")])
+        assert ranked.where(F.col("position") != F.substring("word", 5, 6).cast("int") + 1).count() == 0
+        assert ranked.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set(merging, "true")
+
+
 def test_positions_within_groups_with_many_copies(spark):
     rows = [("k1", "t1", "x")] * 2500 + [("k1", "t0", "y"), ("k1", "t2", "a"), (None, "t1", "z"), ("k2", None, "q")]
     rows += [("k1", "t1", "w")] * 3

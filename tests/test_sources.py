@@ -148,12 +148,3 @@ def test_city_buckets_range_partitioned_stay_sorted(spark, small_tables):
         total += len(keys)
         assert keys == sorted(keys, key=lambda k: (k[0].encode(), k[1].encode()))
     assert total == sessions.count()
-
-
-def test_spread_only_small_scans(spark):
-    small = spark.range(10).coalesce(1)
-    assert readers.spread_small_input(small) is small
-    assert readers.spread_small_input(small, min_bytes=0).rdd.getNumPartitions() == \
-        spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(spark.sparkContext.defaultParallelism + 3)
-    assert readers.spread_small_input(many) is many
