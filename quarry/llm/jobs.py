@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from quarry.llm.html_text import extract_main_text
 from quarry.llm.labelled import checksum_remainder
+from quarry.llm.license_notices import find_license_notices
 from quarry.llm.quality import score_quality
+from quarry.llm.sentencepiece_codec import encode_documents
+from quarry.llm.source_mix import mix_sources
 from quarry.llm.term_search import top_by_terms
 from quarry.llm.toxicity import score_toxicity
 from quarry.llm.vector_codes import nearest_vectors
@@ -48,3 +51,27 @@ def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 def embedding_top_terms(spark: SparkSession, tables: str) -> DataFrame:
     """The 5 highest whole-number inner products of every fiftieth embedding, by exhaustive search."""
     return top_by_terms(read_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    found = find_license_notices(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "license.n_words", F.col("license.n_phrases").alias("n_base"), "license.first_word",
+        "license.last_word", F.array_join("license.phrase_labels", ",").alias("base_labels"),
+        F.array_join("license.labels", ",").alias("labels"), "license.score")
+
+
+def document_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    mixed = mix_sources(read_table(spark, tables, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+                        "source", "copies")
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    encoded = encode_documents(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return encoded.select("doc_id", F.col("encoded.n_ids").alias("n_tokens"),
+                          F.sha2("encoded.ids", 256).alias("ids_sha256"),
+                          F.sha2("encoded.decoded", 256).alias("decoded_sha256"))
