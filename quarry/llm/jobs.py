@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from quarry.llm.html_text import extract_main_text
 from quarry.llm.labelled import checksum_remainder
 from quarry.llm.license_notices import find_license_notices
+from quarry.llm.near_duplicates import group_near_duplicates
+from quarry.llm.private_data import KINDS, count_of_kind, find_private_data, span_list
 from quarry.llm.quality import score_quality
 from quarry.llm.sentencepiece_codec import encode_documents
 from quarry.llm.source_mix import mix_sources
@@ -75,3 +77,16 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return encoded.select("doc_id", F.col("encoded.n_ids").alias("n_tokens"),
                           F.sha2("encoded.ids", 256).alias("ids_sha256"),
                           F.sha2("encoded.decoded", 256).alias("decoded_sha256"))
+
+
+def document_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the class of its exact and near copies."""
+    return group_near_duplicates(read_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def document_private_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data of every document: counts of the known forms, and all spans."""
+    found = find_private_data(read_table(spark, tables, "documents").select("doc_id", "text"))
+    counts = [count_of_kind(F.col("known"), kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("known")), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))

@@ -135,3 +135,16 @@ def mix_sources(documents: DataFrame, seed: int = 13, weights: tuple[int, ...] =
     copies = F.col("whole") + (F.col("place") - F.col("first") < F.col("extra")).cast("int")
     return (placed.join(groups, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
                   .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies")))
+
+
+def repeat_by_mix(documents: DataFrame, seed: int = 13, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """``documents`` with each row as often as the mix takes it: not at all up to three times.
+
+    Rows that repeat an id are mixed one by one but share their copies evenly, rounded up.
+    """
+    mixed = mix_sources(documents, seed, weights)
+    copies = (mixed.groupBy(F.col("doc_id").alias("_id"))
+                   .agg(F.ceil(F.sum("copies") / F.count(F.lit(1))).cast("int").alias("_copies")).where("_copies > 0"))
+    return (documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+                     .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+                     .select(*documents.columns))
