@@ -1,10 +1,10 @@
-"""Connected components of the bipartite user-vehicle graph by min-label propagation.
+"""Connected components by labels that are passed to neighbours and followed to their ends.
 
-Each vehicle starts labelled with its own vin; labels alternate user <- min over the user's
-vehicles, vehicle <- min over the vehicle's users, until no vehicle label changes. Every
-round is two equi-joins and two map-side-combined aggregations; the label table is
-checkpointed to the shared checkpoint folder each round, cutting lineage and surviving
-executor loss. Adaptive skew-join splitting handles a crawler linked to many vehicles.
+Every node starts with itself as label. In each round an edge offers the smaller label to its
+other end and to that end's own label, and then each node takes its label's label. So labels
+cross a chain in steps that double, and the search ends when a round changes nothing. The label
+table is checkpointed each round, which cuts lineage and survives lost executors. Adaptive
+skew-join splitting handles nodes with very many edges.
 """
 
 from __future__ import annotations
@@ -14,29 +14,45 @@ from pyspark.sql import functions as F
 
 from quarry.session import materialize
 
-MAX_ROUNDS = 200
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component``: each node of ``edges`` (columns ``a`` and ``b``) with the smallest node
+    that it is linked to over any number of edges. An edge from a node to itself adds the node.
+    Edges with a null end are left out."""
+    edges = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    links = materialize(edges.union(edges.select("b", "a")).distinct())
+    labels = materialize(links.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")))
+    links = links.where(F.col("a") != F.col("b"))
+    changed = True
+    while changed:
+        of_a = labels.select(F.col("node").alias("a"), F.col("component").alias("label_a"))
+        of_b = labels.select(F.col("node").alias("b"), F.col("component").alias("label_b"))
+        offers = (links.join(of_b, "b").groupBy("a").agg(F.min("label_b").alias("label_b")).join(of_a, "a")
+                       .where(F.col("label_b") < F.col("label_a"))
+                       .select(F.explode(F.array("a", "label_a")).alias("node"), F.col("label_b").alias("offer"))
+                       .groupBy("node").agg(F.min("offer").alias("offer")))
+        taken = materialize(labels.join(offers, "node", "left")
+                                  .select("node", F.least("component", "offer").alias("component"),
+                                          (F.col("offer") < F.col("component")).alias("changed")))
+        changed = not taken.where("changed").isEmpty()
+        if changed:
+            followed = taken.select(F.col("node").alias("component"), F.col("component").alias("next"))
+            labels = materialize(taken.join(followed, "component").select("node", F.col("next").alias("component")))
+    return labels
 
-def vin_user_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def vin_user_components(edges: DataFrame) -> DataFrame:
     """Per vin: ``component`` (smallest vin of its component, byte order) and the distinct
     vins and users in that component. ``edges`` has ``user_id`` and ``vin``."""
     edges = materialize(edges.select("user_id", "vin").filter(F.col("vin").isNotNull()).distinct())
-    vin_label = materialize(edges.select("vin").distinct().withColumn("label", F.col("vin")))
-    for _ in range(max_rounds):
-        user_label = (edges.join(vin_label, "vin")
-                           .groupBy("user_id").agg(F.min("label").alias("label")))
-        new_vin_label = materialize(edges.join(user_label, "user_id")
-                                       .groupBy("vin").agg(F.min("label").alias("label")))
-        changed = (new_vin_label.join(vin_label.withColumnRenamed("label", "_old"), "vin")
-                                .filter(F.col("label") != F.col("_old")).limit(1).count())
-        vin_label = new_vin_label
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    user_label = edges.join(vin_label, "vin").groupBy("user_id").agg(F.min("label").alias("component"))
-    vin_counts = vin_label.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("vins_in_component"))
-    user_counts = user_label.groupBy("component").agg(F.count(F.lit(1)).alias("users_in_component"))
-    return (vin_label.select("vin", F.col("label").alias("component"))
-                     .join(vin_counts, "component").join(user_counts, "component")
-                     .select("vin", "component", "vins_in_component", "users_in_component"))
+    # linking each vin of a user to the user's first one connects the same vins as the user does
+    first = edges.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("vin").alias("first_vin"))
+    linked = edges.join(first, "user_id", "left").select(F.col("vin").alias("a"),
+                                                         F.coalesce("first_vin", "vin").alias("b"))
+    vins = connected_components(linked).withColumnRenamed("node", "vin")
+    users = first.join(vins.withColumnRenamed("vin", "first_vin"), "first_vin")
+    vin_counts = vins.groupBy("component").agg(F.count(F.lit(1)).alias("vins_in_component"))
+    user_counts = users.groupBy("component").agg(F.count(F.lit(1)).alias("users_in_component"))
+    return (vins.join(vin_counts, "component").join(user_counts, "component", "left")
+                .select("vin", "component", "vins_in_component",
+                        F.coalesce("users_in_component", F.lit(0)).cast("long").alias("users_in_component")))

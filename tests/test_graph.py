@@ -44,3 +44,10 @@ def test_components_on_log(spark, small_tables):
     got = {r.vin: (r.component, r.vins_in_component, r.users_in_component)
            for r in vin_user_components(events).collect()}
     assert got == brute_force(edges)
+
+
+def test_long_chains_form_one_component(spark):
+    chain = [(f"u{i}", f"v{(i * 211) % 500:03d}") for i in range(500)]
+    chain += [(f"u{i}", f"v{((i + 1) * 211) % 500:03d}") for i in range(499)]
+    got = vin_user_components(spark.createDataFrame(chain, "user_id string, vin string")).collect()
+    assert {tuple(r)[1:] for r in got} == {("v000", 500, 500)} and len(got) == 500
