@@ -33,8 +33,10 @@ SIMILARITY = 0.8
 PICKS, PICKED = 32, 6
 # Short texts also get picks of two shingles, as one edit changes a large part of them.
 SHORT_SHINGLES, SHORT_PICKS, SHORT_PICKED = 24, 12, 2
-# Leaders of one pick in one round, at most.
-LEADERS = 8
+# Leaders of one pick in one round after the first.
+LEADERS = 4
+# Hashes of candidate texts up to which they are sent to all tasks; more are joined by a shuffle.
+BROADCAST_TEXTS = 500_000
 
 
 def labelled_shingles(text: bytes | None) -> np.ndarray:
@@ -119,25 +121,26 @@ def _similarities(texts: pd.Series, leaders: pd.Series) -> pd.Series:
 
 
 def _leader_pairs(members: DataFrame, attempt: int) -> DataFrame:
-    """Pairs of texts to align: every text of a pick with a few of the pick's texts.
+    """Pairs of texts of different classes to align: each text of a pick with the pick's leaders.
 
-    The texts of a pick fall into ``LEADERS`` parts by a hash that differs between rounds, and
-    the first of each part leads. Leaders are found by a combining aggregate, so a pick that very
-    many texts share is never gathered.
+    Texts come in an order that differs between attempts but is the same for all picks, so a
+    group that shares many picks has few different leaders. The first attempt takes the first
+    text of each pick; later ones take the first text of each of ``LEADERS`` parts. Leaders are
+    found by a combining aggregate, so a pick that very many texts share is never gathered.
     """
-    draw = F.xxhash64(F.lit(attempt), "pick", "node")
-    parts = members.withColumn("part", F.pmod(draw, F.lit(LEADERS)))
-    leaders = parts.groupBy("pick", "part").agg(F.min(F.struct(F.shiftright(draw, 4).alias("draw"), F.col("node"),
-                                                               F.col("shingles"), F.col("class"))).alias("leader"))
+    draw = F.xxhash64(F.lit(attempt), "node")
+    part = F.pmod(draw, F.lit(LEADERS if attempt else 1))
+    leaders = (members.groupBy("pick", part.alias("part"))
+                      .agg(F.min(F.struct(F.shiftright(draw, 4).alias("draw"), "node", "shingles", "class")).alias("leader")))
     near = ((F.least("shingles", "leader.shingles") >= SIMILARITY * F.greatest("shingles", "leader.shingles"))
             & (F.col("class") != F.col("leader.class")))
     return (members.join(leaders.select("pick", "leader"), "pick").where(near)
-                   .select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b"))
-                   .distinct())
+                   .select(F.col("node").alias("a"), F.col("leader.node").alias("b"), F.col("class").alias("class_a"),
+                           F.col("leader.class").alias("class_b")).distinct())
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
-    """``node, class``: the hash of each text that has near duplicates, and that of its class.
+    """``node, class``: the hash of each text that may have near duplicates, and that of its class.
 
     ``node`` is ``xxhash64`` of the whole text. Texts that are not listed are alone in their class.
     """
@@ -147,27 +150,23 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
                        .select("node", "shingles", F.explode("picks").alias("pick")))
     shared = members.groupBy("pick").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("pick")
     members = materialize(members.join(shared, "pick"))
-    candidates = members.select("node").distinct()
-    texts = materialize(texts.join(candidates, "node").groupBy("node").agg(F.first("text").alias("text")))
-    links = None
-    classes = materialize(candidates.withColumn("class", F.col("node")))
-    tested, attempt = None, 0
+    candidates = materialize(members.select("node").distinct())
+    few = candidates.count() <= BROADCAST_TEXTS
+    texts = materialize(texts.join(F.broadcast(candidates) if few else candidates, "node")
+                             .groupBy("node").agg(F.first("text").alias("text")))
+    first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+    classes, attempt = candidates.withColumn("class", F.col("node")), 0
     while True:
         pairs = _leader_pairs(members.join(classes, "node"), attempt)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-        second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-        aligned = materialize(pairs.join(first, "a").join(second, "b")
-                                   .select("a", "b", _similarities("text_a", "text_b").alias("similarity")))
-        found = aligned.where(F.col("similarity") > 0).select("a", "b")
-        if found.isEmpty():
+        links = materialize(pairs.join(first, "a").join(second, "b")
+                                 .where(_similarities("text_a", "text_b") > 0)
+                                 .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
+        if attempt and links.isEmpty():
             return classes
-        links = found if links is None else links.union(found)
-        tested = aligned.select("a", "b") if tested is None else tested.union(aligned.select("a", "b"))
-        linked = connected_components(links).select("node", F.col("component").alias("linked"))
-        classes = materialize(candidates.join(linked, "node", "left")
-                                        .select("node", F.coalesce("linked", "node").alias("class")))
+        merged = connected_components(links).select(F.col("node").alias("class"), "component")
+        classes = materialize(classes.join(merged, "class", "left")
+                                     .select("node", F.coalesce("component", "class").alias("class")))
         attempt += 1
 
 
