@@ -13,6 +13,7 @@ new leaders, until a round finds no new link.
 
 from __future__ import annotations
 
+import string
 from bisect import bisect_left
 
 import numpy as np
@@ -21,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from quarry.llm.words import mixed, shingles, word_hashes, words
+from quarry.llm.words import mixed, shingles, word_hashes
 from quarry.operators.graph import connected_components
 from quarry.session import materialize
 
 SHINGLE_WORDS = 5
+PUNCTUATION = string.punctuation.encode()
 SIMILARITY = 0.8
 
 # Picks for every text: how many, and of how many shingles each. Two texts of similarity 0.8
@@ -39,9 +41,14 @@ LEADERS = 4
 BROADCAST_TEXTS = 500_000
 
 
-def labelled_shingles(text: bytes | None) -> np.ndarray:
-    """Shingles of a text in order; repeats of a shingle differ by their occurrence number."""
-    found = shingles(word_hashes(words(text)), SHINGLE_WORDS)
+def labelled_shingles(text: bytes) -> np.ndarray:
+    """Shingles of a text in order; repeats of a shingle differ by their occurrence number.
+
+    Words stand between white space. Case and the punctuation around a word do not count, but a
+    mark that stands alone is a word.
+    """
+    text_words = [word.strip(PUNCTUATION) or word for word in text.lower().split()]
+    found = shingles(word_hashes(text_words), SHINGLE_WORDS)
     order = np.argsort(found, kind="stable")
     ordered = found[order]
     place = np.arange(len(found))
@@ -174,8 +181,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, class_id, copies``: each document with the smallest id of its class and the class's size.
 
     Exact copies and texts whose aligned runs of five words reach a similarity of 0.8 share a
-    class, as do texts linked by others. Case and punctuation do not count. A null text counts
-    as empty; texts without words are only alike if they are equal. ``class_id`` is null if all
+    class, as do texts linked by others. A null text counts as empty; texts without words are
+    only alike if they are equal. ``class_id`` is null if all
     ids of a class are null.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
