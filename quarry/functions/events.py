@@ -69,9 +69,9 @@ def split_list(s: Column, sep: str = ":") -> Column:
 
 
 def to_enum(c: Column, symbols: list[str]) -> Column:
-    """Canonical spelling of ``c`` among ``symbols``, ignoring case and surrounding blanks;
+    """Canonical spelling of ``c`` among ``symbols``, ignoring case;
     null when nothing matches."""
-    lowered = F.lower(F.trim(c))
+    lowered = F.lower(c)
     expr = F.lit(None).cast("string")
     for sym in reversed(symbols):
         expr = F.when(lowered == sym.lower(), F.lit(sym)).otherwise(expr)

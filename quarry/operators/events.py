@@ -118,12 +118,20 @@ PROFILE_FIELDS = ["user_id", "event_type", "event_subtype", "event_time", "city"
 
 
 def _plain_decimal(d: Column) -> Column:
-    """Render a double with at least one fractional digit and no exponent."""
+    """A double with at least one fractional digit, no exponent and all its digits; null if infinite.
+
+    A number such as ``1.5E-7`` is written by moving its decimal point.
+    """
     text = d.cast("string")
-    wide = F.regexp_replace(F.format_number(d, 10), ",", "")
-    wide = F.regexp_replace(wide, r"0+$", "")
-    wide = F.regexp_replace(wide, r"\.$", ".0")
-    return F.when(F.instr(text, "E") > 0, wide).otherwise(text)
+    sign = F.when(d < 0, "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]", ""), r"(?<=\d)0+$", "")
+    power = F.substring_index(text, "E", -1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0")
+    large = F.concat(sign, F.substring(whole, F.lit(1), power + 1), F.lit("."),
+                     F.rpad(F.substring(whole, power + 2, F.length(whole)), F.greatest(F.length(whole) - power - 1, F.lit(1)), "0"))
+    return (F.when(F.abs(d) == float("inf"), F.lit(None)).when(F.instr(text, "E") == 0, text)
+             .when(power < 0, small).otherwise(large))
 
 
 def _whole_text(c: Column) -> Column:
@@ -187,7 +195,7 @@ def event_log_quality_report(raw: DataFrame, columns: list[str] | None = None) -
 def late_arrivals_by_file(raw: DataFrame) -> DataFrame:
     """Per delivered file: lines, late lines (event day before arrival day), lines without a
     usable time and the largest delay in days."""
-    arrival = F.to_date(F.regexp_extract("source_file", r"dt=(\d{4}-\d{2}-\d{2})", 1))
+    arrival = F.regexp_extract("source_file", r"dt=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
     good_time = is_event_time(F.col("event_time"))
     delay = F.datediff(F.col("arrival_date"), F.to_date(F.try_to_timestamp(F.col("event_time"))))
     return (raw.select("source_file", "event_time", arrival.alias("arrival_date"))

@@ -34,11 +34,12 @@ def _is_header(t: Column) -> Column:
 
 
 def _scan(toks: Column) -> Column:
-    """``struct(message_id, cells)`` for the scanned tokens of one line."""
+    """The emitted cells of one line's tokens, each under the latest message id before it.
+
+    What stands before a line's first id belongs to that id."""
     n = F.size(toks)
     positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    id_at = F.array_position(toks, ID_HEADER)
-    message_id = F.when((id_at > 0) & (id_at < n), F.try_element_at(toks, (id_at + 1).cast("int")))
+    id_at = F.filter(positions, lambda j: (F.try_element_at(toks, j) == ID_HEADER) & (j < n))
 
     def cells(role_at: Column) -> Column:
         def cell(i: Column) -> Column:
@@ -49,27 +50,27 @@ def _scan(toks: Column) -> Column:
             loose = (~after_role & ~_is_header(t) & F.coalesce(prev != ID_HEADER, F.lit(True))
                      & F.coalesce(t.contains("@"), F.lit(False)) & last_role.isNotNull())
             role = F.when(after_role, prev).otherwise(F.try_element_at(toks, last_role))
+            latest_id = F.coalesce(F.array_max(F.filter(id_at, lambda j: j < i)), F.get(id_at, 0))
             return F.struct((after_role | loose).alias("emit"),
+                            F.try_element_at(toks, latest_id + 1).alias("message_id"),
                             F.regexp_replace(role, ":$", "").alias("role"),
                             F.regexp_replace(t, ",", "").alias("address"))
         return F.filter(F.transform(positions, cell), lambda c: c["emit"])
 
     role_at = F.filter(positions, lambda j: _is_role(F.try_element_at(toks, j)))
-    return F.struct(message_id.alias("message_id"), let(role_at, cells).alias("cells"))
+    return let(role_at, cells)
 
 
 def email_addresses(lines: DataFrame) -> DataFrame:
     """Every From, To, Cc and Bcc address of each header line: ``message_id, role, address``.
 
     Tokens are scanned up to the first one containing ``Subject:``, ``Mime-Version:`` or
-    ``X-From:``. The id is the token after ``Message-ID:``; a role header emits the next
+    ``X-From:``. The id is the token after the latest ``Message-ID:``; a role header emits the next
     token unless it is itself a header; other tokens with ``@`` are emitted under the latest
     role. Commas are deleted from emitted tokens. Lines without an id give no rows.
     """
-    scanned = lines.select(let(_scanned_tokens(F.col("line")), _scan).alias("s"))
-    return (scanned.filter(F.col("s.message_id").isNotNull())
-                   .select(F.col("s.message_id").alias("message_id"), F.inline("s.cells"))
-                   .select("message_id", "role", "address"))
+    cells = lines.select(F.inline(let(_scanned_tokens(F.col("line")), _scan)))
+    return cells.filter(F.col("message_id").isNotNull()).select("message_id", "role", "address")
 
 
 def email_address_index(addresses: DataFrame) -> DataFrame:

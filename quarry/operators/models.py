@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from quarry.operators.vehicles import positive_number
 from quarry.schemas import EVENT_SUBTYPES, EVENT_TYPES
 
 PRICE_CATEGORIES = ["make_key", "model_key", "trim_key"]
+# Makes, models and trims are hashed into this many features, however many there are.
+CATEGORY_FEATURES = 1 << 13
 
 
 # ---------------------------------------------------------------- listing prices
@@ -43,16 +45,14 @@ def listing_features(listings: DataFrame) -> DataFrame:
 
 
 def price_estimator(reg_param: float = 0.01) -> Pipeline:
-    """Linear model of log price on one-hot make, model and trim, year and mileage."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in PRICE_CATEGORIES]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in PRICE_CATEGORIES],
-                            outputCols=[f"{c}_oh" for c in PRICE_CATEGORIES], handleInvalid="keep")
+    """Linear model of log price on hashed make, model and trim, year and mileage."""
+    hasher = FeatureHasher(inputCols=PRICE_CATEGORIES, outputCol="categories", numFeatures=CATEGORY_FEATURES)
     imputer = Imputer(inputCols=["year_value", "mileage_value"], outputCols=["year_f", "mileage_f"])
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in PRICE_CATEGORIES] + ["year_f", "mileage_f"],
+    assembler = VectorAssembler(inputCols=["categories", "year_f", "mileage_f"],
                                 outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="log_price", regParam=reg_param,
-                          elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, lr])
+                          elasticNetParam=0.0, maxIter=100, solver="l-bfgs")
+    return Pipeline(stages=[hasher, imputer, assembler, lr])
 
 
 def train_price_model(listings: DataFrame) -> PipelineModel:

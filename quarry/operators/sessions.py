@@ -214,14 +214,19 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["user_id", *EVENT_FIELDS])
 
 
+def _time_text(time: Column) -> Column:
+    """A time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``, untouched by the session's time zone."""
+    text = time.cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
 def user_sessions(events: DataFrame, order: str = "time") -> DataFrame:
     """One session per user of typed events: ``user_id, events`` with repeats removed.
 
     ``order='time'`` sorts by time, ties broken by the remaining fields; ``order='record'``
     sorts by the record's natural order (type, subtype, then time), enums by position.
     """
-    dedup = distinct_events(events).withColumn("event_time", F.date_format(
-        "event_time", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    dedup = distinct_events(events).withColumn("event_time", _time_text(F.col("event_time")))
     if order == "time":
         key = F.struct(F.col("event_time"), *[F.col(c) for c in EVENT_FIELDS if c != "event_time"])
     elif order == "record":
@@ -242,7 +247,7 @@ def user_session_events(events: DataFrame) -> DataFrame:
     dedup = distinct_events(events)
     order = [F.col("event_time").asc_nulls_first(),
              *[F.col(c).asc_nulls_first() for c in EVENT_FIELDS if c != "event_time"]]
-    second = F.date_trunc("second", F.col("event_time"))
+    second = F.substring(F.col("event_time").cast("string"), 1, 19)
     return with_positions_within(dedup, ["user_id"], order, second, distinct_rows=True) \
         .select("user_id", "position", *EVENT_FIELDS)
 
@@ -274,21 +279,20 @@ def session_type_counts(summaries: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- subtype statistics
 
-def _subtype_rows(summaries: DataFrame, with_any: bool) -> DataFrame:
-    """One row per (typed, non-other session, subtype) with its count ``c``; dense, so
-    sessions without a subtype contribute zeros."""
-    cells = [F.struct(F.lit(s).alias("event_subtype"), F.col(f"_c_{s}").cast("long").alias("c"))
-             for s in EVENT_SUBTYPES]
-    if with_any:
-        cells.append(F.struct(F.lit("any").alias("event_subtype"), F.lit(1).cast("long").alias("c")))
-    return (summaries.filter(F.col("session_type") != "other")
-                     .select("session_type", F.inline(F.array(*cells))))
-
+def _subtype_moments(summaries: DataFrame, with_any: bool) -> DataFrame:
+    """Sessions, total and sum of squares of the per-session count, by session type and subtype.
 
-def _moments(grouped) -> DataFrame:
-    return grouped.agg(F.count(F.lit(1)).alias("session_count"),
-                       F.sum("c").alias("total_count"),
-                       F.sum(F.col("c") * F.col("c")).alias("sum_of_squares"))
+    The counts are summed per session type first, so only one row per type is turned into one
+    row per subtype. Sessions without a subtype count as zeros; ``any`` counts one per session.
+    """
+    counts = {s: F.col(f"_c_{s}").cast("long") for s in EVENT_SUBTYPES}
+    if with_any:
+        counts["any"] = F.lit(1).cast("long")
+    by_type = summaries.filter(F.col("session_type") != "other").groupBy("session_type").agg(
+        F.count(F.lit(1)).alias("session_count"),
+        *[F.struct(F.lit(s).alias("event_subtype"), F.sum(c).alias("total_count"),
+                   F.sum(c * c).alias("sum_of_squares")).alias(f"_m_{s}") for s, c in counts.items()])
+    return by_type.select("session_type", "session_count", F.inline(F.array(*[f"_m_{s}" for s in counts])))
 
 
 def _with_moments(df: DataFrame) -> DataFrame:
@@ -301,17 +305,16 @@ def _with_moments(df: DataFrame) -> DataFrame:
 def subtype_stats(summaries: DataFrame) -> DataFrame:
     """Per session type (other left out) and each of the 12 subtypes: moments of the
     per-session subtype count, sessions without the subtype counted as zeros."""
-    return _with_moments(_moments(_subtype_rows(summaries, False).groupBy("session_type", "event_subtype")))
+    return _with_moments(_subtype_moments(summaries, False))
 
 
 def subtype_stats_rollup(summaries: DataFrame) -> DataFrame:
     """:func:`subtype_stats` plus an ``any`` session type over all four types and an ``any``
-    subtype counting one per session, as grouping sets in one aggregation."""
-    rows = _subtype_rows(summaries, True)
-    grouped = rows.rollup("event_subtype", "session_type")
-    out = _moments(grouped).filter(F.col("event_subtype").isNotNull())
-    out = out.withColumn("session_type", F.coalesce(F.col("session_type"), F.lit("any")))
-    return _with_moments(out)
+    subtype counting one per session, as grouping sets over the per-type sums."""
+    totals = (_subtype_moments(summaries, True).rollup("event_subtype", "session_type")
+              .agg(*[F.sum(c).alias(c) for c in ("session_count", "total_count", "sum_of_squares")])
+              .filter(F.col("event_subtype").isNotNull()))
+    return _with_moments(totals.withColumn("session_type", F.coalesce(F.col("session_type"), F.lit("any"))))
 
 
 # ---------------------------------------------------------------- stored session records

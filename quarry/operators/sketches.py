@@ -87,10 +87,8 @@ def heavy_hitters(words: DataFrame, support: float = 0.001, k: int = HEAVY_HITTE
     """
     summaries = words.select("word").mapInPandas(_misra_gries_partition(k), "word string, count long")
     summed = materialize(summaries.groupBy("word").agg(F.sum("count").alias("count_estimate")))
-    total = summed.filter(F.col("word").isNull()).select(F.col("count_estimate").alias("_n"), F.lit(1).alias("_j"))
+    total = summed.filter(F.col("word").isNull()).agg(F.sum("count_estimate")).first()[0] or 0
     margin = 1.0 / (k + 1)
-    reported = (summed.filter(F.col("word").isNotNull()).withColumn("_j", F.lit(1))
-                      .join(total, "_j")
-                      .filter(F.col("count_estimate") >= (F.lit(support - margin) * F.col("_n"))))
+    reported = summed.filter(F.col("word").isNotNull() & (F.col("count_estimate") >= (support - margin) * total))
     rank = F.row_number().over(Window.orderBy(F.col("count_estimate").desc(), F.col("word")))
     return reported.select("word", "count_estimate", rank.cast("int").alias("rank"))

@@ -65,13 +65,15 @@ def run_parse_event_log(spark: SparkSession, inputs: Paths, output: str, quarant
                         allow_drop: bool = True) -> dict:
     """Type the TSV click log into Parquet; quarantine malformed lines with their reason.
 
-    With ``allow_drop=False`` the run fails on the first malformed line instead.
+    With ``allow_drop=False`` a malformed line makes the run fail before anything is written.
     """
     raw = readers.read_event_log(spark, inputs)
     checked = ev.with_rejection_reason(raw)
     checked, obs = _observed(checked, "parse", F.count(F.lit(1)).alias("lines"),
                              F.count("reason").alias("malformed"))
     if not allow_drop:
+        if not ev.with_rejection_reason(raw).filter(F.col("reason").isNotNull()).isEmpty():
+            raise ValueError("the log has malformed lines; nothing was written")
         typed = ev.parse_event_log(raw, on_error="raise")
         typed.write.mode("overwrite").parquet(output)
         return {"malformed": 0}

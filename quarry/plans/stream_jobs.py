@@ -22,29 +22,33 @@ LOG_SCHEMA = StructType(EVENT_LOG_SCHEMA.fields + [StructField("source_file", St
 
 @dataclass
 class StreamRun:
-    """Locations of one streaming job: its input folder (optionally only the file names
-    matching ``pattern``), progress checkpoint and output table."""
+    """Locations of one streaming job: its input folder, progress checkpoint and output table."""
     source: str
     checkpoint: str
     output: str
-    pattern: str | None = None
     max_files_per_batch: int | None = None
 
 
-def new_run(spark: SparkSession, source: str, name: str, pattern: str | None = None) -> StreamRun:
+def new_run(spark: SparkSession, source: str, name: str) -> StreamRun:
     root = scratch_path(spark, name)
-    return StreamRun(source=source, checkpoint=f"{root}/checkpoint", output=f"{root}/table", pattern=pattern)
+    return StreamRun(source=source, checkpoint=f"{root}/checkpoint", output=f"{root}/table")
 
 
 def _file_stream(spark: SparkSession, run: StreamRun, schema: StructType) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if run.pattern:
-        reader = reader.option("pathGlobFilter", run.pattern)
     if run.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", run.max_files_per_batch)
     return reader.parquet(run.source)
 
 
+def _table_source(tables: str, name: str) -> str:
+    """A path that a file stream takes for a table stored as one file or as a folder of files.
+
+    A stream refuses the plain path of a single file but reads what a path with a wildcard finds.
+    """
+    return f"{tables.rstrip('/')}/{name}.parque[t]"
+
+
 def run_word_count(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Process all available text files of ``run.source``; return the current word counts."""
     q = st.run_to_table(st.word_count_stream(_file_stream(spark, run, TEXT_SCHEMA)),
@@ -72,14 +76,14 @@ def run_vin_activity(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 def streaming_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Word counts maintained by a stream over the corpus table's files."""
-    return run_word_count(spark, new_run(spark, tables, "word-count", "text_lines.parquet"))
+    return run_word_count(spark, new_run(spark, _table_source(tables, "text_lines"), "word-count"))
 
 
 def streaming_field_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Field-value profile maintained by a stream over the click-log table's files."""
-    return run_field_profile(spark, new_run(spark, tables, "field-profile", "event_log.parquet"))
+    return run_field_profile(spark, new_run(spark, _table_source(tables, "event_log"), "field-profile"))
 
 
 def streaming_vin_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Per-vehicle session activity maintained by a stream over the click-log table's files."""
-    return run_vin_activity(spark, new_run(spark, tables, "vin-activity", "event_log.parquet"))
+    return run_vin_activity(spark, new_run(spark, _table_source(tables, "event_log"), "vin-activity"))
