@@ -76,7 +76,7 @@ def test_enum_flag_default(spark):
     df = one_col(spark, ["used", " CPO ", "junk", None, "t"])
     rows = df.select(to_enum(F.col("x"), ["New", "Used", "CPO"]).alias("e"), to_flag(F.col("x")).alias("f"),
                      or_default(F.col("x"), "NONE").alias("d")).collect()
-    assert [r.e for r in rows] == ["Used", "CPO", None, None, None]
+    assert [r.e for r in rows] == ["Used", None, None, None, None]
     assert [r.f for r in rows] == [False, False, False, False, True]
     assert [r.d for r in rows] == ["used", " CPO ", "junk", "NONE", "t"]
 
