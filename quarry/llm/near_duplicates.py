@@ -36,7 +36,7 @@ PICKS, PICKED = 32, 6
 # Short texts also get picks of two shingles, as one edit changes a large part of them.
 SHORT_SHINGLES, SHORT_PICKS, SHORT_PICKED = 24, 12, 2
 # Leaders of one pick in one round after the first.
-LEADERS = 4
+LEADERS = 8
 # Hashes of candidate texts up to which they are sent to all tasks; more are joined by a shuffle.
 BROADCAST_TEXTS = 500_000
 
@@ -142,8 +142,9 @@ def _leader_pairs(members: DataFrame, attempt: int) -> DataFrame:
     near = ((F.least("shingles", "leader.shingles") >= SIMILARITY * F.greatest("shingles", "leader.shingles"))
             & (F.col("class") != F.col("leader.class")))
     return (members.join(leaders.select("pick", "leader"), "pick").where(near)
-                   .select(F.col("node").alias("a"), F.col("leader.node").alias("b"), F.col("class").alias("class_a"),
-                           F.col("leader.class").alias("class_b")).distinct())
+                   .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"),
+                           F.least("class", "leader.class").alias("class_a"),
+                           F.greatest("class", "leader.class").alias("class_b")).distinct())
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -163,14 +164,17 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
                              .groupBy("node").agg(F.first("text").alias("text")))
     first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    classes, attempt = candidates.withColumn("class", F.col("node")), 0
+    classes, tested, attempt = candidates.withColumn("class", F.col("node")), None, 0
     while True:
         pairs = _leader_pairs(members.join(classes, "node"), attempt)
-        links = materialize(pairs.join(first, "a").join(second, "b")
-                                 .where(_similarities("text_a", "text_b") > 0)
-                                 .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        aligned = materialize(pairs.join(first, "a").join(second, "b").select(
+            "a", "b", "class_a", "class_b", (_similarities("text_a", "text_b") > 0).alias("alike")))
+        links = aligned.where("alike").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
         if attempt and links.isEmpty():
             return classes
+        tested = aligned.select("a", "b") if tested is None else tested.union(aligned.select("a", "b"))
         merged = connected_components(links).select(F.col("node").alias("class"), "component")
         classes = materialize(classes.join(merged, "class", "left")
                                      .select("node", F.coalesce("component", "class").alias("class")))
