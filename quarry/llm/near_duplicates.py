@@ -164,23 +164,35 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
                              .groupBy("node").agg(F.first("text").alias("text")))
     first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    classes, tested, attempt = candidates.withColumn("class", F.col("node")), None, 0
+    classes = candidates.withColumn("class", F.col("node"))
+    first_classes, tested, links, attempt = None, None, None, 0
     while True:
         pairs = _leader_pairs(members.join(classes, "node"), attempt)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         aligned = materialize(pairs.join(first, "a").join(second, "b").select(
             "a", "b", "class_a", "class_b", (_similarities("text_a", "text_b") > 0).alias("alike")))
-        links = aligned.where("alike").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
-        if attempt and links.isEmpty():
-            return classes
         tested = aligned.select("a", "b") if tested is None else tested.union(aligned.select("a", "b"))
-        merged = connected_components(links).select(F.col("node").alias("class"), "component")
-        classes = materialize(classes.join(merged, "class", "left")
-                                     .select("node", F.coalesce("component", "class").alias("class")))
+        found = aligned.where("alike").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
+        if attempt == 0:
+            first_classes = classes = _merged(classes, found)
+        elif found.isEmpty():
+            return classes if links is None else _merged(first_classes, links)
+        else:
+            # later rounds find few links: one step is enough to go on, and all are followed at the end
+            links = found if links is None else links.union(found)
+            smaller = found.groupBy(F.col("b").alias("class")).agg(F.min("a").alias("smaller"))
+            classes = materialize(classes.join(smaller, "class", "left")
+                                         .select("node", F.coalesce("smaller", "class").alias("class")))
         attempt += 1
 
 
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` with linked ones made one."""
+    merged = connected_components(links).select(F.col("node").alias("class"), "component")
+    return materialize(classes.join(merged, "class", "left").select("node", F.coalesce("component", "class").alias("class")))
+
+
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, class_id, copies``: each document with the smallest id of its class and the class's size.
 
