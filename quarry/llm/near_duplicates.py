@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from quarry.llm.words import mixed, shingles, word_hashes
 from quarry.operators.graph import connected_components
@@ -84,14 +84,14 @@ def picks(text_shingles: np.ndarray) -> np.ndarray:
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles aligned in order as a share of all shingles of two texts; 0 if below ``least``.
 
-    Shingles are unique within a text, so the longest alignment is the longest rising sequence
+    Repeats within a text count once, at their first place, so the longest alignment is the longest rising sequence
     of their places in the other text. At a similarity of ``least`` no aligned pair of places
     lies further apart than the number of shingles left over, which gives the band.
     """
     if not len(a) or not len(b) or min(len(a), len(b)) < least * max(len(a), len(b)):
         return 0.0
     band = (len(a) + len(b)) * (1 - least) / (1 + least)
-    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    _, in_a, in_b = np.intersect1d(a, b, return_indices=True)
     close = np.abs(in_a - in_b) <= band
     places = in_b[close][np.argsort(in_a[close])]
     if len(places) < least / (1 + least) * (len(a) + len(b)) - 1e-9:
@@ -117,14 +117,15 @@ def _sketches(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"shingles": [len(f) for f in found], "picks": [picks(f) for f in found]})
 
 
+@F.pandas_udf(BinaryType())
+def _packed_shingles(texts: pd.Series) -> pd.Series:
+    """The shingles of each text as 32-bit values, to be split and hashed once for all alignments."""
+    return pd.Series([(labelled_shingles(text) >> np.uint64(32)).astype("<u4").tobytes() for text in texts], dtype=object)
+
+
 @F.pandas_udf(DoubleType())
-def _similarities(texts: pd.Series, leaders: pd.Series) -> pd.Series:
-    out, last, leader = [], None, np.zeros(0, np.uint64)
-    for text, other in zip(texts, leaders):
-        if other != last:
-            last, leader = other, labelled_shingles(other)
-        out.append(aligned_similarity(labelled_shingles(text), leader))
-    return pd.Series(out, dtype=float)
+def _similarities(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([aligned_similarity(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) for x, y in zip(a, b)], dtype=float)
 
 
 def _leader_pairs(members: DataFrame, attempt: int) -> DataFrame:
@@ -161,9 +162,10 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     candidates = materialize(members.select("node").distinct())
     few = candidates.count() <= BROADCAST_TEXTS
     texts = materialize(texts.join(F.broadcast(candidates) if few else candidates, "node")
-                             .groupBy("node").agg(F.first("text").alias("text")))
-    first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+                             .groupBy("node").agg(F.first("text").alias("text"))
+                             .select("node", _packed_shingles("text").alias("packed")))
+    first = texts.select(F.col("node").alias("a"), F.col("packed").alias("packed_a"))
+    second = texts.select(F.col("node").alias("b"), F.col("packed").alias("packed_b"))
     classes = candidates.withColumn("class", F.col("node"))
     first_classes, tested, links, attempt = None, None, None, 0
     while True:
@@ -171,7 +173,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         aligned = materialize(pairs.join(first, "a").join(second, "b").select(
-            "a", "b", "class_a", "class_b", (_similarities("text_a", "text_b") > 0).alias("alike")))
+            "a", "b", "class_a", "class_b", (_similarities("packed_a", "packed_b") > 0).alias("alike")))
         tested = aligned.select("a", "b") if tested is None else tested.union(aligned.select("a", "b"))
         found = aligned.where("alike").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
         if attempt == 0:
