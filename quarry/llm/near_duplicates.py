@@ -18,7 +18,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
@@ -128,6 +128,11 @@ def _similarities(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([aligned_similarity(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) for x, y in zip(a, b)], dtype=float)
 
 
+def _draw(attempt: int, node: str) -> Column:
+    """The place of a text in an attempt's order."""
+    return F.xxhash64(F.lit(attempt), node)
+
+
 def _leader_pairs(members: DataFrame, attempt: int) -> DataFrame:
     """Pairs of texts of different classes to align: each text of a pick with the pick's leaders.
 
@@ -136,16 +141,16 @@ def _leader_pairs(members: DataFrame, attempt: int) -> DataFrame:
     text of each pick; later ones take the first text of each of ``LEADERS`` parts. Leaders are
     found by a combining aggregate, so a pick that very many texts share is never gathered.
     """
-    draw = F.xxhash64(F.lit(attempt), "node")
+    draw = _draw(attempt, "node")
     part = F.pmod(draw, F.lit(LEADERS if attempt else 1))
     leaders = (members.groupBy("pick", part.alias("part"))
                       .agg(F.min(F.struct(F.shiftright(draw, 4).alias("draw"), "node", "shingles", "class")).alias("leader")))
     near = ((F.least("shingles", "leader.shingles") >= SIMILARITY * F.greatest("shingles", "leader.shingles"))
             & (F.col("class") != F.col("leader.class")))
     return (members.join(leaders.select("pick", "leader"), "pick").where(near)
-                   .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"),
-                           F.least("class", "leader.class").alias("class_a"),
-                           F.greatest("class", "leader.class").alias("class_b")).distinct())
+                   .groupBy(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
+                   .agg(F.min(F.least("class", "leader.class")).alias("class_a"),
+                        F.min(F.greatest("class", "leader.class")).alias("class_b")))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -167,7 +172,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     first = texts.select(F.col("node").alias("a"), F.col("packed").alias("packed_a"))
     second = texts.select(F.col("node").alias("b"), F.col("packed").alias("packed_b"))
     classes = candidates.withColumn("class", F.col("node"))
-    first_classes, tested, links, attempt = None, None, None, 0
+    tested, links, attempt = None, None, 0
     while True:
         pairs = _leader_pairs(members.join(classes, "node"), attempt)
         if tested is not None:
@@ -175,24 +180,28 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         aligned = materialize(pairs.join(first, "a").join(second, "b").select(
             "a", "b", "class_a", "class_b", (_similarities("packed_a", "packed_b") > 0).alias("alike")))
         tested = aligned.select("a", "b") if tested is None else tested.union(aligned.select("a", "b"))
-        found = aligned.where("alike").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
-        if attempt == 0:
-            first_classes = classes = _merged(classes, found)
-        elif found.isEmpty():
-            return classes if links is None else _merged(first_classes, links)
-        else:
-            # later rounds find few links: one step is enough to go on, and all are followed at the end
-            links = found if links is None else links.union(found)
-            smaller = found.groupBy(F.col("b").alias("class")).agg(F.min("a").alias("smaller"))
-            classes = materialize(classes.join(smaller, "class", "left")
-                                         .select("node", F.coalesce("smaller", "class").alias("class")))
+        found = aligned.where("alike").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        classes = materialize(_one_step(classes, found))
         attempt += 1
+    if links is None:
+        return classes
+    # one step a round was enough to go on; here all links are followed to their ends
+    merged = connected_components(links).withColumnRenamed("component", "class")
+    return candidates.join(merged, "node", "left").select("node", F.coalesce("class", "node").alias("class"))
 
 
-def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``classes`` with linked ones made one."""
-    merged = connected_components(links).select(F.col("node").alias("class"), "component")
-    return materialize(classes.join(merged, "class", "left").select("node", F.coalesce("component", "class").alias("class")))
+def _one_step(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` with each one replaced by the linked one that leads it in the first attempt's order.
+
+    Texts linked to one leader so get its class at once.
+    """
+    a, b = (F.struct(_draw(0, name).alias("draw"), F.col(name).alias("class")) for name in "ab")
+    leaders = (links.select(F.greatest(a, b)["class"].alias("class"), F.least(a, b).alias("leader"))
+                    .groupBy("class").agg(F.min("leader")["class"].alias("leader")))
+    return classes.join(leaders, "class", "left").select("node", F.coalesce("leader", "class").alias("class"))
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
