@@ -7,8 +7,9 @@ with a common pick are candidates; an alignment within a narrow band then decide
 the connected components of the aligned pairs.
 
 Exact copies are one text here, so they cost nothing further. A pick that many texts share is
-never expanded into all pairs: its texts are compared with a few leaders, round after round with
-new leaders, until a round finds no new link.
+never expanded into all pairs: its texts are compared with a few leaders, which joins most copies at little cost. What leaders cannot show is
+found at the end: two texts of similarity 0.8 must share one of their rarest shingles, so texts of
+different classes that do are aligned as well.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from quarry.llm.words import mixed, shingles, word_hashes
 from quarry.operators.graph import connected_components
@@ -35,8 +36,9 @@ SIMILARITY = 0.8
 PICKS, PICKED = 32, 6
 # Short texts also get picks of two shingles, as one edit changes a large part of them.
 SHORT_SHINGLES, SHORT_PICKS, SHORT_PICKED = 24, 12, 2
-# Leaders of one pick in one round after the first.
-LEADERS = 8
+# Rounds with leaders, and leaders of one pick in a round after the first. They only save work: fewer
+# or more of them give the same classes.
+LEADER_ROUNDS, LEADERS = 2, 8
 # Hashes of candidate texts up to which they are sent to all tasks; more are joined by a shuffle.
 BROADCAST_TEXTS = 500_000
 
@@ -123,6 +125,11 @@ def _packed_shingles(texts: pd.Series) -> pd.Series:
     return pd.Series([(labelled_shingles(text) >> np.uint64(32)).astype("<u4").tobytes() for text in texts], dtype=object)
 
 
+@F.pandas_udf(ArrayType(IntegerType()))
+def _different_shingles(packed: pd.Series) -> pd.Series:
+    return pd.Series([np.unique(np.frombuffer(x, "<i4")) for x in packed], dtype=object)
+
+
 @F.pandas_udf(DoubleType())
 def _similarities(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([aligned_similarity(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) for x, y in zip(a, b)], dtype=float)
@@ -153,6 +160,42 @@ def _leader_pairs(members: DataFrame, attempt: int) -> DataFrame:
                         F.min(F.greatest("class", "leader.class")).alias("class_b")))
 
 
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """``node, shingles, shingle, after``: the rarest shingles of each text, one of which any near copy shares.
+
+    All texts order their shingles alike, by the number of texts that have them. A near copy shares
+    at least ``SIMILARITY`` of a text's shingles, so not all of these can come after the ones kept.
+    ``after`` counts the shingle itself and those that follow it. Shingles of a single text only
+    take up places.
+    """
+    found = materialize(texts.select("node", (F.length("packed") / 4).cast("long").alias("shingles"),
+                                     _different_shingles("packed").alias("different")))
+    rows = found.select("node", F.explode("different").alias("shingle"))
+    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    ordered = (rows.join(shared, "shingle").groupBy("node")
+                   .agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("ordered")))
+    kept = F.size("ordered") - F.ceil(F.col("shingles") * SIMILARITY - 1e-6) + 1
+    return (ordered.join(found.select("node", "shingles"), "node").where(kept > 0)
+                   .select("node", "shingles", F.size("ordered").alias("size"),
+                           F.posexplode(F.slice("ordered", F.lit(1), kept.cast("int"))).alias("place", "rare"))
+                   .select("node", "shingles", "rare.shingle", (F.col("size") - F.col("place")).alias("after")))
+
+
+def _rare_pairs(rare: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of texts of different classes that share a rare shingle and may reach ``SIMILARITY``."""
+    rare = rare.join(classes, "node")
+    mixed_classes = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    rare = materialize(rare.join(mixed_classes.select("shingle"), "shingle"))
+    a, b = (rare.select("shingle", *(F.col(name).alias(f"{name}_{side}") for name in ("node", "class", "shingles", "after")))
+            for side in "ab")
+    least = SIMILARITY / (1 + SIMILARITY) * (F.col("shingles_a") + F.col("shingles_b")) - 1e-6
+    near = ((F.col("class_a") < F.col("class_b")) & (F.least("after_a", "after_b") >= least)
+            & (F.least("shingles_a", "shingles_b") >= SIMILARITY * F.greatest("shingles_a", "shingles_b")))
+    return (a.join(b, "shingle").where(near)
+             .groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+             .agg(F.min("class_a").alias("class_a"), F.min("class_b").alias("class_b")))
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """``node, class``: the hash of each text that may have near duplicates, and that of its class.
 
@@ -172,22 +215,21 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     first = texts.select(F.col("node").alias("a"), F.col("packed").alias("packed_a"))
     second = texts.select(F.col("node").alias("b"), F.col("packed").alias("packed_b"))
     classes = candidates.withColumn("class", F.col("node"))
-    tested, links, attempt = None, None, 0
-    while True:
-        pairs = _leader_pairs(members.join(classes, "node"), attempt)
+    tested = links = None
+    for attempt in range(LEADER_ROUNDS + 1):
+        if attempt < LEADER_ROUNDS:
+            pairs = _leader_pairs(members.join(classes, "node"), attempt)
+        else:
+            pairs = _rare_pairs(_rare_shingles(texts), classes)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         aligned = materialize(pairs.join(first, "a").join(second, "b").select(
             "a", "b", "class_a", "class_b", (_similarities("packed_a", "packed_b") > 0).alias("alike")))
         tested = aligned.select("a", "b") if tested is None else tested.union(aligned.select("a", "b"))
         found = aligned.where("alike").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
-        if found.isEmpty():
-            break
         links = found if links is None else links.union(found)
-        classes = materialize(_one_step(classes, found))
-        attempt += 1
-    if links is None:
-        return classes
+        if attempt < LEADER_ROUNDS:
+            classes = materialize(_one_step(classes, found))
     # one step a round was enough to go on; here all links are followed to their ends
     merged = connected_components(links).withColumnRenamed("component", "class")
     return candidates.join(merged, "node", "left").select("node", F.coalesce("class", "node").alias("class"))
