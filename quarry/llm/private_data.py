@@ -1,7 +1,8 @@
 """Personal data in texts: known forms, and further identifiers found through their contexts.
 
-Addresses and numbers of known form are the seeds. The word before a seed and the seed's shape
-make a pattern, such as "call" before "+9 (999) 999-9999". Patterns and the values seen with them
+Addresses and numbers of known form are the seeds. The words around a seed make patterns, such as
+"call" before a number, or "call" before and "today" after it. The form of the number does not
+count, so "call +1 (212) 555-0199" also leads to "call (212) 555-0199". Patterns and the values seen with them
 form a graph that is scored in rounds: a pattern is as good as the values it is seen with, and a
 value as the patterns that lead to it. Values of good patterns that have no known form are
 identifiers too, for example a mistyped card number in a place where card numbers stand.
@@ -39,9 +40,11 @@ KINDS = {
 # The kind of what only its context gives away.
 DISCOVERED = "identifier"
 
-# A word with at least this many digits may be an identifier.
+# A word with at least six digits may be an identifier, and so may groups of digits with as many in all.
 CANDIDATE = r"(?<!\S)(?:[^\s0-9]*+[0-9]){6}\S*+"
-# Characters before a value that are searched for the word before it.
+CANDIDATE_GROUPS = (r"(?<!\S)(?=[+(]*+[0-9](?:[\x20().-]{0,3}+[0-9]){5})"
+                    r"[+(]*+[0-9]++(?:[\x20().-]{1,3}+[0-9]++)++\S*+")
+# Characters beside a value that are searched for the word before or after it.
 CONTEXT_CHARS = 40
 ROUNDS = 3
 # A pattern needs this score, and this many different known values.
@@ -77,18 +80,16 @@ def _text_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
-def _shape(value: Column) -> Column:
-    """A value with its digits as 9 and its letters as a."""
-    return F.regexp_replace(F.regexp_replace(value, "[0-9]", "9"), r"\p{L}+", "a")
-
-
 def _mention(text: Column, span: Column, known: bool) -> Column:
-    """A span with its value and its pattern: the word before it and its shape."""
+    """A span with its value and its patterns: the word before it, and the words on both sides."""
     before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
     value = F.substring(text, span["start"] + 1, span["stop"] - span["start"])
-    word = F.lower(F.regexp_extract(before, r"(\S+)\s*$", 1))
+    after = F.substring(text, span["stop"] + 1, F.lit(CONTEXT_CHARS))
+    kind = F.when(value.contains("@"), "address").otherwise("number")
+    word = F.concat_ws(" ", F.lower(F.regexp_extract(before, r"(\S+)\s*$", 1)), kind)
+    both = F.concat_ws(" ", word, F.lower(F.regexp_extract(after, r"^\S*\s+(\S+)", 1)))
     return F.struct(span["start"].alias("start"), span["stop"].alias("stop"), F.sha2(value, 256).alias("value"),
-                    F.concat_ws(" ", word, _shape(value)).alias("pattern"), F.lit(known).alias("known"))
+                    F.array_distinct(F.array(word, both)).alias("patterns"), F.lit(known).alias("known"))
 
 
 def known_forms(documents: DataFrame) -> DataFrame:
@@ -96,11 +97,13 @@ def known_forms(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = documents.select("doc_id", text.alias("text")).withColumns(
         {kind: _spans(F.col("text"), rank, *form) for rank, (kind, form) in enumerate(KINDS.items())}
-        | {DISCOVERED: _spans(F.col("text"), len(KINDS), "[0-9]", CANDIDATE, lambda m: F.lit(True))})
-    found = found.withColumn("known", F.concat(*KINDS))
-    apart = lambda span: ~F.exists("known", lambda k: (k["start"] < span["stop"]) & (span["start"] < k["stop"]))
+        | {name: _spans(F.col("text"), len(KINDS), "[0-9]", form, lambda m: F.lit(True))
+           for name, form in (("words", CANDIDATE), ("groups", CANDIDATE_GROUPS))})
+    apart_from = lambda spans: lambda span: ~F.exists(spans, lambda k: (k["start"] < span["stop"]) & (span["start"] < k["stop"]))
+    found = found.withColumn("known", F.concat(*KINDS)).withColumn("groups", F.filter("groups", apart_from("known")))
+    found = found.withColumn(DISCOVERED, F.concat("groups", F.filter("words", apart_from(F.concat("known", "groups")))))
     mentions = F.concat(F.transform("known", lambda s: _mention(F.col("text"), s, True)),
-                        F.transform(F.filter(DISCOVERED, apart), lambda s: _mention(F.col("text"), s, False)))
+                        F.transform(DISCOVERED, lambda s: _mention(F.col("text"), s, False)))
     return found.select(_text_key(F.col("doc_id"), F.col("text")).alias("key"), "doc_id", "known", mentions.alias("mentions"))
 
 
@@ -129,7 +132,7 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     A null text counts as empty.
     """
     found = materialize(known_forms(documents))
-    mentions = found.select("key", F.inline("mentions"))
+    mentions = found.select("key", F.inline("mentions")).withColumn("pattern", F.explode("patterns"))
     new = (mentions.where(~F.col("known")).join(good_patterns(mentions), "pattern")
                    .select("key", F.struct("start", F.lit(len(KINDS)).alias("rank"), "stop").cast(SPAN).alias("span"))
                    .groupBy("key").agg(F.collect_set("span").alias("new")))
