@@ -29,6 +29,8 @@ SKIPPED_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadc
     contentinfo|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|
     promo\w*|related|respond|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)
     (?:$|[\s_-])""", re.VERBOSE)
+# Names that tell of a page's layout or of an article's own parts.
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|(?:entry|post|article|page|content)[_-]header)(?!\S)")
 # An element that opens closes an open one of these kinds, up to the element that holds them.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -46,14 +48,14 @@ LONG_PARAGRAPH = 80
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skipped", "link", "in_article", "points", "chars", "linked", "kept")
+    __slots__ = ("tag", "parent", "skipped", "named", "link", "in_article", "points", "chars", "linked", "kept")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool):
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.named = False  # by its own name a menu, notice, advert or the like
         self.link = tag == "a" or parent is not None and parent.link
         self.in_article = tag in ARTICLE or parent is not None and parent.in_article
-        self.points = ARTICLE_POINTS if tag in ARTICLE else 0.0
-        self.chars = self.linked = 0
+        self.points, self.chars, self.linked = 0.0, 0, 0
         self.kept = False
 
     def score(self) -> float:
@@ -67,7 +69,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.current = Element("", None, False)
         self.elements = [self.current]
-        self.blocks: list[tuple[Element, str]] = []
+        self.blocks: list[tuple[Element, str, int]] = []
         self.text: list[str] = []
         self.linked = 0
 
@@ -83,9 +85,7 @@ class PageReader(HTMLParser):
             element = self.current
             while element.tag in INLINE:
                 element = element.parent
-            element.chars += len(text)
-            element.linked += min(self.linked, len(text))
-            self.blocks.append((element, text))
+            self.blocks.append((element, text, min(self.linked, len(text))))
         self.text, self.linked = [], 0
 
     def close_to(self, tags: set[str], within: set[str] | None) -> None:
@@ -113,10 +113,14 @@ class PageReader(HTMLParser):
             if tag in CLOSES:
                 self.close_to(*CLOSES[tag])
             skipped = self.current.skipped or tag in SKIPPED or tag == "header" and not self.current.in_article
+        named = False
         if attrs and not skipped and tag not in ARTICLE and tag not in ("html", "body"):
-            named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-            skipped = bool(named and SKIPPED_NAMES.search(named.lower())) or any(name == "hidden" for name, _ in attrs)
+            names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower()
+            named = bool(names and SKIPPED_NAMES.search(LAYOUT_NAMES.sub(" ", names)))
+            # a part of a line has no score of its own
+            skipped = named and tag in INLINE or any(name == "hidden" for name, _ in attrs)
         self.current = Element(tag, self.current, skipped)
+        self.current.named = named
         self.elements.append(self.current)
 
     def handle_endtag(self, tag):
@@ -135,8 +139,35 @@ class PageReader(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def _pass_points(blocks: list[tuple[Element, str]]) -> None:
-    for element, text in blocks:
+def _left_out(elements: list[Element], wrappers: set[Element]) -> set[Element]:
+    """Elements that their own name or that of one around them marks as no part of the article.
+
+    The names of ``wrappers`` do not count.
+    """
+    out: set[Element] = set()
+    for element in elements:
+        if element.named and element not in wrappers or element.parent in out:
+            out.add(element)
+    return out
+
+
+def _around(element: Element | None) -> set[Element]:
+    """An element and all that hold it."""
+    found = set()
+    while element is not None:
+        found.add(element)
+        element = element.parent
+    return found
+
+
+def _best(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> tuple[Element | None, float]:
+    """The element that scores best with these blocks, and its score; all elements get their points."""
+    for element in elements:
+        element.points = ARTICLE_POINTS if element.tag in ARTICLE else 0.0
+        element.chars = element.linked = 0
+    for element, text, linked in blocks:
+        element.chars += len(text)
+        element.linked += linked
         if element.tag in HEADINGS:
             continue
         points = 1 + len(COMMAS.findall(text)) + min(len(text) / 100, 3)
@@ -146,31 +177,47 @@ def _pass_points(blocks: list[tuple[Element, str]]) -> None:
                 break
             around.points += points * share
             around = around.parent
+    # elements are listed parents first, so sums pass upwards from the end
+    for element in reversed(elements[1:]):
+        element.parent.chars += element.chars
+        element.parent.linked += element.linked
+    best = max((e for e in elements if e.points > 0 and e.chars > 0), key=Element.score, default=None)
+    return best, best.score() if best else 0.0
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page, one line per block; empty for a null page or one without text."""
+    """The article of a page, one line per block; empty for a null page or one without text.
+
+    An element named like a menu, notice or comments is left out, unless it holds the main element
+    or nearly all that scores on the page: then it is a wrapper whose name tells of something else.
+    """
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    _pass_points(reader.blocks)
-    # elements are listed parents first, so sums pass upwards from the end and marks downwards
-    for element in reversed(reader.elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.linked += element.linked
-    holders = [e for e in reader.elements if e.points > 0 and e.chars > 0]
-    if not holders:
-        return "\n".join(text for _, text in reader.blocks)
-    best = max(holders, key=Element.score)
+    elements, blocks = reader.elements, reader.blocks
+    wrappers = set().union(*(_around(e) for e in elements if e.tag == "main"))
+    out = _left_out(elements, wrappers)
+    if any(element in out for element, _, _ in blocks):
+        likely, score = _best(elements, blocks)
+        blocks = [block for block in reader.blocks if block[0] not in out]
+        best, score_outside = _best(elements, blocks)
+        if likely in out and score_outside < SIBLING_SHARE * score:
+            out = _left_out(elements, wrappers | _around(likely))
+            blocks = [block for block in reader.blocks if block[0] not in out]
+            best, _ = _best(elements, blocks)
+    else:
+        best, _ = _best(elements, blocks)
+    if best is None:
+        return "\n".join(text for _, text, _ in blocks)
     enough = SIBLING_SHARE * best.score()
-    for element in reader.elements:
+    for element in elements:
         beside = element.parent is best.parent and (
             element.tag == "h1"
             or element.tag == "p" and element.chars > LONG_PARAGRAPH and element.linked < 0.25 * element.chars
             or element.points > 0 and element.score() >= enough)
         element.kept = element is best or beside or element.parent is not None and element.parent.kept
-    return "\n".join(text for element, text in reader.blocks if element.kept)
+    return "\n".join(text for element, text, _ in blocks if element.kept)
 
 
 @F.pandas_udf(StringType())
