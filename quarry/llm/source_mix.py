@@ -2,8 +2,9 @@
 
 Each source has a budget of words. Whole copies of a source fill most of it. For the rest, its
 documents are counted by exact length and a bounded knapsack chooses how many of each length to
-take so that their words add up to the rest. Which documents of a length are taken depends on a
-seeded draw.
+take so that their words add up to the rest. Short and long documents are taken at the same rate.
+How the share of a rare length is rounded, and which documents of a length are taken, depends on
+seeded draws.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from quarry.session import materialize
 WEIGHTS = (5, 2, 1)
 # No document is taken more often.
 MOST_COPIES = 3
-# Words that are left to the exact search once larger amounts have been taken length by length.
+# Words that are at most left to the exact search once each length has given its share.
 SEARCH_WORDS = 20_000
 
 
@@ -48,15 +49,16 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
                          F.least(F.col("most"), F.col("weight") * F.lit(share)).alias("target"))
 
 
-def exact_fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def exact_fill(lengths: np.ndarray, counts: np.ndarray, budget: int, order: np.ndarray) -> np.ndarray:
     """How many documents of each length to take so that their words come as near below ``budget`` as can be.
 
     Bit ``s`` of ``reached`` tells that some choice has ``s`` words. Counts are split into powers
-    of two, and ``first`` keeps which parcel reached a sum first, so the choice can be read back.
+    of two, and ``parcels`` keeps which one reached a sum first, so the choice can be read back.
+    Lengths are tried in ``order``.
     """
     taken = np.zeros(len(lengths), np.int64)
     reached, parcels, limit = 1, [], (1 << budget + 1) - 1
-    for i in np.argsort(-lengths, kind="stable"):
+    for i in order:
         left, size = int(min(counts[i], budget // lengths[i])), 1
         while left > 0 and not reached >> budget:
             size = min(size, left)
@@ -73,36 +75,48 @@ def exact_fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     return taken
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 13) -> np.ndarray:
     """How many documents of each length to take for ``budget`` words, at most their sum.
 
-    Each length first gives its proportional share, and the longest give more until at most
-    ``SEARCH_WORDS`` are left; the knapsack fits those exactly.
+    Each length gives its proportional share, rounded up or down by a draw, so that lengths of few
+    documents are taken at the same rate as others. Single documents in drawn order then make up
+    for the rounding, and the knapsack fits the last words exactly.
     """
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = np.minimum(np.floor(counts * (budget / total)).astype(np.int64), counts)
+    draw = np.random.default_rng(seed)
+    taken = np.minimum(np.floor(counts * (budget / total) + draw.random(len(counts))).astype(np.int64), counts)
+    order = draw.permutation(len(lengths))
     left = budget - int((lengths * taken).sum())
-    for i in np.argsort(-lengths, kind="stable"):
-        if left <= SEARCH_WORDS:
-            break
-        more = int(min(counts[i] - taken[i], -(-(left - SEARCH_WORDS) // lengths[i]), left // lengths[i]))
-        taken[i] += more
-        left -= more * int(lengths[i])
-    if left < 0:  # rounding of very large counts
-        return fit_budget(lengths, counts, budget - int(lengths.max())) if budget > lengths.max() else taken * 0
-    return taken + exact_fill(lengths, counts - taken, left)
-
-
-def _fit_source(histogram: pd.DataFrame) -> pd.DataFrame:
+    room = min(SEARCH_WORDS // 2, budget)  # for the knapsack to choose from
+    while left < room:
+        for i in order[taken[order] > 0]:
+            if left >= room:
+                break
+            taken[i] -= 1
+            left += int(lengths[i])
+    for reserve in (room, 0):
+        while left > SEARCH_WORDS:
+            before = left
+            for i in order[(taken < counts)[order]]:
+                if left > SEARCH_WORDS and lengths[i] <= left - reserve:
+                    taken[i] += 1
+                    left -= int(lengths[i])
+            if left == before:
+                break
+    return taken + exact_fill(lengths, counts - taken, min(left, SEARCH_WORDS), order)
+
+
+def _fit_source(histogram: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Whole copies and further documents to take, for each length of one source."""
+    histogram = histogram.sort_values("size")  # draws go by place
     lengths, counts = histogram["size"].to_numpy(np.int64), histogram["documents"].to_numpy(np.int64)
     target, total = float(histogram["target"].iloc[0]), int((lengths * counts).sum())
     copies = min(int(target / total + 1e-9), MOST_COPIES)
     rest = int(round(target - copies * total)) if copies < MOST_COPIES else 0
     histogram["copies"] = copies
-    histogram["extra"] = fit_budget(lengths, counts, max(rest, 0))
+    histogram["extra"] = fit_budget(lengths, counts, max(rest, 0), seed)
     return histogram[["source", "size", "copies", "extra"]]
 
 
@@ -120,7 +134,7 @@ def mix_sources(documents: DataFrame, seed: int = 13, weights: tuple[int, ...] =
     # one row per source and length, so a group is bounded by the number of different lengths
     t = targets.withColumnRenamed("source", "_source")
     plan = (histogram.join(t, F.col("source").eqNullSafe(F.col("_source"))).select("source", "size", "documents", "target")
-                     .groupBy("source").applyInPandas(_fit_source, "source string, size long, copies int, extra long"))
+                     .groupBy("source").applyInPandas(lambda rows: _fit_source(rows, seed), "source string, size long, copies int, extra long"))
     plan = materialize(plan)
     # a document's place among those of its source and length, from one sort of all documents
     order = [F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")]
