@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm import byte_codec
 from quarry.llm.html_text import extract_main_text
 from quarry.llm.labelled import checksum_remainder
 from quarry.llm.license_notices import find_license_notices
@@ -79,6 +80,14 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
                           F.sha2("encoded.decoded", 256).alias("decoded_sha256"))
 
 
+def document_byte_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Byte-level token ids of every document and the bytes they decode to, as digests."""
+    encoded = byte_codec.encode_documents(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return encoded.select("doc_id", F.size("encoded.ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("encoded.ids", ","), 256).alias("ids_sha256"),
+                          F.sha2("encoded.decoded", 256).alias("decoded_sha256"))
+
+
 def document_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the class of its exact and near copies."""
     return group_near_duplicates(read_table(spark, tables, "documents").select("doc_id", "text"))
