@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import byte_codec
+from quarry.llm.centroid_clusters import cluster_vectors
 from quarry.llm.html_text import extract_main_text
 from quarry.llm.labelled import checksum_remainder
 from quarry.llm.license_notices import find_license_notices
@@ -56,6 +57,12 @@ def embedding_top_terms(spark: SparkSession, tables: str) -> DataFrame:
     return top_by_terms(read_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding in one of 40 clusters, which start from vectors drawn by a hash of their ids."""
+    drawn = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    return cluster_vectors(read_table(spark, tables, "embeddings"), drawn, k=40, rounds=5)
+
+
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """License phrases and notices of every document."""
     found = find_license_notices(read_table(spark, tables, "documents").select("doc_id", "text"))
