@@ -56,3 +56,31 @@ def vin_user_components(edges: DataFrame) -> DataFrame:
     return (vins.join(vin_counts, "component").join(user_counts, "component", "left")
                 .select("vin", "component", "vins_in_component",
                         F.coalesce("users_in_component", F.lit(0)).cast("long").alias("users_in_component")))
+
+
+def standing(links: DataFrame, damping: float = 0.85, precision: float = 0.0005) -> DataFrame:
+    """``node, score, senders``: the standing of each node of a weighted network (``sender, recipient, weight``).
+
+    A node passes ``damping`` of its score to its recipients by weight; the rest, and all that nodes
+    without recipients hold, is shared by all nodes alike. Scores add up to 1. ``senders`` counts the
+    rows linking to a node; a pair of nodes must have one row.
+
+    The sums of all paths into a node, from 1 for each node, are its score but for one common factor. Each
+    round adds the paths that are one link longer. When no node gains more than a share ``precision``
+    of 1, all longer paths together add at most that share to any score, so the search ends there.
+    """
+    links = links.select("sender", "recipient", F.col("weight").cast("double").alias("weight"))
+    sent = links.groupBy("sender").agg(F.sum("weight").alias("sent"))
+    links = materialize(links.join(sent, "sender").select("sender", "recipient", (damping * F.col("weight") / F.col("sent")).alias("share")))
+    nodes = links.select(F.explode(F.array("sender", "recipient")).alias("node")).distinct()
+    senders = links.groupBy(F.col("recipient").alias("node")).agg(F.count(F.lit(1)).alias("senders"))
+    state = materialize(nodes.join(senders, "node", "left").select("node", F.coalesce("senders", F.lit(0)).alias("senders"),
+                                                                   F.lit(1.0).alias("total"), F.lit(1.0).alias("gain")))
+    while not state.where(F.col("gain") > precision / 2).isEmpty():
+        gains = state.where(F.col("gain") > 0).select(F.col("node").alias("sender"), "gain")
+        received = (links.join(gains, "sender").groupBy(F.col("recipient").alias("node"))
+                         .agg(F.sum(F.col("share") * F.col("gain")).alias("received")))
+        gain = F.coalesce("received", F.lit(0.0))
+        state = materialize(state.join(received, "node", "left").select("node", "senders", (F.col("total") + gain).alias("total"), gain.alias("gain")))
+    everything = state.select(F.sum("total")).scalar()
+    return state.select("node", (F.col("total") / everything).alias("score"), "senders")

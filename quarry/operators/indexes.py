@@ -6,12 +6,13 @@ over each line's tokens, so it runs per row with no shuffle and costs O(tokens x
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.arrays import let
 from quarry.functions.text import clean_for_index, tokens
-from quarry.operators.ranking import with_global_position
+from quarry.operators.ranking import with_global_position, with_positions_within
+from quarry.session import materialize
 
 # Header tokens that set the current role, and the tokens that end the scanned part.
 ROLE_HEADERS = ["From:", "To:", "Cc:", "Bcc:"]
@@ -136,11 +137,50 @@ def verse_index(words: DataFrame) -> DataFrame:
 def verse_index_by_word(words: DataFrame) -> DataFrame:
     """The verse index with ``position``, the word's rank in byte order."""
     ranked = with_global_position(verse_index(words), [F.col("word")])
-    return ranked.select("word", "refs", "position")
+    return ranked.select("word", "refs", F.col("position").cast("int"))
 
 
 def verse_index_by_frequency(words: DataFrame) -> DataFrame:
     """The verse index ranked by distinct references, most first, ties by word."""
     idx = verse_index(words).withColumn("n_refs", F.size("refs").cast("long"))
     ranked = with_global_position(idx, [F.col("n_refs").desc(), F.col("word")])
-    return ranked.select("word", "n_refs", "refs", "position")
+    return ranked.select("word", "n_refs", "refs", F.col("position").cast("int"))
+
+
+SEGMENT_REFS = 100
+
+
+def verse_index_segments(words: DataFrame, size: int = SEGMENT_REFS) -> DataFrame:
+    """The verse index with each word's references cut into segments of ``size``: ``word, segment, refs,
+    first_ref, last_ref, n_refs``.
+
+    References get their places from sorts of one word and chapter at a time, so a word found in most
+    verses is never one row. Only a word's last segment may be shorter; ``n_refs`` counts all of them.
+    """
+    refs = words.select("word", "ref").distinct().withColumn("key", _ref_sort_key(F.col("ref")))
+    chapter = F.struct("key.book", "key.non_numeric", "key.chapter")
+    placed = with_positions_within(refs, ["word"], [F.col("key")], chapter, distinct_rows=True)
+    segments = (placed.groupBy("word", F.floor(F.col("position") / size).alias("segment"))
+                      .agg(F.array_sort(F.collect_list(F.struct("position", "ref"))).alias("placed"))
+                      .select("word", "segment", F.col("placed.ref").alias("refs")))
+    totals = refs.groupBy("word").agg(F.count(F.lit(1)).alias("n_refs"))
+    return segments.join(totals, "word").select("word", "segment", "refs", F.get("refs", 0).alias("first_ref"),
+                                                F.element_at("refs", -1).alias("last_ref"), "n_refs")
+
+
+def book_keywords(words: DataFrame, top: int = 10) -> DataFrame:
+    """``book, rank, word, occurrences, books, score``: the words that most set each book apart.
+
+    The score is the word's occurrences in the book times ln(all books / books with the word), rounded
+    to 6 decimals; words of every book score 0 and are left out. Each task keeps its ``top`` words of a
+    book before they meet, so no book's words are ever sorted together.
+    """
+    book = F.substring_index("ref", ":", 1)
+    counts = materialize(words.groupBy(book.alias("book"), "word").agg(F.count(F.lit(1)).alias("occurrences")))
+    n_books = counts.select(F.count_distinct("book")).scalar()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books"))
+    score = F.round(F.col("occurrences") * F.log(n_books / F.col("books")), 6)
+    best = Window.partitionBy("book").orderBy(F.desc("score"), "word")
+    return (counts.join(spread, "word").withColumn("score", score).where(F.col("score") > 0)
+                  .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+                  .select("book", "rank", "word", "occurrences", "books", "score"))

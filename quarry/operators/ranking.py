@@ -37,12 +37,12 @@ def _earlier_parts():
 
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based, gap-free ``name`` column (int) ranking all rows by ``order``."""
+    """Add a 1-based, gap-free ``name`` column ranking all rows by ``order``."""
     parts = _sorted_parts(df, order)
     offsets = _before_each_part(parts, [F.count(F.lit(1)).alias("_n")],
                                 [F.coalesce(F.sum("_n").over(_earlier_parts()), F.lit(0)).alias("_offset")])
     return (parts.join(offsets, "_part")
-                 .withColumn(name, (F.col("_offset") + F.col("_index") + 1).cast("int"))
+                 .withColumn(name, F.col("_offset") + F.col("_index") + 1)
                  .drop("_part", "_index", "_offset"))
 
 
@@ -100,7 +100,7 @@ def with_positions_within(df: DataFrame, keys: list[str], order: list[Column], s
     starts = (b.join(offsets, cond)
                .withColumn("_start", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)) + F.col("_offset")))
     if distinct_rows:
-        return starts.select(*columns, F.col("_start").cast("int").alias(name))
+        return starts.select(*columns, F.col("_start").alias(name))
     n_chunks = F.ceil(F.col("_copies") / F.lit(copies_per_task)).cast("int")
     chunks = (starts.select(*columns, "_start", "_copies",
                             F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"))
@@ -109,5 +109,4 @@ def with_positions_within(df: DataFrame, keys: list[str], order: list[Column], s
                                                 F.col("_copies") - F.col("_chunk") * copies_per_task)))
     spread = chunks.repartition(*[F.col(k) for k in keys], F.col("_first"))
     return (spread.select(*columns, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_len") - 1))
-                          .alias(name))
-                  .withColumn(name, F.col(name).cast("int")))
+                          .alias(name)))

@@ -66,7 +66,7 @@ def city_session_events(short: DataFrame) -> DataFrame:
              F.col("event_subtype").asc_nulls_first(), F.col("vin").asc_nulls_first()]
     second = F.substring(F.col("event_time"), 1, 19)
     return with_positions_within(short, ["user_id", "city"], order, second) \
-        .select("user_id", "city", "position", *SHORT_EVENT)
+        .select("user_id", "city", F.col("position").cast("int"), *SHORT_EVENT)
 
 
 def passive_shower_flags(short: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def user_session_events(events: DataFrame) -> DataFrame:
              *[F.col(c).asc_nulls_first() for c in EVENT_FIELDS if c != "event_time"]]
     second = F.substring(F.col("event_time").cast("string"), 1, 19)
     return with_positions_within(dedup, ["user_id"], order, second, distinct_rows=True) \
-        .select("user_id", "position", *EVENT_FIELDS)
+        .select("user_id", F.col("position").cast("int"), *EVENT_FIELDS)
 
 
 def as_session_records(sessions: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.arrays import let
 from quarry.functions.stats import mean_of, variance_of
 from quarry.functions.text import clean_for_index, clean_for_stats, term_counts, tokens
 from quarry.operators.ranking import with_global_position, with_running_totals
+from quarry.session import materialize
 
 PROFILES = ("raw", "lower", "stats", "verse")
 
@@ -41,7 +43,7 @@ def word_count_sorted(docs: DataFrame) -> DataFrame:
     """Word count with ``position``, the 1-based rank of the word in UTF-8 byte order."""
     counts = word_count(docs)
     return with_global_position(counts, [F.col("word")]) \
-        .select("word", "count", "position")
+        .select("word", "count", F.col("position").cast("int"))
 
 
 def profile_words(line: Column, profile: str) -> Column:
@@ -121,3 +123,26 @@ def text_counters(docs: DataFrame) -> DataFrame:
         F.count("word").alias("words"),
         F.count_distinct("word").alias("distinct_words"),
     )
+
+
+def corpus_phrases(docs: DataFrame, min_count: int = 2, min_score: float = 10.83) -> DataFrame:
+    """``first_word, second_word, occurrences, score``: neighbouring words that meet more often than by chance.
+
+    Words are cleaned as for word statistics; each forms a pair with the next one left in its line.
+    The score is the log-likelihood ratio of the pair against independence; 10.83 is exceeded by
+    chance in one of 1,000 cases. Pairs seen less often than expected are left out.
+    """
+    pairs = docs.select(let(profile_words(F.col("line"), "stats"), lambda w: F.arrays_zip(
+        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)))).alias("p"))
+    counts = materialize(pairs.select(F.inline("p").alias("first_word", "second_word"))
+                              .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("occurrences")))
+    n = counts.select(F.sum("occurrences")).scalar()
+    begin, end = (counts.groupBy(word).agg(F.sum("occurrences").alias(name))
+                  for word, name in (("first_word", "_begin"), ("second_word", "_end")))
+    both, b, e = F.col("occurrences"), F.col("_begin"), F.col("_end")
+    cells = [(both, b, e), (b - both, b, n - e), (e - both, n - b, e), (n - b - e + both, n - b, n - e)]
+    terms = [F.when(o > 0, o * F.log(o * n.cast("double") / (row.cast("double") * column))).otherwise(0.0) for o, row, column in cells]
+    return (counts.where(both >= min_count).join(begin, "first_word").join(end, "second_word")
+                  .where(both * n.cast("double") > b.cast("double") * e)
+                  .withColumn("score", 2 * (terms[0] + terms[1] + terms[2] + terms[3])).where(F.col("score") >= min_score)
+                  .select("first_word", "second_word", "occurrences", "score"))

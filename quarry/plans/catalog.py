@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import (analytics_jobs, index_jobs, log_jobs, model_jobs, session_jobs, stream_jobs,
+from quarry.plans import (analytics_jobs, index_jobs, log_jobs, model_jobs, session_jobs, shopper_jobs, stream_jobs,
                           text_jobs, vehicle_jobs)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [text_jobs, log_jobs, session_jobs, vehicle_jobs, index_jobs, analytics_jobs, stream_jobs,
-            model_jobs]
+            model_jobs, shopper_jobs]
 
 
 def jobs() -> dict[str, Job]:

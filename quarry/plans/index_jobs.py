@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import indexes as ix
+from quarry.operators.graph import standing
+from quarry.session import scratch_path
 from quarry.sources.readers import read_table
+from quarry.sources.writers import write_index_segments
 
 
 def _addresses(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,6 +49,24 @@ def verse_index_by_frequency(spark: SparkSession, tables: str) -> DataFrame:
     return ix.verse_index_by_frequency(_verse_words(spark, tables))
 
 
+def verse_index_segments(spark: SparkSession, tables: str) -> DataFrame:
+    """The verse index stored in segments of 100 references, as read back from the stored index."""
+    path = scratch_path(spark, "verse-index")
+    write_index_segments(ix.verse_index_segments(_verse_words(spark, tables)), path)
+    return spark.read.parquet(path)
+
+
+def book_keywords(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten words that most set each book apart from the others."""
+    return ix.book_keywords(_verse_words(spark, tables))
+
+
+def correspondent_ranks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every e-mail address by its standing: mail from well-ranked senders counts for more."""
+    pairs = ix.email_correspondent_pairs(_addresses(spark, tables))
+    return standing(pairs.withColumnRenamed("messages", "weight")).withColumnRenamed("node", "address")
+
+
 def _java_lower(expr: str) -> str:
     from quarry.plans.text_jobs import java_lower
     return java_lower(expr)
@@ -127,3 +148,17 @@ SELECT word, CAST(len(refs) AS BIGINT) AS n_refs, refs,
        CAST(row_number() OVER (ORDER BY len(refs) DESC, encode(word)) AS INTEGER) AS position
 FROM ({_VERSE_INDEX_SQL})
 """
+
+VERSE_INDEX_SEGMENTS_SQL = f"""
+SELECT word, segment, refs[segment * 100 + 1:segment * 100 + 100] AS refs, refs[segment * 100 + 1] AS first_ref,
+       refs[least(segment * 100 + 100, len(refs))] AS last_ref, len(refs) AS n_refs
+FROM (SELECT word, refs, unnest(range((len(refs) + 99) // 100)) AS segment FROM ({_VERSE_INDEX_SQL}))
+"""
+
+BOOK_KEYWORDS_SQL = f"""
+WITH c AS (SELECT split_part(ref, ':', 1) AS book, word, count(*) AS occurrences FROM ({VERSE_WORDS_SQL}) GROUP BY 1, 2),
+s AS (SELECT *, round(occurrences * ln((SELECT count(DISTINCT book) FROM c) / books), 6) AS score
+      FROM (SELECT *, count(*) OVER (PARTITION BY word) AS books FROM c))
+SELECT book, CAST(row_number() OVER (PARTITION BY book ORDER BY score DESC, encode(word)) AS INTEGER) AS rank, word, occurrences, books, score
+FROM s WHERE score > 0 QUALIFY rank <= 10
+"""

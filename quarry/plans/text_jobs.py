@@ -17,6 +17,11 @@ def word_count(spark: SparkSession, tables: str) -> DataFrame:
     return text.word_count(_lines(spark, tables))
 
 
+def corpus_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Two-word phrases of the corpus: neighbours that meet more often than chance explains."""
+    return text.corpus_phrases(_lines(spark, tables))
+
+
 def word_count_sorted(spark: SparkSession, tables: str) -> DataFrame:
     """Word count with each word's rank in byte order."""
     return text.word_count_sorted(_lines(spark, tables))
@@ -121,6 +126,21 @@ FROM ({moments})
                 SELECT doc, translate({java_lower('word')}, '.,?!();_"12345', '') AS w FROM ({_DOC_TOKENS_SQL}))
               WHERE w <> ''"""))
 
+CORPUS_PHRASES_SQL = f"""
+WITH w AS (
+  SELECT lid, list_filter(list_transform(regexp_extract_all(line, '[^ \t\n\r\f]+'), lambda t: translate({java_lower('t')}, '.,?!();_"12345', '')),
+                          lambda t: t <> '') AS ws
+  FROM (SELECT row_number() OVER () AS lid, line FROM text_lines)),
+p AS (SELECT first_word, second_word, count(*) AS o FROM (
+        SELECT unnest(ws[:-2]) AS first_word, unnest(ws[2:]) AS second_word FROM w WHERE len(ws) > 1) GROUP BY 1, 2),
+c AS (SELECT *, sum(o) OVER (PARTITION BY first_word) AS b, sum(o) OVER (PARTITION BY second_word) AS e, sum(o) OVER () AS n FROM p),
+s AS (SELECT *, 2 * (o * ln(o * n / (b * e)) + CASE WHEN b > o THEN (b - o) * ln((b - o) * n / (b * (n - e))) ELSE 0 END
+                     + CASE WHEN e > o THEN (e - o) * ln((e - o) * n / ((n - b) * e)) ELSE 0 END
+                     + CASE WHEN n - b - e + o > 0 THEN (n - b - e + o) * ln((n - b - e + o) * n / ((n - b) * (n - e))) ELSE 0 END) AS score
+      FROM (SELECT first_word, second_word, o::DOUBLE AS o, b::DOUBLE AS b, e::DOUBLE AS e, n::DOUBLE AS n FROM c))
+SELECT first_word, second_word, CAST(o AS BIGINT) AS occurrences, score FROM s WHERE o >= 2 AND o * n > b * e AND score >= 10.83
+"""
+
 WORD_STATS_RUNNING_SQL = f"""
 SELECT word, total_count, sum_of_squares, document_count, CAST(1 AS BIGINT) AS min, max,
        total_count / document_count AS mean,

@@ -94,3 +94,11 @@ def write_by_category(df: DataFrame, path: str, category: str = "session_type",
     (df.select("key", "value", category).write.mode(mode).format(AVRO)
        .option("avroSchema", SESSION_RECORD_AVRO_SCHEMA)
        .partitionBy(category).save(path))
+
+
+def write_index_segments(segments: DataFrame, path: str) -> None:
+    """Write an index cut into ``word, segment`` rows as Parquet, in that order within and across files.
+
+    The order lets a reader of one word skip all other files and blocks by their value ranges.
+    """
+    (segments.repartitionByRange("word", "segment").sortWithinPartitions("word", "segment").write.parquet(path))
