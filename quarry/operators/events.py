@@ -53,8 +53,8 @@ def _text_or_null(c: Column) -> Column:
     return F.when(F.coalesce(c, F.lit("")).isin("", "null"), F.lit(None).cast("string")).otherwise(c)
 
 
-def typed_events(valid: DataFrame) -> DataFrame:
-    """Type validated log lines; the columns follow the session record's event fields."""
+def typed_events(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type validated log lines; the columns follow the session record's event fields, then ``keep`` as they are."""
     cab_word = F.lower(F.substring_index(F.trim(F.col("cab_style")), " ", 1))
     return valid.select(
         F.col("user_id"),
@@ -74,6 +74,7 @@ def typed_events(valid: DataFrame) -> DataFrame:
         null_if_blank(F.col("mileage")).try_cast("int").alias("mileage"),
         to_flag(F.col("free_carfax_report")).alias("free_carfax_report"),
         split_list(F.col("features"), ":").alias("features"),
+        *keep,
     )
 
 
@@ -81,8 +82,8 @@ class MalformedLogError(ValueError):
     """Raised when malformed lines are found and dropping them is not allowed."""
 
 
-def parse_event_log(raw: DataFrame, on_error: str = "drop") -> DataFrame:
-    """Typed click-log events, one row per valid line (repeats kept).
+def parse_event_log(raw: DataFrame, on_error: str = "drop", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed click-log events, one row per valid line (repeats kept), with the columns ``keep`` of the log.
 
     ``on_error='drop'`` leaves malformed lines out (see :func:`event_log_quarantine` for
     them and their reasons); ``on_error='raise'`` makes the job fail on the first
@@ -97,7 +98,7 @@ def parse_event_log(raw: DataFrame, on_error: str = "drop") -> DataFrame:
              .otherwise(F.col("reason")))
     elif on_error != "drop":
         raise ValueError("on_error must be 'drop' or 'raise'")
-    return typed_events(checked.filter(F.col("reason").isNull()))
+    return typed_events(checked.filter(F.col("reason").isNull()), keep)
 
 
 def short_events(raw: DataFrame) -> DataFrame:

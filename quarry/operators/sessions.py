@@ -132,14 +132,20 @@ def format_short_event(e: Column) -> Column:
 
 
 def city_session_line(sessions: DataFrame) -> Column:
-    """Render ``((user,city),[<event>, ...])`` for a city session row."""
-    return F.format_string("((%s,%s),[%s])", F.col("user_id"), F.col("city"),
+    """Render ``((user,city),[<event>, ...])`` for a city session row; line breaks inside it become spaces."""
+    line = F.format_string("((%s,%s),[%s])", F.col("user_id"), F.col("city"),
                            F.array_join(F.transform("events", format_short_event), ", "))
+    return F.translate(line, "\r\n", "  ")
 
 
-def sort_sessions(sessions: DataFrame) -> DataFrame:
-    """Total order of sessions by user id as text, then city."""
-    return sessions.orderBy(F.col("user_id").asc_nulls_first(), F.col("city").asc_nulls_first())
+def sort_sessions(sessions: DataFrame, first: list[str], files: int | None = None) -> DataFrame:
+    """Sessions in total order by the columns ``first``, then user id as text, then city, nulls first.
+
+    Tasks get consecutive ranges of the order, ``files`` of them if given, so a large city is spread.
+    """
+    order = [F.col(c).asc_nulls_first() for c in [*first, "user_id", "city"]]
+    ranges = sessions.repartitionByRange(files, *order) if files else sessions.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order)
 
 
 # ---------------------------------------------------------------- session typing
@@ -180,7 +186,8 @@ def session_type_column(events: Column) -> Column:
     return session_type_of(f["n_events"], f["submitted"], f["clicked"], f["shown"], f["visited"])
 
 
-def _flat_flags() -> list[Column]:
+def flat_session_flags() -> list[Column]:
+    """Aggregates over a session's typed events: their number and what session types depend on."""
     t, s = F.col("event_type"), F.col("event_subtype")
     return [
         F.count(F.lit(1)).alias("n_events"),
@@ -262,7 +269,7 @@ def as_session_records(sessions: DataFrame) -> DataFrame:
 def log_session_summaries(events: DataFrame) -> DataFrame:
     """Per user session of typed events (repeats removed): event count, type flags, the 12
     subtype counts and ``session_type``. Computed with map-side combining aggregates."""
-    per_user = distinct_events(events).groupBy("user_id").agg(*_flat_flags(), *_subtype_counts_flat())
+    per_user = distinct_events(events).groupBy("user_id").agg(*flat_session_flags(), *_subtype_counts_flat())
     return per_user.withColumn("session_type", session_type_of(
         F.col("n_events"), F.coalesce(F.col("submitted"), F.lit(False)),
         F.coalesce(F.col("clicked"), F.lit(False)), F.coalesce(F.col("shown"), F.lit(False)),

@@ -107,7 +107,7 @@ def run_city_sessions(spark: SparkSession, inputs: Paths, output: str, seed: int
         F.count_if("_passive").alias("showers"), F.count_if(F.col("_passive") & ~F.col("_kept")).alias("showers_dropped"),
         F.sum(F.when(F.col("_kept"), F.col("_n")).otherwise(0)).alias("events_after"))
     kept = sessions.filter("_kept").withColumn("bucket", city_bucket(F.col("city"), n_buckets))
-    writers.write_city_buckets(kept, output, ss.city_session_line(kept), n_buckets, files)
+    writers.write_city_buckets(kept, output, ss.city_session_line(kept), files)
     return _counts(obs)
 
 

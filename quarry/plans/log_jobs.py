@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import events as ev
 from quarry.operators import sessions as ss
 from quarry.operators import vehicles as vh
-from quarry.sources.readers import read_table
+from quarry.operators.session_store import SessionStore
+from quarry.session import scratch_path
+from quarry.sources.readers import read_city_buckets, read_table
+from quarry.sources.writers import write_city_buckets
 
 
 def _raw_log(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,6 +93,13 @@ def city_sessions_bucketed(spark: SparkSession, tables: str) -> DataFrame:
     return ss.city_sessions_bucketed(_short(spark, tables))
 
 
+def city_sessions_written(spark: SparkSession, tables: str) -> DataFrame:
+    """The sampled city sessions written as text into six sorted outputs, and read back with their places."""
+    sessions, path = city_sessions_bucketed(spark, tables), scratch_path(spark, "city-sessions")
+    write_city_buckets(sessions, path, ss.city_session_line(sessions))
+    return read_city_buckets(spark, path)
+
+
 def city_session_counters(spark: SparkSession, tables: str) -> DataFrame:
     """Audit counts of the city-session sampler."""
     return ss.city_session_counters(_short(spark, tables))
@@ -101,6 +112,25 @@ def city_bucket_assignment(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- user sessions from the log
 
+def session_store_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Each delivery day merged into the stored user sessions, and what it changed for which user.
+
+    The events are first laid out in one folder per delivery day, as logs arrive.
+    """
+    staged, arrival = scratch_path(spark, "deliveries"), F.regexp_extract("source_file", r"dt=(\d{4}-\d{2}-\d{2})", 1)
+    log = _raw_log(spark, tables).withColumn("arrival_date", arrival.try_cast("date"))
+    ev.parse_event_log(log, keep=("arrival_date",)).write.partitionBy("arrival_date").parquet(staged)
+    log = spark.read.parquet(staged)
+    days = [row[0] for row in log.select("arrival_date").distinct().orderBy("arrival_date").collect()]
+    store, changes = SessionStore(spark, scratch_path(spark, "session-store")), None
+    for day in days:
+        changed = store.merge(log.where(F.col("arrival_date").eqNullSafe(F.lit(day)))).select(
+            F.lit(day).cast("date").alias("arrival_date"), "user_id", "events_added", "late_events",
+            F.col("n_events").alias("events_after"), "session_type")
+        changes = changed if changes is None else changes.union(changed)
+    return changes
+
+
 def user_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """One time-ordered session per user of valid lines, repeats removed."""
     return ss.user_sessions(_parsed_log(spark, tables))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry import streaming as st
+from quarry.plans.log_jobs import PARSE_EVENT_LOG_SQL
 from quarry.schemas import EVENT_LOG_SCHEMA
 from quarry.session import scratch_path
 from pyspark.sql.types import StringType, StructField, StructType
@@ -74,6 +75,15 @@ def run_vin_activity(spark: SparkSession, run: StreamRun) -> DataFrame:
     return st.vin_activity_from_state(state)
 
 
+def run_vehicle_catalog(spark: SparkSession, run: StreamRun, compact_after: int = 10) -> DataFrame:
+    """Process all available log files; return the current record of every vehicle."""
+    table = st.CompactedTable(spark, run.output, st.merge_vehicle_records, compact_after)
+    table.add(st.vehicle_records(spark.createDataFrame([], LOG_SCHEMA)), -1)  # readable before any input arrives
+    q = st.run_to_compacted_table(_file_stream(spark, run, LOG_SCHEMA), st.vehicle_records, table, run.checkpoint)
+    q.awaitTermination()
+    return st.vehicle_catalog(table.read())
+
+
 def streaming_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Word counts maintained by a stream over the corpus table's files."""
     return run_word_count(spark, new_run(spark, _table_source(tables, "text_lines"), "word-count"))
@@ -87,3 +97,18 @@ def streaming_field_profile(spark: SparkSession, tables: str) -> DataFrame:
 def streaming_vin_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Per-vehicle session activity maintained by a stream over the click-log table's files."""
     return run_vin_activity(spark, new_run(spark, _table_source(tables, "event_log"), "vin-activity"))
+
+
+def streaming_vehicle_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """One current record per vehicle, kept by a stream over the click-log table's files in a compacted table."""
+    return run_vehicle_catalog(spark, new_run(spark, _table_source(tables, "event_log"), "vehicle-catalog"), compact_after=1)
+
+
+STREAMING_VEHICLE_CATALOG_SQL = """
+WITH e AS (SELECT * FROM ({events}) WHERE vin IS NOT NULL)
+SELECT vin, count(*) AS events, min(event_time) AS first_seen_at, max(event_time) AS last_seen_at, {latest}
+FROM e GROUP BY vin
+""".format(events=PARSE_EVENT_LOG_SQL, latest=", ".join(
+    f"max({{'t': event_time, 'k': {key}, 'v': {column}}}) FILTER (WHERE {usable}).v AS {column}" for column, key, usable in [
+        (c, f"encode({c})", f"{c} IS NOT NULL") for c in ("make", "model")] + [("year", "year", "year IS NOT NULL")]
+    + [("trim", "encode(trim)", "trim IS NOT NULL"), ("price", "price", "price > 0"), ("mileage", "mileage", "mileage > 0")]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.schemas import (EVENT_LOG_SCHEMA, IMPRESSION_SCHEMA, LISTING_FIELDS,
@@ -82,3 +82,19 @@ def read_session_records(spark: SparkSession, paths: str | Iterable[str], fmt: s
     if fmt == "avro":
         return reader.format(AVRO).load(split_paths(paths))
     return reader.format(fmt).load(split_paths(paths))
+
+
+def read_city_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """``bucket, position, line``: the lines of city-hashed outputs with their 0-based places in each output.
+
+    Lines are numbered where they are read. The sizes of the pieces before, one row per piece of a
+    file, turn the numbers into places, so no output is read by a single task.
+    """
+    lines = spark.read.text(path).select(
+        F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("number"))
+    earlier = Window.partitionBy("bucket").orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = lines.groupBy("bucket", "file", "start").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("n")) \
+                  .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return (lines.join(F.broadcast(pieces), ["bucket", "file", "start"])
+                 .select("bucket", (F.col("number") - F.col("first") + F.col("before")).alias("position"), "line"))

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.sessions import sort_sessions
+from quarry.operators.vehicles import sort_report
 from quarry.schemas import SESSION_RECORD_AVRO_SCHEMA
+from quarry.session import materialize
 from quarry.sources.readers import AVRO
 
 
@@ -55,31 +58,21 @@ def write_tuple_text(df: DataFrame, line: Column, order: list[str | Column] | No
     out.select("value").write.mode(mode).text(path)
 
 
-def write_city_buckets(df: DataFrame, path: str, line: Column, n: int = 6, files: int | None = None,
-                       mode: str = "overwrite") -> None:
-    """Write sessions into ``n`` city-hashed outputs, the folders ``bucket=k``.
+def write_city_buckets(df: DataFrame, path: str, line: Column, files: int | None = None, mode: str = "overwrite") -> None:
+    """Write sessions into city-hashed outputs, the folders ``bucket=k`` of the column ``bucket``.
 
-    All sessions of a city share a bucket, and each output is sorted by user id as text,
-    then city. With ``files=None`` each bucket is one file written by one task. With a
-    number, rows are range-partitioned on (bucket, user, city) into that many tasks, so a
-    bucket holding a hot city is written by several tasks; its part files, taken in name
-    order, are still one sorted sequence. ``df`` must carry ``bucket`` in ``[0, n)``.
+    All sessions of a city share a bucket. Each output is sorted by user id as text, then city: its
+    files, taken in name order, are one sorted sequence. A large output is written by several tasks;
+    ``files`` sets the number of tasks for all outputs together.
     """
-    rows = df.select("bucket", "user_id", "city", line.alias("value"))
-    if files is None:
-        rows = rows.repartition(n, "bucket")
-    else:
-        rows = rows.repartitionByRange(files, F.col("bucket"), F.col("user_id").asc_nulls_first(),
-                                       F.col("city").asc_nulls_first())
-    (rows.sortWithinPartitions("bucket", F.col("user_id").asc_nulls_first(), F.col("city").asc_nulls_first())
-         .select("bucket", "value")
-         .write.mode(mode).partitionBy("bucket").text(path))
+    # dealing out ranges reads the rows twice, so they are computed once before
+    rows = materialize(df.select("bucket", "user_id", "city", line.alias("value")))
+    sort_sessions(rows, ["bucket"], files).select("bucket", "value").write.mode(mode).partitionBy("bucket").text(path)
 
 
 def write_single_csv(df: DataFrame, order: list[str], path: str, mode: str = "overwrite") -> None:
     """Write a (small) report as one headerless CSV file sorted by ``order``."""
-    (df.repartition(1).sortWithinPartitions(*order)
-       .write.mode(mode).option("header", "false").csv(path))
+    sort_report(df, order).coalesce(1).write.mode(mode).option("header", "false").csv(path)
 
 
 def write_session_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:

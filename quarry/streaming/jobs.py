@@ -48,3 +48,29 @@ def vin_activity_from_state(user_state: DataFrame) -> DataFrame:
     features = user_state.filter(F.col("vin").isNotNull()).select("user_id", "vin", clicked.alias("clicked"),
                                                                  "edited")
     return vin_activity(features)
+
+
+# Columns of the vehicle catalog, each with its latest usable value.
+CATALOG_VALUES = ["make", "model", "year", "trim", "price", "mileage"]
+
+
+def vehicle_records(raw_log: DataFrame) -> DataFrame:
+    """Per vehicle of some raw log lines: its valid lines, their first and last time, and the latest known value
+    of each catalog column with its time. Such records merge in any order."""
+    events = parse_event_log(raw_log).where(F.col("vin").isNotNull())
+    usable = {c: F.col(c) > 0 if c in ("price", "mileage") else F.col(c).isNotNull() for c in CATALOG_VALUES}
+    return events.groupBy("vin").agg(
+        F.count(F.lit(1)).alias("events"), F.min("event_time").alias("first_seen_at"), F.max("event_time").alias("last_seen_at"),
+        *[F.max(F.when(known, F.struct("event_time", c))).alias(c) for c, known in usable.items()])
+
+
+def merge_vehicle_records(records: DataFrame) -> DataFrame:
+    """One record per vehicle from the records of several batches."""
+    return records.groupBy("vin").agg(
+        F.sum("events").alias("events"), F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at"),
+        *[F.max(c).alias(c) for c in CATALOG_VALUES])
+
+
+def vehicle_catalog(records: DataFrame) -> DataFrame:
+    """The catalog's plain columns: of values known at the same latest time, the largest."""
+    return records.select("vin", "events", "first_seen_at", "last_seen_at", *[F.col(f"{c}.{c}").alias(c) for c in CATALOG_VALUES])

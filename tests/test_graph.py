@@ -51,3 +51,23 @@ def test_long_chains_form_one_component(spark):
     chain += [(f"u{i}", f"v{((i + 1) * 211) % 500:03d}") for i in range(499)]
     got = vin_user_components(spark.createDataFrame(chain, "user_id string, vin string")).collect()
     assert {tuple(r)[1:] for r in got} == {("v000", 500, 500)} and len(got) == 500
+
+
+def test_standing_is_close_to_the_dense_solution(spark):
+    import random
+    import numpy as np
+    from quarry.operators.graph import standing
+    draw = random.Random(1)
+    links = {(f"n{draw.randrange(40)}", f"n{int(60 * draw.random() ** 3)}"): draw.randrange(1, 9) for _ in range(200)}
+    links |= {("x", "x"): 2, ("y", "z"): 1, ("z", "y"): 5}  # a node of its own and a closed circle
+    rows = standing(spark.createDataFrame([(*k, v) for k, v in links.items()], "sender string, recipient string, weight long")).collect()
+    place = {r.node: i for i, r in enumerate(rows)}
+    assert place.keys() == {node for pair in links for node in pair}
+    n, passed = len(place), np.zeros((len(place), len(place)))
+    for (sender, recipient), weight in links.items():
+        passed[place[recipient], place[sender]] = weight
+    sent = passed.sum(axis=0)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * np.where(sent > 0, passed / np.maximum(sent, 1), 1 / n), np.full(n, 0.15 / n))
+    assert np.allclose([r.score for r in rows], exact, rtol=1e-3, atol=0)
+    assert [r.senders for r in rows] == (passed > 0).sum(axis=1).tolist()
+    assert standing(spark.createDataFrame([], "sender string, recipient string, weight long")).count() == 0

@@ -148,3 +148,26 @@ def test_city_buckets_range_partitioned_stay_sorted(spark, small_tables):
         total += len(keys)
         assert keys == sorted(keys, key=lambda k: (k[0].encode(), k[1].encode()))
     assert total == sessions.count()
+
+
+def test_city_sessions_are_read_back_in_their_places(spark):
+    """Sessions of a few users and cities, some with line breaks, nulls and empty names, made up for the test."""
+    from quarry.sources import read_city_buckets
+    cities = ["Ocala", "San\nTomé", "a\r\nb", None, "null", "", "Oakvale"]
+    rows = [(user, city, "click", "badges", f"2017-09-2{i % 9} 10:00:00", "V1") for i in range(3) for user in ["u10", "u9", "ü", "u1"] for city in cities]
+    short = spark.createDataFrame(rows, "user_id string, city string, event_type string, event_subtype string, event_time string, vin string")
+    sessions = ss.city_sessions_bucketed(short)
+    want = {}
+    key = lambda r: (r.user_id.encode(), r.city is not None, (r.city or "").encode())
+    for r in sorted(sessions.collect(), key=key):
+        events = ", ".join(f"<{e.event_type}:{e.event_subtype},{e.event_time},{e.vin}>" for e in r.events)
+        city = "null" if r.city is None else r.city.replace("\r", " ").replace("\n", " ")
+        want.setdefault(r.bucket, []).append(f"(({r.user_id},{city}),[{events}])")
+    for files in (None, 1, 17):
+        folder = tempfile.mkdtemp(prefix="quarry-buckets-test-")
+        writers.write_city_buckets(sessions, f"{folder}/b", ss.city_session_line(sessions), files)
+        got = {}
+        for r in read_city_buckets(spark, f"{folder}/b").orderBy("bucket", "position").collect():
+            assert r.position == len(got.setdefault(r.bucket, []))
+            got[r.bucket].append(r.line)
+        assert got == want

@@ -93,3 +93,28 @@ def test_field_profile_stopped_mid_stream_resumes_exactly(spark, small_tables):
     _copy_files(f"{root}/staged", run.source, names[3:])
     final = sj.run_field_profile(spark, run)
     assert normalise(final.collect()) == normalise(ev.field_value_profile(raw).collect())
+
+
+def test_vehicle_catalog_survives_stops_in_any_order_of_arrival(spark, small_tables, monkeypatch):
+    import pytest
+    from quarry.streaming import CompactedTable
+    raw = spark.read.parquet(f"{small_tables}/event_log.parquet")
+    root = tempfile.mkdtemp(prefix="quarry-stream-test-")
+    raw.repartition(5).write.parquet(f"{root}/staged")
+    names = _parquet_names(f"{root}/staged")
+    run = sj.StreamRun(source=f"{root}/landing", checkpoint=f"{root}/ckpt", output=f"{root}/out", max_files_per_batch=1)
+    _copy_files(f"{root}/staged", run.source, names[3:])
+    assert sj.run_vehicle_catalog(spark, run, compact_after=2).count() > 0
+    _copy_files(f"{root}/staged", run.source, names[:3])
+    # the query stops after a new base is written but before it is listed
+    with monkeypatch.context() as patched:
+        patched.setattr(CompactedTable, "compact", lambda self: self.read().write.parquet(self.commits.new_folder("base")) or 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            sj.run_vehicle_catalog(spark, run, compact_after=2)
+    final = sj.run_vehicle_catalog(spark, run, compact_after=2)
+    whole = sj.st.vehicle_catalog(sj.st.vehicle_records(raw))
+    assert normalise(final.collect()) == normalise(whole.collect())
+    empty = sj.StreamRun(source=f"{root}/staged", checkpoint=f"{root}/ckpt2", output=f"{root}/out2")
+    table = CompactedTable(spark, empty.output, sj.st.merge_vehicle_records)
+    table.add(sj.st.vehicle_records(raw.limit(0)), -1)
+    assert table.read().count() == 0
