@@ -9,6 +9,8 @@ score well enough belong to it too.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -43,8 +45,6 @@ ARTICLE_POINTS = 25.0
 POINT_SHARES = (1.0, 0.5, 1 / 6, 1 / 9, 1 / 12)
 # An element beside the best one is kept from this share of its score.
 SIBLING_SHARE = 0.2
-# A paragraph beside it is kept if it is longer than this and not mostly links.
-LONG_PARAGRAPH = 80
 
 
 class Element:
@@ -58,6 +58,13 @@ class Element:
         self.points, self.chars, self.linked = 0.0, 0, 0
         self.kept = False
 
+    def with_parents(self) -> Iterator[Element]:
+        """The element and all that hold it, inside out."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
+
     def score(self) -> float:
         return self.points * (1 - self.linked / max(self.chars, 1))
 
@@ -72,6 +79,7 @@ class PageReader(HTMLParser):
         self.blocks: list[tuple[Element, str, int]] = []
         self.text: list[str] = []
         self.linked = 0
+        self.open = Counter()
 
     def updatepos(self, i, j):
         return j  # line numbers are of no use here
@@ -90,10 +98,14 @@ class PageReader(HTMLParser):
 
     def close_to(self, tags: set[str], within: set[str] | None) -> None:
         """Close the nearest open element of ``tags``, unless one of ``within`` (null: any block) holds it."""
+        if not any(self.open[tag] for tag in tags):
+            return
         element = self.current
         while element.parent is not None:
             if element.tag in tags:
-                self.current = element.parent
+                while self.current is not element.parent:
+                    self.open[self.current.tag] -= 1
+                    self.current = self.current.parent
                 return
             if element.tag in within if within is not None else element.tag not in INLINE:
                 return
@@ -122,6 +134,7 @@ class PageReader(HTMLParser):
         self.current = Element(tag, self.current, skipped)
         self.current.named = named
         self.elements.append(self.current)
+        self.open[tag] += 1
 
     def handle_endtag(self, tag):
         if tag in EMPTY:
@@ -151,15 +164,6 @@ def _left_out(elements: list[Element], wrappers: set[Element]) -> set[Element]:
     return out
 
 
-def _around(element: Element | None) -> set[Element]:
-    """An element and all that hold it."""
-    found = set()
-    while element is not None:
-        found.add(element)
-        element = element.parent
-    return found
-
-
 def _best(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> tuple[Element | None, float]:
     """The element that scores best with these blocks, and its score; all elements get their points."""
     for element in elements:
@@ -196,14 +200,14 @@ def main_text(html: str | None) -> str:
     reader.close()
     reader.end_block()
     elements, blocks = reader.elements, reader.blocks
-    wrappers = set().union(*(_around(e) for e in elements if e.tag == "main"))
+    wrappers = set().union(*(e.with_parents() for e in elements if e.tag == "main"))
     out = _left_out(elements, wrappers)
     if any(element in out for element, _, _ in blocks):
         likely, score = _best(elements, blocks)
         blocks = [block for block in reader.blocks if block[0] not in out]
         best, score_outside = _best(elements, blocks)
         if likely in out and score_outside < SIBLING_SHARE * score:
-            out = _left_out(elements, wrappers | _around(likely))
+            out = _left_out(elements, wrappers.union(likely.with_parents()))
             blocks = [block for block in reader.blocks if block[0] not in out]
             best, _ = _best(elements, blocks)
     else:
@@ -211,10 +215,12 @@ def main_text(html: str | None) -> str:
     if best is None:
         return "\n".join(text for _, text, _ in blocks)
     enough = SIBLING_SHARE * best.score()
+    # an article that holds the best element is kept whole
+    best = next((e for e in best.with_parents() if e.tag in ARTICLE), best)
     for element in elements:
         beside = element.parent is best.parent and (
             element.tag == "h1"
-            or element.tag == "p" and element.chars > LONG_PARAGRAPH and element.linked < 0.25 * element.chars
+            or element.tag == "p" and element.linked < 0.25 * element.chars
             or element.points > 0 and element.score() >= enough)
         element.kept = element is best or beside or element.parent is not None and element.parent.kept
     return "\n".join(text for element, text, _ in blocks if element.kept)
