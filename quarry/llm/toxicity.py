@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from quarry.llm import logistic
 from quarry.llm.labelled import labelled_sample
 from quarry.llm.words import words
+from quarry.session import materialize
 
 # Names of groups by kind; the first word of each line is the neutral one.
 GROUP_NAMES = [line.encode().split() for line in (
@@ -43,7 +44,8 @@ MIN_DIFFERENCE = 5.0
 MIN_TEXTS = 8
 
 SAMPLE_TYPE = StructType([StructField("features", ArrayType(LongType())),
-                          StructField("swapped", ArrayType(ArrayType(LongType())))])
+                          StructField("gone", ArrayType(ArrayType(LongType()))),
+                          StructField("new", ArrayType(ArrayType(LongType())))])
 
 
 def features(text_words: list[bytes]) -> np.ndarray:
@@ -64,20 +66,34 @@ def counterfactuals(text_words: list[bytes]) -> list[list[bytes]]:
 
 @F.pandas_udf(SAMPLE_TYPE)
 def _sample_features(texts: pd.Series) -> pd.DataFrame:
-    split = [words(text) for text in texts]
-    return pd.DataFrame({"features": [features(w) for w in split],
-                         "swapped": [[features(c) for c in counterfactuals(w)] for w in split]})
+    """The features of each text, and those that each counterfactual copy loses and gains."""
+    rows = []
+    for text in texts:
+        own = features(text_words := words(text))
+        copies = [features(copy) for copy in counterfactuals(text_words)]
+        rows.append((own, [np.setdiff1d(own, copy) for copy in copies], [np.setdiff1d(copy, own) for copy in copies]))
+    return pd.DataFrame(rows, columns=SAMPLE_TYPE.names)
 
 
-def _telling_features(codes: np.ndarray, toxic: np.ndarray, n_toxic: int, n_other: int) -> np.ndarray:
-    """Codes used by clearly different shares of toxic and other texts."""
-    names, place = np.unique(codes, return_inverse=True)
-    in_toxic = np.bincount(place, toxic, minlength=len(names))
-    in_all = np.bincount(place, minlength=len(names))
-    share = in_all / (n_toxic + n_other)
-    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_other)) + 1e-9
-    difference = in_toxic / n_toxic - (in_all - in_toxic) / n_other
-    return names[(in_all >= MIN_TEXTS) & (np.abs(difference) > MIN_DIFFERENCE * error)]
+def _telling_features(sample: DataFrame, n_toxic: int, n_other: int) -> np.ndarray:
+    """Codes used by clearly different shares of toxic and other texts, in order."""
+    share = F.col("in_all") / (n_toxic + n_other)
+    error = F.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_other)) + 1e-9
+    difference = F.col("in_toxic") / n_toxic - (F.col("in_all") - F.col("in_toxic")) / n_other
+    counts = (sample.select(F.explode("features").alias("code"), "label").groupBy("code")
+                    .agg(F.count(F.lit(1)).alias("in_all"), F.sum("label").alias("in_toxic")).where(F.col("in_all") >= MIN_TEXTS))
+    telling = counts.where(F.abs(difference) > MIN_DIFFERENCE * error).select("code").toArrow()
+    return np.sort(telling["code"].to_numpy())
+
+
+def _only(names: np.ndarray, codes: Column) -> Column:
+    """Lists of codes without those that aren't among ``names``."""
+
+    @F.pandas_udf("array<long>")
+    def keep(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda codes: codes[np.isin(codes, names)])
+
+    return keep(codes)
 
 
 def _rows(feature_lists: list[np.ndarray], names: np.ndarray, signs: list[np.ndarray] | None = None):
@@ -96,26 +112,25 @@ def fit_toxicity(sample: DataFrame, limit: int = SAMPLE_LIMIT, swap_penalty: flo
                  ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray, float]:
     """Feature codes, their weights and the bias, from rows of ``text`` (bytes) and ``label``.
 
-    At most ``limit`` rows reach the driver, as numbers. With labels of one kind only, no
-    feature is kept and the score is that label's share.
+    At most ``limit`` rows are used. Only telling features reach the driver, as numbers, so long texts
+    don't add to its memory. With labels of one kind only, no feature is kept and the score is that
+    label's share.
     """
-    table = sample.select(_sample_features("text").alias("f"), "label").select("f.*", "label").limit(limit).toArrow()
-    labels = np.asarray(table["label"].to_pylist(), float)
-    lists = [np.asarray(x.values, np.int64) for x in table["features"]]
-    n_toxic = int(labels.sum())
-    if not 0 < n_toxic < len(labels):
-        share = (n_toxic + 0.5) / (len(labels) + 1)
+    sample = materialize(sample.select(_sample_features("text").alias("f"), "label").select("f.*", "label").limit(limit))
+    n, n_toxic = (int(x or 0) for x in sample.agg(F.count(F.lit(1)), F.sum("label")).first())
+    if not 0 < n_toxic < n:
+        share = (n_toxic + 0.5) / (n + 1)
         return np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share)))
-    repeated = np.repeat(labels, [len(codes) for codes in lists])
-    names = _telling_features(np.concatenate(lists), repeated, n_toxic, len(labels) - n_toxic)
-    changes, signs = [], []
-    for codes, swapped in zip(lists, table["swapped"].to_pylist()):
-        for other in swapped:
-            gone, new = np.setdiff1d(codes, other), np.setdiff1d(np.asarray(other, np.int64), codes)
-            changes.append(np.concatenate([gone, new]))
-            signs.append(np.repeat([-1.0, 1.0], [len(gone), len(new)]))
-    weights, bias = logistic.fit(_rows(lists, names), labels, len(names), ridge,
-                                 unchanged=_rows(changes, names, signs), unchanged_weight=swap_penalty)
+    names = _telling_features(sample, n_toxic, n - n_toxic)
+    table = sample.select(_only(names, F.col("features")).alias("features"), "label").toArrow()
+    swaps = sample.select(F.inline(F.arrays_zip("gone", "new"))).select(
+        _only(names, F.col("gone")).alias("gone"), _only(names, F.col("new")).alias("new")).toArrow()
+    arrays = lambda column: [np.asarray(codes.values, np.int64) for codes in column]
+    gone, new = arrays(swaps["gone"]), arrays(swaps["new"])
+    changes = [np.concatenate(pair) for pair in zip(gone, new)]
+    signs = [np.repeat([-1.0, 1.0], [len(g), len(n)]) for g, n in zip(gone, new)]
+    weights, bias = logistic.fit(_rows(arrays(table["features"]), names), np.asarray(table["label"].to_numpy(), float), len(names),
+                                 ridge, unchanged=_rows(changes, names, signs), unchanged_weight=swap_penalty)
     return names, weights, bias
 
 
