@@ -33,7 +33,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     ranked = with_global_position(totals, [F.col("source").asc_nulls_last()], name="place")
-    weight = F.element_at(F.array(*map(F.lit, weights)), F.pmod(F.col("place") - 1, F.lit(len(weights))) + 1)
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(F.col("place") - 1, F.lit(len(weights))) + 1).cast("int"))
     ranked = materialize(ranked.select("source", "source_size", weight.cast("double").alias("weight"),
                                        (F.col("source_size") * MOST_COPIES).cast("double").alias("most")))
     # words per unit of weight; each round sets aside the sources that reach their limit with it
