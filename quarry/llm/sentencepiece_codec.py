@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -28,7 +29,7 @@ class PrefixTableCodec:
     """Encodes and decodes texts exactly as a BPE model with byte fallback and no text changes does.
 
     Texts are cut where no piece can reach across, and the ids of such parts are remembered, at
-    most ``remembered`` parts and pairs of tokens.
+    most ``remembered`` parts and pairs of tokens, until :meth:`forget`.
     """
 
     def __init__(self, model: bytes, remembered: int = 1_000_000):
@@ -52,6 +53,11 @@ class PrefixTableCodec:
         self.limit = remembered
         self.known = _Parts(self)
 
+    def forget(self) -> None:
+        """Free what was remembered. Parts and pairs lie side by side in memory, so both must go."""
+        self.known.clear()
+        self.pairs.clear()
+
     def _part_pattern(self) -> re.Pattern:
         """Parts that no piece links: words and runs of other marks, each with the spaces before it."""
         kind = lambda c: 0 if c == SPACE else 1 if re.match(f"[{LETTERS}]", c) else 2
@@ -185,8 +191,10 @@ def encode_documents(documents: DataFrame, model_file: str | None = None) -> Dat
         model = documents.sparkSession.sparkContext.broadcast(file.read())
 
     @F.pandas_udf(ENCODED)
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = codec(model.value)
-        return pd.DataFrame([known.round_trip(text) for text in texts], columns=ENCODED.names)
+        for texts in batches:
+            yield pd.DataFrame([known.round_trip(text) for text in texts], columns=ENCODED.names)
+        known.forget()  # an idle worker would hold it
 
     return documents.withColumn("encoded", encode("text"))
