@@ -7,9 +7,10 @@ with a common pick are candidates; an alignment within a narrow band then decide
 the connected components of the aligned pairs.
 
 Exact copies are one text here, so they cost nothing further. A pick that many texts share is
-never expanded into all pairs: its texts are compared with a few leaders, which joins most copies at little cost. What leaders cannot show is
-found at the end: two texts of similarity 0.8 must share one of their rarest shingles, so texts of
-different classes that do are aligned as well.
+never expanded into all pairs: its texts are compared with the most typical of them, which joins
+most copies at little cost. What these leaders cannot show is found at the end: two texts of
+similarity 0.8 must share one of their rarest shingles, so texts of different classes that do are
+aligned as well.
 """
 
 from __future__ import annotations
@@ -36,9 +37,6 @@ SIMILARITY = 0.8
 PICKS, PICKED = 32, 6
 # Short texts also get picks of two shingles, as one edit changes a large part of them.
 SHORT_SHINGLES, SHORT_PICKS, SHORT_PICKED = 24, 12, 2
-# Rounds with leaders, and leaders of one pick in a round after the first. They only save work: fewer
-# or more of them give the same classes.
-LEADER_ROUNDS, LEADERS = 2, 8
 # Hashes of candidate texts up to which they are sent to all tasks; more are joined by a shuffle.
 BROADCAST_TEXTS = 500_000
 
@@ -135,29 +133,22 @@ def _similarities(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([aligned_similarity(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) for x, y in zip(a, b)], dtype=float)
 
 
-def _draw(attempt: int, node: str) -> Column:
-    """The place of a text in an attempt's order."""
-    return F.xxhash64(F.lit(attempt), node)
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """``a, b, weight``: texts with the leaders of their picks, and how typical each leader is.
 
-
-def _leader_pairs(members: DataFrame, attempt: int) -> DataFrame:
-    """Pairs of texts of different classes to align: each text of a pick with the pick's leaders.
-
-    Texts come in an order that differs between attempts but is the same for all picks, so a
-    group that shares many picks has few different leaders. The first attempt takes the first
-    text of each pick; later ones take the first text of each of ``LEADERS`` parts. Leaders are
-    found by a combining aggregate, so a pick that very many texts share is never gathered.
+    The leader of a pick is its most typical text, that whose picks the most texts share. In a
+    group of edited copies this is the text nearest to what they were made from, so it is alike to
+    most of them, and it leads nearly all picks of the group. Leaders are found by a combining
+    aggregate, so a pick that very many texts share is never gathered.
     """
-    draw = _draw(attempt, "node")
-    part = F.pmod(draw, F.lit(LEADERS if attempt else 1))
-    leaders = (members.groupBy("pick", part.alias("part"))
-                      .agg(F.min(F.struct(F.shiftright(draw, 4).alias("draw"), "node", "shingles", "class")).alias("leader")))
+    typical = materialize(members.groupBy("node").agg(F.struct(F.sum("texts").alias("texts"), "node").alias("weight")))
+    members = members.join(typical, "node")
+    leaders = members.groupBy("pick").agg(F.max(F.struct("weight", "shingles")).alias("leader"))
     near = ((F.least("shingles", "leader.shingles") >= SIMILARITY * F.greatest("shingles", "leader.shingles"))
-            & (F.col("class") != F.col("leader.class")))
-    return (members.join(leaders.select("pick", "leader"), "pick").where(near)
-                   .groupBy(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
-                   .agg(F.min(F.least("class", "leader.class")).alias("class_a"),
-                        F.min(F.greatest("class", "leader.class")).alias("class_b")))
+            & (F.col("weight") < F.col("leader.weight")))
+    return (members.join(leaders, "pick").where(near)
+                   .groupBy(F.col("node").alias("a"), F.col("leader.weight.node").alias("b"))
+                   .agg(F.first("leader.weight").alias("weight")))
 
 
 def _rare_shingles(texts: DataFrame) -> DataFrame:
@@ -192,8 +183,7 @@ def _rare_pairs(rare: DataFrame, classes: DataFrame) -> DataFrame:
     near = ((F.col("class_a") < F.col("class_b")) & (F.least("after_a", "after_b") >= least)
             & (F.least("shingles_a", "shingles_b") >= SIMILARITY * F.greatest("shingles_a", "shingles_b")))
     return (a.join(b, "shingle").where(near)
-             .groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
-             .agg(F.min("class_a").alias("class_a"), F.min("class_b").alias("class_b")))
+             .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -205,45 +195,27 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     sketches = materialize(texts.select("node", _sketches("text").alias("s")).select("node", "s.*"))
     members = (sketches.groupBy("node").agg(F.first("shingles").alias("shingles"), F.first("picks").alias("picks"))
                        .select("node", "shingles", F.explode("picks").alias("pick")))
-    shared = members.groupBy("pick").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("pick")
+    shared = members.groupBy("pick").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     members = materialize(members.join(shared, "pick"))
     candidates = materialize(members.select("node").distinct())
     few = candidates.count() <= BROADCAST_TEXTS
     texts = materialize(texts.join(F.broadcast(candidates) if few else candidates, "node")
                              .groupBy("node").agg(F.first("text").alias("text"))
                              .select("node", _packed_shingles("text").alias("packed")))
-    first = texts.select(F.col("node").alias("a"), F.col("packed").alias("packed_a"))
-    second = texts.select(F.col("node").alias("b"), F.col("packed").alias("packed_b"))
-    classes = candidates.withColumn("class", F.col("node"))
-    tested = links = None
-    for attempt in range(LEADER_ROUNDS + 1):
-        if attempt < LEADER_ROUNDS:
-            pairs = _leader_pairs(members.join(classes, "node"), attempt)
-        else:
-            pairs = _rare_pairs(_rare_shingles(texts), classes)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        aligned = materialize(pairs.join(first, "a").join(second, "b").select(
-            "a", "b", "class_a", "class_b", (_similarities("packed_a", "packed_b") > 0).alias("alike")))
-        tested = aligned.select("a", "b") if tested is None else tested.union(aligned.select("a", "b"))
-        found = aligned.where("alike").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
-        links = found if links is None else links.union(found)
-        if attempt < LEADER_ROUNDS:
-            classes = materialize(_one_step(classes, found))
-    # one step a round was enough to go on; here all links are followed to their ends
-    merged = connected_components(links).withColumnRenamed("component", "class")
-    return candidates.join(merged, "node", "left").select("node", F.coalesce("class", "node").alias("class"))
-
-
-def _one_step(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``classes`` with each one replaced by the linked one that leads it in the first attempt's order.
-
-    Texts linked to one leader so get its class at once.
-    """
-    a, b = (F.struct(_draw(0, name).alias("draw"), F.col(name).alias("class")) for name in "ab")
-    leaders = (links.select(F.greatest(a, b)["class"].alias("class"), F.least(a, b).alias("leader"))
-                    .groupBy("class").agg(F.min("leader")["class"].alias("leader")))
-    return classes.join(leaders, "class", "left").select("node", F.coalesce("leader", "class").alias("class"))
+
+    def align(pairs: DataFrame) -> DataFrame:
+        first, second = (texts.select(F.col("node").alias(side), F.col("packed").alias(f"packed_{side}")) for side in "ab")
+        alike = _similarities("packed_a", "packed_b") > 0
+        return materialize(pairs.join(first, "a").join(second, "b").select(*pairs.columns, alike.alias("alike")))
+
+    led = align(_leader_pairs(members))
+    leaders = led.where("alike").groupBy(F.col("a").alias("node")).agg(F.max("weight")["node"].alias("class"))
+    classes = materialize(candidates.join(leaders, "node", "left").select("node", F.coalesce("class", "node").alias("class")))
+    tested = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = align(_rare_pairs(_rare_shingles(texts), classes).join(tested, ["a", "b"], "left_anti"))
+    merged = connected_components(led.union(rest.withColumn("weight", F.lit(None)).select(*led.columns)).where("alike"))
+    return (candidates.join(merged.withColumnRenamed("component", "class"), "node", "left")
+                      .select("node", F.coalesce("class", "node").alias("class")))
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
