@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import with_global_position
@@ -127,8 +127,18 @@ def mix_sources(documents: DataFrame, seed: int = 13, weights: tuple[int, ...] =
     agree: documents of a source and size are chosen by a draw on ``seed`` and ``doc_id``. Texts
     without words fill no budget and are never taken.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sizes = materialize(documents.select("doc_id", "source", size.alias("size")))
+    return _mix_sizes(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), seed, weights)
+
+
+def word_count(text: Column) -> Column:
+    """Words between white space; 0 for a null text."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def _mix_sizes(sizes: DataFrame, seed: int, weights: tuple[int, ...]) -> DataFrame:
+    """``sizes`` (``doc_id, source, size`` and others) with ``source_size, target, copies``."""
+    kept = sizes.columns
+    sizes = materialize(sizes)
     targets = materialize(source_targets(sizes, weights))
     histogram = sizes.where(F.col("size") > 0).groupBy("source", "size").agg(F.count(F.lit(1)).alias("documents"))
     # one row per source and length, so a group is bounded by the number of different lengths
@@ -148,17 +158,17 @@ def mix_sources(documents: DataFrame, seed: int = 13, weights: tuple[int, ...] =
                            "source_size", "target"))
     copies = F.col("whole") + (F.col("place") - F.col("first") < F.col("extra")).cast("int")
     return (placed.join(groups, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
-                  .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies")))
+                  .select(*kept, "source_size", "target", copies.alias("copies")))
 
 
 def repeat_by_mix(documents: DataFrame, seed: int = 13, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """``documents`` with each row as often as the mix takes it: not at all up to three times.
 
-    Rows that repeat an id are mixed one by one but share their copies evenly, rounded up.
+    Each row has its own number of copies, also where rows repeat an id. Rows are told apart by their
+    place, so ``documents`` must be a stored table or another one that is read in the same order again.
+    All columns stay as they are.
     """
-    mixed = mix_sources(documents, seed, weights)
-    copies = (mixed.groupBy(F.col("doc_id").alias("_id"))
-                   .agg(F.ceil(F.sum("copies") / F.count(F.lit(1))).cast("int").alias("_copies")).where("_copies > 0"))
-    return (documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-                     .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-                     .select(*documents.columns))
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.monotonically_increasing_id().alias("place_read"))
+    sizes = rows.select("row.doc_id", "row.source", word_count(F.col("row.text")).alias("size"), "place_read")
+    copies = _mix_sizes(sizes, seed, weights).where("copies > 0").select("place_read", "copies")
+    return rows.join(copies, "place_read").select("row", F.explode(F.expr("array_repeat(0, copies)"))).select("row.*")
