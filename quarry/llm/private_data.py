@@ -3,9 +3,10 @@
 Addresses and numbers of known form are the seeds. The words around a seed make patterns, such as
 "call" before a number, or "call" before and "today" after it. The form of the number does not
 count, so "call +1 (212) 555-0199" also leads to "call (212) 555-0199". Patterns and the values seen with them
-form a graph that is scored in rounds: a pattern is as good as the values it is seen with, and a
-value as the patterns that lead to it. Values of good patterns that have no known form are
-identifiers too, for example a mistyped card number in a place where card numbers stand.
+form a graph that is scored in rounds. A pattern is as good as the values it is seen with. All values
+of a good pattern are identifiers, for example a mistyped card number in a place where card numbers
+stand, and count as seeds from then on. If they also stand after "badge", that word leads to badge
+numbers that no known form describes. The search ends when a round finds no further good pattern.
 
 Everything is built from SQL functions.
 """
@@ -40,17 +41,16 @@ KINDS = {
 # The kind of what only its context gives away.
 DISCOVERED = "identifier"
 
-# A word with at least six digits may be an identifier, and so may groups of digits with as many in all.
-CANDIDATE = r"(?<!\S)(?:[^\s0-9]*+[0-9]){6}\S*+"
+# A word with at least four digits may be an identifier, and so may groups of digits with six in all.
+CANDIDATE = r"(?<!\S)(?:[^\s0-9]*+[0-9]){4}\S*+"
 CANDIDATE_GROUPS = (r"(?<!\S)(?=[+(]*+[0-9](?:[\x20().-]{0,3}+[0-9]){5})"
                     r"[+(]*+[0-9]++(?:[\x20().-]{1,3}+[0-9]++)++\S*+")
-# Characters beside a value that are searched for the word before or after it.
+# Contexts are told apart by this many characters on either side of a value.
 CONTEXT_CHARS = 40
-ROUNDS = 3
-# A pattern needs this score, and this many different known values.
+# A pattern needs this share of seeds among its values, and this many different ones.
 GOOD_PATTERN, LEAST_SEEDS = 0.8, 3
-# Documents with discovered values up to which their list is sent to all tasks.
-BROADCAST_ROWS = 100_000
+# Spans, and documents with any, up to which their list (24 bytes each) is sent to all tasks.
+BROADCAST_SPANS = 200_000
 
 SPAN = "struct<start:int,rank:int,stop:int>"
 
@@ -108,20 +108,24 @@ def known_forms(documents: DataFrame) -> DataFrame:
 
 
 def good_patterns(mentions: DataFrame) -> DataFrame:
-    """``pattern`` of those that lead to known values nearly always, after scoring the graph in rounds."""
-    edges = materialize(mentions.groupBy("pattern", "value").agg(F.max("known").alias("known")))
-    values = None
-    for _ in range(ROUNDS):
-        scored = edges.withColumn("score", F.col("known").cast("double")) if values is None else (
-            edges.join(values, "value", "left")
-                 .withColumn("score", F.when(F.col("known"), 1.0).otherwise(F.coalesce("through", F.lit(0.0)))))
-        patterns = scored.groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + 0.5)).alias("score"),
-                                                 F.count_if("known").alias("seeds"))
-        patterns = materialize(patterns.where(F.col("seeds") >= LEAST_SEEDS))
-        # a value is doubtful only if each pattern that leads to it is
-        values = (edges.where(~F.col("known")).join(patterns, "pattern")
-                       .groupBy("value").agg((1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("score"), F.lit(1e-9)))))).alias("through")))
-    return patterns.where(F.col("score") >= GOOD_PATTERN).select("pattern")
+    """``pattern`` of those whose values are nearly all seeds, with the values they discover as further seeds.
+
+    Seeds are only ever added and each round must add a good pattern, so the rounds come to an end.
+    """
+    edges = materialize(mentions.groupBy("pattern", "value").agg(F.max("known").alias("seed")))
+    # patterns with fewer values can never have enough seeds
+    enough = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("values")).where(F.col("values") >= LEAST_SEEDS)
+    edges, n_good = materialize(edges.join(enough, "pattern")), 0
+    while True:
+        seeds = edges.where("seed").groupBy("pattern", "values").agg(F.count(F.lit(1)).alias("seeds"))
+        good = materialize(seeds.where((F.col("seeds") >= LEAST_SEEDS)
+                                       & (F.col("seeds") >= GOOD_PATTERN * (F.col("values") + 0.5))).select("pattern"))
+        n_before, n_good = n_good, good.count()
+        if n_good == n_before:
+            return good
+        found = edges.join(good, "pattern").where(~F.col("seed")).select("value", F.lit(True).alias("found")).distinct()
+        edges = materialize(edges.join(found, "value", "left")
+                                 .select("pattern", "value", "values", (F.col("seed") | F.col("found").isNotNull()).alias("seed")))
 
 
 def find_private_data(documents: DataFrame) -> DataFrame:
@@ -135,15 +139,16 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     mentions = found.select("key", F.inline("mentions")).withColumn("pattern", F.explode("patterns"))
     new = (mentions.where(~F.col("known")).join(good_patterns(mentions), "pattern")
                    .select("key", F.struct("start", F.lit(len(KINDS)).alias("rank"), "stop").cast(SPAN).alias("span"))
-                   .groupBy("key").agg(F.collect_set("span").alias("new")))
-    return _with_new(found, new).select("key", "doc_id", F.array_sort("known").alias("known"),
-                                        F.array_sort(F.concat("known", F.coalesce("new", F.array().cast(f"array<{SPAN}>")))).alias("spans"))
+                   .groupBy("key").agg(F.collect_set("span").alias("spans")))
+    spans = F.concat("known", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")))
+    return _with_spans(found, new).select("key", "doc_id", F.array_sort("known").alias("known"), F.array_sort(spans).alias("spans"))
 
 
-def _with_new(rows: DataFrame, new: DataFrame) -> DataFrame:
-    """``rows`` left-joined to a list by ``key``, without a shuffle of ``rows`` if the list is short."""
-    new = materialize(new)
-    return rows.join(F.broadcast(new) if new.count() <= BROADCAST_ROWS else new, "key", "left")
+def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """``rows`` left-joined to ``key, spans``, without a shuffle of ``rows`` if there are few spans."""
+    spans = materialize(spans)
+    size = spans.select(F.coalesce(F.sum(F.size("spans") + 1), F.lit(0))).first()[0]
+    return rows.join(F.broadcast(spans) if size <= BROADCAST_SPANS else spans, "key", "left")
 
 
 def count_of_kind(spans: Column, kind: str) -> Column:
@@ -162,11 +167,12 @@ def span_list(spans: Column) -> Column:
 def redact_private_data(documents: DataFrame) -> DataFrame:
     """``documents`` with each span of personal data in ``text`` replaced by its kind, as in ``[email]``.
 
-    Overlapping spans are replaced together. Other columns and null texts stay as they are.
+    Overlapping spans are replaced together. Null texts and all other columns, whatever their names,
+    stay as they are.
     """
     spans = find_private_data(documents).where(F.size("spans") > 0).groupBy("key").agg(F.first("spans").alias("spans"))
     names = F.array(*map(F.lit, [*KINDS, DISCOVERED]))
-    text = F.col("text")
+    text = F.col("row.text")
 
     def step(state: Column, span: Column) -> Column:
         apart = span["start"] >= state["at"]
@@ -176,6 +182,7 @@ def redact_private_data(documents: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     redacted = F.aggregate("spans", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    keyed = documents.withColumn("key", _text_key(F.col("doc_id"), F.coalesce("text", F.lit(""))))
-    return (_with_new(keyed, spans).withColumn("text", F.when(F.col("spans").isNull(), text).otherwise(redacted))
-                                   .select(*documents.columns))
+    rows = documents.select(F.struct(*documents.columns).alias("row"),
+                            _text_key(F.col("doc_id"), F.coalesce("text", F.lit(""))).alias("key"))
+    text = F.when(F.col("spans").isNull(), text).otherwise(redacted)
+    return _with_spans(rows, spans).select(F.col("row").withField("text", text).alias("row")).select("row.*")
