@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from quarry.schemas import EVENT_SUBTYPES, EVENT_TYPES
 
 # `YYYY-MM-DD HH:MM:SS` with an optional fraction of a second.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 # An optionally signed whole number of digits.
-WHOLE_NUMBER_PATTERN = r"^[+-]?\d+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?\d+\z"
 # An optionally signed decimal number, with an optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def null_if_blank(c: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.hashing import uniform_draw
 from quarry.operators.sessions import record_sessions, session_type_column
 from quarry.operators.vehicles import positive_number
 from quarry.schemas import EVENT_SUBTYPES, EVENT_TYPES
@@ -20,6 +21,8 @@ from quarry.schemas import EVENT_SUBTYPES, EVENT_TYPES
 PRICE_CATEGORIES = ["make_key", "model_key", "trim_key"]
 # Makes, models and trims are hashed into this many features, however many there are.
 CATEGORY_FEATURES = 1 << 13
+# Seed of the points at which sessions without a contact form are cut.
+CUT_SEED = 29
 
 
 # ---------------------------------------------------------------- listing prices
@@ -83,17 +86,19 @@ def _count_where(pred):
 
 
 def lead_features(records: DataFrame) -> DataFrame:
-    """Per stored session: behaviour before its first contact-form event, and the label
-    ``submitted`` (the session is typed submitter).
+    """Per stored session: its behaviour up to a point, and the label ``submitted`` (the session is
+    typed submitter).
 
-    Features are counts of each event type and each other subtype among the events before
-    the first contact-form event, their number and distinct vehicles, and the share with a
+    The point is the first contact-form event. A session without one is cut at an event drawn by its
+    user's id, since its whole length would tell that no form followed. Features are counts of each event type and each other subtype among the events before
+    that point, their number and distinct vehicles, and the share with a
     free history report.
     """
     s = record_sessions(records).withColumn("events", F.coalesce("events", F.array()))
     cut = F.array_position(F.transform("events", lambda e: F.coalesce(e["event_subtype"] == "CONTACT_FORM",
                                                                       F.lit(False))), True)
-    prefix = F.when(cut > 0, F.slice("events", 1, cut - 1)).otherwise(F.col("events"))
+    drawn = F.floor(uniform_draw(CUT_SEED, F.col("user_id")) * F.size("events")).cast("int")
+    prefix = F.slice("events", F.lit(1), F.when(cut > 0, cut.cast("int") - 1).otherwise(drawn))
     s = s.withColumn("prefix", prefix)
     cols = [F.size("prefix").cast("double").alias("f_events"),
             F.size(F.array_distinct(F.transform("prefix", lambda e: e["vin"]))).cast("double").alias("f_vins"),

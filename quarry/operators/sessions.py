@@ -397,6 +397,17 @@ def _category_keep_on(key: str, seed: int, rates: dict[str, float]) -> Column:
     return keep
 
 
+def mark_sampled_sessions(records: DataFrame, seed: int = DEFAULT_SEED,
+                          rates: dict[str, float] | None = None) -> DataFrame:
+    """All stored records (``key``, ``value``) with ``session_type``, ``oversized`` and ``kept``, whether
+    the sample has them."""
+    rates = CATEGORY_KEEP_RATES if rates is None else rates
+    typed = records.select("key", "value", F.col("key").alias("user_id"),
+                           session_type_column(F.col("value.events")).alias("session_type"),
+                           (F.size(F.coalesce("value.events", F.array())) >= OVERSIZED_EVENTS).alias("oversized"))
+    return typed.withColumn("kept", _category_keep(seed, rates)).drop("user_id")
+
+
 def classify_and_sample_sessions(records: DataFrame, seed: int = DEFAULT_SEED,
                                  rates: dict[str, float] | None = None) -> DataFrame:
     """Type stored sessions and keep a reproducible share of clickers and showers.
@@ -405,11 +416,7 @@ def classify_and_sample_sessions(records: DataFrame, seed: int = DEFAULT_SEED,
     ready for :func:`quarry.sources.writers.write_by_category`. Oversized sessions are typed
     other and written, not dropped.
     """
-    rates = CATEGORY_KEEP_RATES if rates is None else rates
-    typed = records.select("key", "value", F.col("key").alias("user_id"),
-                           session_type_column(F.col("value.events")).alias("session_type"),
-                           (F.size(F.coalesce("value.events", F.array())) >= OVERSIZED_EVENTS).alias("oversized"))
-    return typed.filter(_category_keep(seed, rates)).select("key", "value", "session_type", "oversized")
+    return mark_sampled_sessions(records, seed, rates).filter("kept").drop("kept")
 
 
 def session_category_counters(records: DataFrame, seed: int = DEFAULT_SEED,

@@ -1,12 +1,12 @@
 """End-to-end runs: read raw files, compute a job, write its text, CSV or Avro output.
 
 Counters are gathered with ``DataFrame.observe`` while the output is written, so no second
-pass over the data is needed; each run returns its counters as a dict.
+pass over the data is needed; each run returns its counters as a dict. A run fails if its output exists.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from quarry.operators import indexes as ix
 from quarry.operators import sessions as ss
 from quarry.operators import text
 from quarry.operators import vehicles as vh
+from quarry.schemas import SESSION_TYPES
 from quarry.sources import readers, writers
 
 Paths = str | Iterable[str]
@@ -43,7 +44,7 @@ def run_word_count_sorted(spark: SparkSession, inputs: Paths, output: str) -> No
     """Write ``(word,count)`` tuple lines in byte order of the word, across ordered files."""
     counts = text.word_count(readers.read_lines(spark, inputs))
     line = F.format_string("(%s,%d)", F.col("word"), F.col("count"))
-    counts.select(line.alias("value"), "word").orderBy("word").select("value").write.mode("overwrite").text(output)
+    counts.select(line.alias("value"), "word").orderBy("word").select("value").write.text(output)
 
 
 def run_word_line_stats(spark: SparkSession, inputs: Paths, output: str) -> None:
@@ -75,11 +76,11 @@ def run_parse_event_log(spark: SparkSession, inputs: Paths, output: str, quarant
         if not ev.with_rejection_reason(raw).filter(F.col("reason").isNotNull()).isEmpty():
             raise ValueError("the log has malformed lines; nothing was written")
         typed = ev.parse_event_log(raw, on_error="raise")
-        typed.write.mode("overwrite").parquet(output)
+        typed.write.parquet(output)
         return {"malformed": 0}
-    ev.typed_events(checked.filter(F.col("reason").isNull())).write.mode("overwrite").parquet(output)
+    ev.typed_events(checked.filter(F.col("reason").isNull())).write.parquet(output)
     if quarantine:
-        ev.event_log_quarantine(raw).write.mode("overwrite").parquet(quarantine)
+        ev.event_log_quarantine(raw).write.parquet(quarantine)
     return _counts(obs)
 
 
@@ -111,14 +112,39 @@ def run_city_sessions(spark: SparkSession, inputs: Paths, output: str, seed: int
     return _counts(obs)
 
 
+def run_user_sessions(spark: SparkSession, inputs: Paths, output: str, quarantine: str | None = None) -> dict:
+    """Build one time-ordered session per user from click logs and store them as Avro key/value records.
+
+    The output is what :func:`run_classify_and_sample`, :func:`run_subtype_stats_rollup` and
+    :func:`run_vin_report` read. Malformed lines are left out and, if asked for, written with their
+    reason. Returns the lines read, the malformed ones, and the sessions and events stored.
+    """
+    raw = readers.read_event_log(spark, inputs)
+    checked, lines = _observed(ev.with_rejection_reason(raw), "log_lines", F.count(F.lit(1)).alias("lines"),
+                               F.count("reason").alias("malformed"))
+    sessions = ss.user_sessions(ev.typed_events(checked.filter(F.col("reason").isNull())))
+    sessions, stored = _observed(sessions, "user_sessions", F.count(F.lit(1)).alias("sessions"),
+                                 F.sum(F.size("events")).alias("events"))
+    writers.write_session_records(ss.as_session_records(sessions), output)
+    if quarantine:
+        ev.event_log_quarantine(raw).write.parquet(quarantine)
+    return _counts(lines) | _counts(stored)
+
+
 def run_classify_and_sample(spark: SparkSession, inputs: Paths, output: str, fmt: str = "avro",
                             seed: int = ss.DEFAULT_SEED) -> dict:
-    """Type stored sessions, sample clickers and showers, write one Avro output per type."""
-    recs = readers.read_session_records(spark, inputs, fmt)
-    kept = ss.classify_and_sample_sessions(recs, seed)
-    kept, obs = _observed(kept, "classify", F.count(F.lit(1)).alias("written"),
-                          F.count_if("oversized").alias("oversized_written"))
-    writers.write_by_category(kept.drop("oversized"), output)
+    """Type stored sessions, sample clickers and showers, write one Avro output per type.
+
+    Returns the sessions read, written, rejected by the sampler and oversized: in all, and for each
+    type as ``clicker_read``, ``clicker_written`` and so on.
+    """
+    marked = ss.mark_sampled_sessions(readers.read_session_records(spark, inputs, fmt), seed)
+    counted = {"read": F.lit(True), "written": F.col("kept"), "rejected": ~F.col("kept"), "oversized": F.col("oversized")}
+    totals = [F.count_if(which).alias(name) for name, which in counted.items()]
+    by_type = [F.count_if(which & (F.col("session_type") == kind)).alias(f"{kind}_{name}")
+               for kind in SESSION_TYPES for name, which in counted.items()]
+    marked, obs = _observed(marked, "classify", *totals, *by_type)
+    writers.write_by_category(marked.filter("kept"), output)
     return _counts(obs)
 
 
@@ -138,7 +164,7 @@ def run_vin_report(spark: SparkSession, sessions: Paths, impressions: Paths, out
     writers.write_json_text(report, ["vin"], ["unique_users", "clicks", "edit_contact_form", "marketplace_srps",
                                               "marketplace_vdps"], output)
     if quarantine:
-        vh.impression_quarantine(imp).write.mode("overwrite").parquet(quarantine)
+        vh.impression_quarantine(imp).write.parquet(quarantine)
 
 
 def run_vin_report_from_log(spark: SparkSession, log: Paths, impressions: Paths, output: str,
@@ -151,8 +177,8 @@ def run_vin_report_from_log(spark: SparkSession, log: Paths, impressions: Paths,
     writers.write_json_text(report, ["vin"], ["unique_users", "clicks", "edit_contact_form", "marketplace_srps",
                                               "marketplace_vdps"], output)
     if quarantine:
-        ev.event_log_quarantine(raw).write.mode("overwrite").parquet(f"{quarantine}/event_log")
-        vh.impression_quarantine(imp).write.mode("overwrite").parquet(f"{quarantine}/impressions")
+        ev.event_log_quarantine(raw).write.parquet(f"{quarantine}/event_log")
+        vh.impression_quarantine(imp).write.parquet(f"{quarantine}/impressions")
 
 
 def run_listing_reports(spark: SparkSession, inputs: Paths, output: str) -> None:
@@ -175,8 +201,13 @@ def run_verse_indexes(spark: SparkSession, inputs: Paths, output: str) -> None:
     by_word = ix.verse_index_by_word(words)
     line = F.format_string("(%s,[%s])", F.col("word"), F.array_join("refs", ", "))
     by_word.select(line.alias("value"), "position").orderBy("position").select("value") \
-        .write.mode("overwrite").text(f"{output}/by_word")
+        .write.text(f"{output}/by_word")
     by_freq = ix.verse_index_by_frequency(words)
     line = F.format_string("(%s::%d,[%s])", F.col("word"), F.col("n_refs"), F.array_join("refs", ", "))
     by_freq.select(line.alias("value"), "position").orderBy("position").select("value") \
-        .write.mode("overwrite").text(f"{output}/by_frequency")
+        .write.text(f"{output}/by_frequency")
+
+
+def runs() -> dict[str, Callable]:
+    """Every run by name, without the leading ``run_``."""
+    return {name.removeprefix("run_"): fn for name, fn in sorted(globals().items()) if name.startswith("run_")}

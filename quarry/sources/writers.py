@@ -27,7 +27,7 @@ def json_of(*cols: str) -> Column:
 
 
 def write_kv_text(df: DataFrame, key: str | Column, value: str | Column, path: str,
-                  mode: str = "overwrite") -> None:
+                  mode: str = "error") -> None:
     """Write ``key<TAB>value`` lines, sorted by key within each output file."""
     (df.select(_col(key).cast("string").alias("_k"), _col(value).cast("string").alias("_v"))
        .sortWithinPartitions("_k")
@@ -36,14 +36,14 @@ def write_kv_text(df: DataFrame, key: str | Column, value: str | Column, path: s
 
 
 def write_json_text(df: DataFrame, key_cols: list[str], value_cols: list[str], path: str,
-                    mode: str = "overwrite") -> None:
+                    mode: str = "error") -> None:
     """Write ``key<TAB>{json}`` lines; a key of several columns is itself written as JSON."""
     key = F.col(key_cols[0]).cast("string") if len(key_cols) == 1 else json_of(*key_cols)
     write_kv_text(df, key, json_of(*value_cols), path, mode)
 
 
 def write_tuple_text(df: DataFrame, line: Column, order: list[str | Column] | None, path: str,
-                     single_file: bool = False, mode: str = "overwrite") -> None:
+                     single_file: bool = False, mode: str = "error") -> None:
     """Write one pre-rendered tuple line per row, e.g. ``(word,count)``.
 
     With ``order`` and ``single_file`` the lines land in one file in that order (for small
@@ -58,7 +58,7 @@ def write_tuple_text(df: DataFrame, line: Column, order: list[str | Column] | No
     out.select("value").write.mode(mode).text(path)
 
 
-def write_city_buckets(df: DataFrame, path: str, line: Column, files: int | None = None, mode: str = "overwrite") -> None:
+def write_city_buckets(df: DataFrame, path: str, line: Column, files: int | None = None, mode: str = "error") -> None:
     """Write sessions into city-hashed outputs, the folders ``bucket=k`` of the column ``bucket``.
 
     All sessions of a city share a bucket. Each output is sorted by user id as text, then city: its
@@ -70,19 +70,19 @@ def write_city_buckets(df: DataFrame, path: str, line: Column, files: int | None
     sort_sessions(rows, ["bucket"], files).select("bucket", "value").write.mode(mode).partitionBy("bucket").text(path)
 
 
-def write_single_csv(df: DataFrame, order: list[str], path: str, mode: str = "overwrite") -> None:
+def write_single_csv(df: DataFrame, order: list[str], path: str, mode: str = "error") -> None:
     """Write a (small) report as one headerless CSV file sorted by ``order``."""
     sort_report(df, order).coalesce(1).write.mode(mode).option("header", "false").csv(path)
 
 
-def write_session_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_session_records(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write key/value session records as Avro with enum-typed event type and subtype."""
     (df.select("key", "value").write.mode(mode).format(AVRO)
        .option("avroSchema", SESSION_RECORD_AVRO_SCHEMA).save(path))
 
 
 def write_by_category(df: DataFrame, path: str, category: str = "session_type",
-                      mode: str = "overwrite") -> None:
+                      mode: str = "error") -> None:
     """Route key/value session records to one Avro output folder per category, in one pass."""
     (df.select("key", "value", category).write.mode(mode).format(AVRO)
        .option("avroSchema", SESSION_RECORD_AVRO_SCHEMA)

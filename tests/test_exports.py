@@ -6,13 +6,15 @@ import glob
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quarry.operators import events as ev
 from quarry.operators import sessions as ss
 from quarry.plans import exports
-from quarry.schemas import EVENT_LOG_FIELDS
-from quarry.sources import writers
+from quarry.schemas import EVENT_LOG_FIELDS, SESSION_TYPES
+from quarry.sources import readers, writers
 
 
 def scratch():
@@ -84,11 +86,39 @@ def test_classify_and_sample_run(spark, small_tables):
     writers.write_session_records(recs, f"{root}/in")
     c = exports.run_classify_and_sample(spark, f"{root}/in", f"{root}/out")
     assert c["written"] == ss.classify_and_sample_sessions(recs).count()
+    assert c["read"] == c["written"] + c["rejected"] == recs.count()
+    for r in ss.session_category_counters(recs).collect():
+        got = [c[f"{r.session_type}_{name}"] for name in ("read", "written", "rejected", "oversized")]
+        assert got == [r.total, r.written, r.rejected, r.oversized]
     exports.run_subtype_stats_rollup(spark, f"{root}/in", f"{root}/stats")
     lines = read_lines(f"{root}/stats")
     assert len(lines) == 65 and lines[0].startswith("{\"session_type\"")
 
 
+def test_log_to_stored_sessions_to_samples(spark, small_tables):
+    """The output of one run is the input of the next."""
+    root = scratch()
+    raw = spark.read.parquet(f"{small_tables}/event_log.parquet")
+    write_tsv(raw, f"{root}/log")
+    c = exports.run_user_sessions(spark, f"{root}/log", f"{root}/sessions", f"{root}/bad")
+    assert c["lines"] == raw.count() and c["malformed"] == spark.read.parquet(f"{root}/bad").count() > 0
+    summaries = ss.log_session_summaries(ev.parse_event_log(readers.read_event_log(spark, f"{root}/log")))
+    want = summaries.groupBy("session_type").agg(F.count("*").alias("sessions"), F.sum("n_events").alias("events")).collect()
+    assert (c["sessions"], c["events"]) == (sum(r.sessions for r in want), sum(r.events for r in want))
+    sampled = exports.run_classify_and_sample(spark, f"{root}/sessions", f"{root}/sampled")
+    assert {r.session_type: r.sessions for r in want} == {
+        kind: sampled[f"{kind}_read"] for kind in SESSION_TYPES if sampled[f"{kind}_read"]}
+
+
+def test_runs_leave_existing_outputs_alone(spark):
+    root = scratch()
+    spark.createDataFrame([("a b",)], "value string").write.text(f"{root}/in")
+    exports.run_word_count(spark, f"{root}/in", f"{root}/out")
+    with pytest.raises(AnalysisException):
+        exports.run_word_count(spark, f"{root}/in", f"{root}/out")
+    assert read_lines(f"{root}/out") == ["a\t1", "b\t1"]
+
+
 def test_reports_indexes_and_join_runs(spark, small_tables):
     root = scratch()
     listings = spark.read.parquet(f"{small_tables}/listings.parquet")

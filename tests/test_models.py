@@ -35,3 +35,13 @@ def test_lead_model_ranks_better_than_chance(spark, tables):
     scored = models.score_leads(models.train_lead_model(train), test) \
         .select(F.col("submitted").cast("double").alias("submitted"), F.col("propensity").alias("score"))
     assert BinaryClassificationEvaluator(labelCol="submitted", rawPredictionCol="score").evaluate(scored) > 0.6
+
+
+def test_lead_features_do_not_tell_how_long_a_session_was(spark, small_tables):
+    recs = spark.read.parquet(f"{small_tables}/session_records.parquet")
+    sizes = recs.select(F.col("key").alias("user_id"), F.size("value.events").alias("n"),
+                        F.exists("value.events", lambda e: e["event_subtype"] == "CONTACT_FORM").alias("form"))
+    rows = models.lead_features(recs).join(sizes, "user_id").where("n > 0 and not coalesce(form, false)")
+    r = rows.agg(F.count_if(F.col("f_events") >= F.col("n")).alias("whole"), F.avg(F.col("f_events") / F.col("n")).alias("share"),
+                 F.avg((F.col("n") - 1) / 2 / F.col("n")).alias("even")).first()
+    assert r.whole == 0 and abs(r.share - r.even) < 0.04  # as if each event were as likely to be the cut
