@@ -37,8 +37,8 @@ def test_lead_model_ranks_better_than_chance(spark, tables):
     assert BinaryClassificationEvaluator(labelCol="submitted", rawPredictionCol="score").evaluate(scored) > 0.6
 
 
-def test_lead_features_do_not_tell_how_long_a_session_was(spark, small_tables):
-    recs = spark.read.parquet(f"{small_tables}/session_records.parquet")
+def test_lead_features_do_not_tell_how_long_a_session_was(spark, tables):
+    recs = spark.read.parquet(f"{tables}/session_records.parquet")
     sizes = recs.select(F.col("key").alias("user_id"), F.size("value.events").alias("n"),
                         F.exists("value.events", lambda e: e["event_subtype"] == "CONTACT_FORM").alias("form"))
     rows = models.lead_features(recs).join(sizes, "user_id").where("n > 0 and not coalesce(form, false)")
