@@ -1,4 +1,4 @@
-"""Choosing the bounded sample of labelled documents that a classifier is fitted on."""
+"""Choosing the labelled documents that a classifier is fitted on."""
 
 from __future__ import annotations
 
@@ -11,6 +11,15 @@ def checksum_remainder(doc_id: Column, parts: int) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(parts))
 
 
+def chosen_labels(labels: DataFrame, label: str, training: Column) -> DataFrame:
+    """``doc_id`` and ``label`` of all labelled documents that meet ``training``, a condition on ``doc_id``.
+
+    Null ids and labels are left out; of several labels for one id the largest counts.
+    """
+    return (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & training)
+                  .groupBy("doc_id").agg(F.max(label).cast("double").alias("label")))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, training: Column,
                     limit: int) -> DataFrame:
     """Texts of at most ``limit`` labelled documents: ``text`` as UTF-8 bytes and ``label``.
@@ -20,8 +29,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, trainin
     ``limit`` rows, are sent to the tasks that read the texts, so no text is shuffled. Null ids
     and labels are left out; of several labels for one id the largest counts.
     """
-    chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & training)
-                    .groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
-                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    chosen = chosen_labels(labels, label, training).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")

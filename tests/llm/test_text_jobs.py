@@ -92,6 +92,22 @@ def test_quality_orders_held_out_texts(spark):
     assert all(r.predicted == (r.doc_id % 3 > 0) == (r.score >= 0.7) for r in scored)
 
 
+def test_quality_learns_from_every_pair_of_documents(spark):
+    draw = np.random.default_rng(5)
+    width = len(quality.text_shape(b""))
+    good = np.arange(600) % 4 > 0
+    shapes = draw.normal(size=(600, width)) + 0.4 * good[:, None]
+    rows = spark.createDataFrame([(shape.tolist(), float(label)) for shape, label in zip(shapes, good)], "shape array<double>, label double")
+    weights, cut = quality.fit_quality(rows)
+    pairs = ((shapes[good][:, None] - shapes[~good]) / shapes.std(axis=0)).reshape(-1, width)
+    scaled = weights * shapes.std(axis=0)
+    slope = -pairs.T @ (1 / (1 + np.exp(pairs @ scaled))) / len(pairs) + quality.RIDGE * scaled
+    assert np.abs(slope).max() < 0.004
+    scores = shapes @ weights
+    errors = lambda at: (scores[good] < at).mean() + (scores[~good] >= at).mean()
+    assert errors(cut) < min(errors(at) for at in scores) + 0.01
+
+
 def test_classifiers_take_odd_rows_and_missing_labels(spark):
     docs = odd_documents(spark)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
