@@ -89,15 +89,15 @@ def with_positions_within(df: DataFrame, keys: list[str], order: list[Column], s
         distinct = df.withColumn("_copies", F.lit(1).cast("long"))
     else:
         distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    b = materialize(distinct.withColumn("_sub", sub_bucket))
-    sizes = b.groupBy(*keys, "_sub").agg(F.sum("_copies").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(F.col("_sub").asc_nulls_first()) \
+    # a struct equals another one where both have nulls, so groups with null keys meet as well; joined and
+    # ranked by the same column, the rows are shuffled once for both
+    b = distinct.withColumn("_group", F.struct(*keys, sub_bucket.alias("_sub")))
+    sizes = b.groupBy("_group").agg(F.sum("_copies").alias("_n"))
+    before = Window.partitionBy(*[F.col("_group")[k] for k in keys]).orderBy(F.col("_group._sub").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_sub").alias("_k_sub"),
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    cond = [b[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys] + [b["_sub"].eqNullSafe(offsets["_k_sub"])]
-    earlier = Window.partitionBy(*keys, "_sub").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (b.join(offsets, cond)
+    offsets = sizes.select("_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    earlier = Window.partitionBy("_group").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (b.join(offsets, "_group")
                .withColumn("_start", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)) + F.col("_offset")))
     if distinct_rows:
         return starts.select(*columns, F.col("_start").alias(name))

@@ -57,3 +57,18 @@ def test_positions_within_distinct_rows(spark):
     got = sorted((r.position, r.t, r.v) for r in out if r.k == "k")
     assert [(t, v) for _, t, v in got] == sorted((t, v) for k, t, v in rows if k == "k")
     assert [p for p, _, _ in got] == list(range(50))
+
+
+def test_rows_are_shuffled_once_for_their_positions(spark):
+    small = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(small)
+    spark.conf.set(small, "-1")
+    try:
+        df = spark.range(100).select((F.col("id") % 7).alias("k"), "id", F.lit("wide").alias("text"))
+        placed = with_positions_within(df, ["k"], [F.col("id")], F.floor(F.col("id") / 10), distinct_rows=True)
+        plan = placed._jdf.queryExecution().executedPlan().toString()
+        # the rows, the sizes of sub-buckets twice, and their sums
+        assert plan.count("Exchange hashpartitioning") <= 4
+        assert len(placed.collect()) == 100
+    finally:
+        spark.conf.set(small, before)
