@@ -69,18 +69,23 @@ def standing(links: DataFrame, damping: float = 0.85, precision: float = 0.0005)
     round adds the paths that are one link longer. When no node gains more than a share ``precision``
     of 1, all longer paths together add at most that share to any score, so the search ends there.
     """
-    links = links.select("sender", "recipient", F.col("weight").cast("double").alias("weight"))
+    # each round moves all links, so they carry numbers for nodes and their plain weights, which pack well
+    links = materialize(links.select("sender", "recipient", F.col("weight").cast("double").alias("weight")))
+    nodes = materialize(links.select(F.explode(F.array("sender", "recipient")).alias("node")).distinct()
+                             .withColumn("id", F.monotonically_increasing_id()))
     sent = links.groupBy("sender").agg(F.sum("weight").alias("sent"))
-    links = materialize(links.join(sent, "sender").select("sender", "recipient", (damping * F.col("weight") / F.col("sent")).alias("share")))
-    nodes = links.select(F.explode(F.array("sender", "recipient")).alias("node")).distinct()
-    senders = links.groupBy(F.col("recipient").alias("node")).agg(F.count(F.lit(1)).alias("senders"))
-    state = materialize(nodes.join(senders, "node", "left").select("node", F.coalesce("senders", F.lit(0)).alias("senders"),
-                                                                   F.lit(1.0).alias("total"), F.lit(1.0).alias("gain")))
+    numbered = (links.join(nodes.select(F.col("node").alias("sender"), F.col("id").alias("from")), "sender")
+                     .join(nodes.select(F.col("node").alias("recipient"), F.col("id").alias("to")), "recipient"))
+    shares = materialize(numbered.select("from", "to", F.col("weight").alias("share")))
+    state = materialize(nodes.join(sent, nodes["node"] == sent["sender"], "left").select(
+        "id", (damping / F.col("sent")).alias("rate"), F.lit(1.0).alias("total"), F.lit(1.0).alias("gain")))
     while not state.where(F.col("gain") > precision / 2).isEmpty():
-        gains = state.where(F.col("gain") > 0).select(F.col("node").alias("sender"), "gain")
-        received = (links.join(gains, "sender").groupBy(F.col("recipient").alias("node"))
-                         .agg(F.sum(F.col("share") * F.col("gain")).alias("received")))
+        gains = state.where((F.col("gain") > 0) & F.col("rate").isNotNull()).select(F.col("id").alias("from"), (F.col("gain") * F.col("rate")).alias("gain"))
+        received = (shares.join(gains, "from").groupBy(F.col("to").alias("id"))
+                          .agg(F.sum(F.col("share") * F.col("gain")).alias("received")))
         gain = F.coalesce("received", F.lit(0.0))
-        state = materialize(state.join(received, "node", "left").select("node", "senders", (F.col("total") + gain).alias("total"), gain.alias("gain")))
+        state = materialize(state.join(received, "id", "left").select("id", "rate", (F.col("total") + gain).alias("total"), gain.alias("gain")))
     everything = state.select(F.sum("total")).scalar()
-    return state.select("node", (F.col("total") / everything).alias("score"), "senders")
+    senders = shares.groupBy(F.col("to").alias("id")).agg(F.count(F.lit(1)).alias("senders"))
+    return (nodes.join(state, "id").join(senders, "id", "left")
+                 .select("node", (F.col("total") / everything).alias("score"), F.coalesce("senders", F.lit(0)).alias("senders")))

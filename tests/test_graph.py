@@ -71,3 +71,12 @@ def test_standing_is_close_to_the_dense_solution(spark):
     assert np.allclose([r.score for r in rows], exact, rtol=1e-3, atol=0)
     assert [r.senders for r in rows] == (passed > 0).sum(axis=1).tolist()
     assert standing(spark.createDataFrame([], "sender string, recipient string, weight long")).count() == 0
+
+
+def test_rounds_of_standing_move_numbers_only(spark, monkeypatch):
+    from quarry.operators import graph
+    moved, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df: moved.append(df.dtypes) or materialize(df))
+    graph.standing(spark.createDataFrame([("a", "b", 1), ("b", "a", 2)], "sender string, recipient string, weight long"))
+    rounds = [types for types in moved if {"share", "gain"} & {name for name, _ in types}]
+    assert rounds and all(kind in ("bigint", "double") for types in rounds for _, kind in types)
