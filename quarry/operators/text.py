@@ -16,6 +16,8 @@ from quarry.operators.ranking import with_global_position, with_running_totals
 from quarry.session import materialize
 
 PROFILES = ("raw", "lower", "stats", "verse")
+# Bytes of lines whose tokens one task writes; a column's dictionary in a Parquet file takes up to 1 MB.
+LINE_BYTES_PER_TASK = 600_000
 
 
 def tokenize(docs: DataFrame, profile: str = "raw", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -29,7 +31,14 @@ def tokenize(docs: DataFrame, profile: str = "raw", keep: tuple[str, ...] = ())
 
 
 def line_tokens(docs: DataFrame) -> DataFrame:
-    """One row per raw token occurrence: the whole ``line``, 0-based ``position`` and ``word``."""
+    """One row per raw token occurrence: the whole ``line``, 0-based ``position`` and ``word``.
+
+    A larger corpus is spread over tasks of little text, so that a Parquet file written from them holds
+    each line once, in its dictionary, and not once for every token.
+    """
+    size = docs.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    if size > LINE_BYTES_PER_TASK:
+        docs = docs.repartition(size // LINE_BYTES_PER_TASK + 1)
     return docs.select("line", F.posexplode(tokens(F.col("line"))).alias("position", "word")) \
                .select("line", F.col("position").cast("int"), "word")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from quarry.operators import text
@@ -64,6 +66,15 @@ def test_tokens_split_only_on_listed_whitespace(spark):
     assert words == ["a", "b", "c d", "straße", "İlk"]
 
 
+def test_written_tokens_hold_each_line_once(spark, tmp_path):
+    # made-up lines of random words, 2 MB in all, which only a dictionary can keep small
+    draw = random.Random(4)
+    lines = corpus(spark, [" ".join(f"{draw.getrandbits(36):09x}" for _ in range(1000)) for _ in range(200)])
+    text.line_tokens(lines).write.parquet(path := str(tmp_path / "tokens"))
+    assert spark.read.parquet(path).count() == 200_000
+    assert sum(file.stat().st_size for file in (tmp_path / "tokens").glob("*.parquet")) < 8_000_000
+
+
 def test_sorted_positions_are_byte_order(spark):
     df = corpus(spark, ["alpha Zeta éclair beta", "Zeta"])
     rows = text.word_count_sorted(df).orderBy("position").collect()
