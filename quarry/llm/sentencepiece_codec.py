@@ -10,29 +10,36 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 SPACE = "▁"
 # Characters of words in a regular expression's set; other marks are cut off from them.
 LETTERS = "A-Za-zÀ-ɏ"
+# What each Python worker remembers: memory for encoded parts, with what an entry takes besides its
+# strings, and pairs of tokens (about 150 bytes each).
+REMEMBERED_BYTES = 80_000_000
+ENTRY_BYTES = 160
+REMEMBERED_PAIRS = 200_000
+# Characters of the texts whose results are handed over at once.
+CHARACTERS_AT_ONCE = 1_000_000
 
 
 class PrefixTableCodec:
     """Encodes and decodes texts exactly as a BPE model with byte fallback and no text changes does.
 
-    Texts are cut where no piece can reach across, and the ids of such parts are remembered, at
-    most ``remembered`` parts and pairs of tokens, until :meth:`forget`.
+    Texts are cut where no piece can reach across, and the ids of such parts are remembered in a
+    bounded part of memory until :meth:`forget`.
     """
 
-    def __init__(self, model: bytes, remembered: int = 1_000_000):
+    def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(self.model.vocab_size())
         special = lambda i: (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)
@@ -50,7 +57,6 @@ class PrefixTableCodec:
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.parts = self._part_pattern()
-        self.limit = remembered
         self.known = _Parts(self)
 
     def forget(self) -> None:
@@ -119,6 +125,8 @@ class PrefixTableCodec:
             if before:
                 fits = pairs.get((before, piece))
                 if fits is None:
+                    if len(pairs) >= REMEMBERED_PAIRS:
+                        pairs.clear()
                     fits = pairs[before, piece] = self.compatible(before, piece)
                 if not fits:
                     continue
@@ -148,9 +156,6 @@ class PrefixTableCodec:
         end = str(self.model.eos_id())
         if not text:
             return 1, end, ""
-        if len(self.known) + len(self.pairs) > self.limit:
-            self.known.clear()
-            self.pairs.clear()
         parts = self.parts.findall(SPACE + text.replace(" ", SPACE))
         found = list(map(self.known.__getitem__, parts))
         ids = " ".join([ids for ids, _ in found] + [end])
@@ -158,14 +163,24 @@ class PrefixTableCodec:
 
 
 class _Parts(dict):
-    """The encoded parts that a codec remembers."""
+    """The encoded parts that a codec remembers. When half the memory is used, parts that were not
+    needed since the last time are dropped."""
 
     def __init__(self, codec: PrefixTableCodec):
         super().__init__()
-        self.codec = codec
+        self.codec, self.older, self.used = codec, {}, 0
+
+    def clear(self) -> None:
+        super().clear()
+        self.older, self.used = {}, 0
 
     def __missing__(self, part: str) -> tuple[str, str]:
-        encoded = self[part] = self.codec.encode_part(part)
+        if self.used > REMEMBERED_BYTES // 2:
+            older = dict(self)
+            self.clear()
+            self.older = older
+        encoded = self[part] = self.older.pop(part, None) or self.codec.encode_part(part)
+        self.used += ENTRY_BYTES + sum(map(getsizeof, (part, *encoded)))
         return encoded
 
 
@@ -175,8 +190,24 @@ def codec(model: bytes) -> PrefixTableCodec:
     return PrefixTableCodec(model)
 
 
-ENCODED = StructType([StructField("n_ids", LongType()), StructField("ids", StringType()),
-                      StructField("decoded", StringType())])
+ENCODED = pa.struct([("n_ids", pa.int64()), ("ids", pa.string()), ("decoded", pa.string())])
+
+
+def encode_in_steps(known: PrefixTableCodec, texts: Iterable[str | None]) -> Iterator[pa.Array]:
+    """The round trips of all texts in order, handed over whenever they cover enough characters."""
+    done, size = [], 0
+    for text in texts:
+        done.append(known.round_trip(text))
+        size += len(text or "")
+        if size >= CHARACTERS_AT_ONCE:
+            yield _as_structs(done)
+            done, size = [], 0
+    if done:
+        yield _as_structs(done)
+
+
+def _as_structs(rows: list[tuple[int, str, str]]) -> pa.Array:
+    return pa.StructArray.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*rows), ENCODED)], fields=list(ENCODED))
 
 
 def encode_documents(documents: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -190,11 +221,11 @@ def encode_documents(documents: DataFrame, model_file: str | None = None) -> Dat
     with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = documents.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf(ENCODED)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("n_ids long, ids string, decoded string")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = codec(model.value)
         for texts in batches:
-            yield pd.DataFrame([known.round_trip(text) for text in texts], columns=ENCODED.names)
+            yield from encode_in_steps(known, (text.as_py() for text in texts))
         known.forget()  # an idle worker would hold it
 
     return documents.withColumn("encoded", encode("text"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import sys
 import time
 
 import numpy as np
@@ -313,3 +314,21 @@ def test_ids_match_the_library():
     for text in texts:
         ids = library.encode(text, add_eos=True)
         assert codec.round_trip(text) == (len(ids), " ".join(map(str, ids)), library.decode(ids))
+
+
+def test_encoding_takes_bounded_memory(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    monkeypatch.setattr(sentencepiece_codec, "REMEMBERED_BYTES", 200_000)
+    monkeypatch.setattr(sentencepiece_codec, "REMEMBERED_PAIRS", 100)
+    monkeypatch.setattr(sentencepiece_codec, "CHARACTERS_AT_ONCE", 5_000)
+    library, codec = sentencepiece.SentencePieceProcessor(model_proto=model), sentencepiece_codec.PrefixTableCodec(model)
+    draw = random.Random(6)
+    texts = [None, *[" ".join("".join(draw.choices("etaoinsh", k=9)) for _ in range(20)) for _ in range(300)]]
+    found = []
+    for rows in sentencepiece_codec.encode_in_steps(codec, texts):
+        assert len(rows) <= 30 and len(codec.pairs) <= 100
+        kept = [*codec.known.items(), *codec.known.older.items()]
+        assert sum(sys.getsizeof(x) for part, encoded in kept for x in (part, *encoded)) <= 200_000
+        found += rows.to_pylist()
+    assert [r["ids"] for r in found] == [" ".join(map(str, library.encode(t or "", add_eos=True))) for t in texts]
