@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.sessions import flat_session_flags, session_type_of
+from quarry.operators.sessions import event_id, flat_session_flags, session_type_of
 from quarry.schemas import EVENT_FIELDS
 from quarry.sources.commits import CommitList
 
@@ -41,15 +41,23 @@ class SessionStore:
         """One row per user after the last or the given merge (from 0): totals, session type and what the merge added."""
         return self.commits.read("users", [self.user_folders[merge]] if self.user_folders else [], USERS)
 
+    def new_events(self, events: DataFrame) -> DataFrame:
+        """Each distinct typed event that is not stored yet, with its ``event_day``.
+
+        Events meet by their ids: each given event is moved once, and of a stored one only the id.
+        """
+        given = events.select("user_id", *EVENT_FIELDS, F.to_date("event_time").alias("event_day"))
+        days = [row[0] for row in given.select("event_day").distinct().collect()]  # one row per calendar day
+        stored = self.events().where(F.col("event_day").isin(days)).select(event_id().alias("id"))
+        return given.withColumn("id", event_id()).repartition("id").dropDuplicates().join(stored, "id", "left_anti").drop("id")
+
     def merge(self, events: DataFrame) -> DataFrame:
         """Add typed events and return the users whose session changed.
 
         ``events_added`` are new to the session; ``late_events`` of them lie before the latest event that
         the user had. Events that are stored already add nothing.
         """
-        new = events.select("user_id", *EVENT_FIELDS, F.to_date("event_time").alias("event_day"))
-        days = [row[0] for row in new.select("event_day").distinct().collect()]  # one row per calendar day
-        new = new.subtract(self.events().where(F.col("event_day").isin(days)).select(*new.columns))
+        new = self.new_events(events)
         number, folder = len(self.user_folders), self.commits.new_folder("events")
         new.write.partitionBy("event_day").parquet(folder)
         added = self.commits.read("events", [folder], EVENTS)

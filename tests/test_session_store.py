@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import normalise
 from quarry.operators import session_store as st
 from quarry.operators.events import parse_event_log
-from quarry.operators.sessions import distinct_events, log_session_summaries
+from quarry.operators.sessions import distinct_events, event_id, log_session_summaries
 from quarry.plans.log_jobs import session_store_by_day
 from quarry.schemas import EVENT_FIELDS
 from tests_support import log_rows
@@ -62,3 +64,23 @@ def test_daily_merges_equal_a_full_rebuild(spark, small_tables):
     store.merge(log)
     columns = ["user_id", *EVENT_FIELDS]
     assert normalise(store.events().select(*columns).collect()) == normalise(distinct_events(log).select(*columns).collect())
+
+
+def test_only_ids_of_stored_events_are_compared(spark):
+    store = st.SessionStore(spark, tempfile.mkdtemp(prefix="quarry-store-test-"))
+    store.merge(events(spark, ("a", "visit badges", "20 10:00")))
+    plan = store.new_events(events(spark, ("a", "visit badges", "20 10:00")))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join LeftAnti, \(id#\d+ = id#\d+\)", plan)
+
+
+def test_event_ids_differ_where_events_do(spark):
+    # made-up events that read alike when their fields are simply joined
+    fields = {"features": [None, [], [""], [None], ["a", "b"], ["ab"], ["a", None]], "make": [None, "", "-", "1:a"], "price": [None, 1.5]}
+    rows = [(c, m, f, p) for c in (None, "1:a") for m in fields["make"] for f in fields["features"] for p in fields["price"]]
+    some = spark.createDataFrame(rows, "city string, make string, features array<string>, price double")
+    rest = [F.lit(None).cast("string").alias(c) for c in ["user_id", *EVENT_FIELDS] if c not in some.columns]
+    assert some.select("*", *rest).select(event_id().alias("id")).distinct().count() == len(rows)
+    zeros = spark.createDataFrame([(0.0,), (-0.0,)], "price double").select(
+        "price", F.array().cast("array<string>").alias("features"),
+        *[F.lit("x").alias(c) for c in ["user_id", *EVENT_FIELDS] if c not in ("price", "features")])
+    assert zeros.select(event_id()).distinct().count() == 1
